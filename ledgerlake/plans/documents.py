@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import sum_or_zero
 from ..specs import ORDERS_SUMMARY
-from .warehouse import customer_at_order, product_at_order
+from .warehouse import WAREHOUSE_TABLES_SQL, customer_at_order, product_at_order
 
 SUMMARY_COLUMNS = ORDERS_SUMMARY.columns
 
@@ -107,3 +107,40 @@ def doc_customer_orders(documents: DataFrame, customer_id: int) -> DataFrame:
     return (documents.filter(F.col("customer_id") == F.lit(customer_id))
             .select("order_id", "order_date", "customer_name", "customer_city", "product_name", "product_price",
                     "amount"))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statements of the document reports, built on the warehouse
+# statements; tests run them in an independent engine and compare.
+
+ORDERS_SUMMARY_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM orders_summary"
+
+CUSTOMER_ORDER_HISTORY_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM orders_summary WHERE customer_id = 1000000001"
+
+DOC_CUSTOMER_ORDERS_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT order_id, order_date, customer_name, customer_city, product_name, product_price, amount
+FROM orders_summary WHERE customer_id = 1000000001
+"""
+
+DOC_SALES_BY_CITY_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT {'customer_id': customer_id, 'customer_name': customer_name, 'customer_city': customer_city} AS _id,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
+FROM orders_summary GROUP BY customer_id, customer_name, customer_city
+"""
+
+DOC_DISCOUNT_PER_PRODUCT_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT {'product_id': product_id, 'product_name': product_name} AS _id,
+       CAST(coalesce(sum(product_price - amount), 0) AS DECIMAL(28,2)) AS sum_of_discounts
+FROM orders_summary GROUP BY product_id, product_name
+"""
+
+DOC_CITIES_ORDERED_FROM_SQL = WAREHOUSE_TABLES_SQL + """,
+city_sets AS (
+  SELECT customer_id, list_sort(list(DISTINCT customer_city) FILTER (WHERE customer_city IS NOT NULL)) AS cities_no_null,
+         bool_or(customer_city IS NULL) AS has_null
+  FROM orders_summary GROUP BY customer_id)
+SELECT n.customer_id AS _id, n.customer_name,
+       CASE WHEN s.has_null THEN list_prepend(NULL, coalesce(s.cities_no_null, [])) ELSE s.cities_no_null END AS cities,
+       CAST(coalesce(len(s.cities_no_null), 0) + CASE WHEN s.has_null THEN 1 ELSE 0 END AS INTEGER) AS number_of_cities
+FROM (SELECT DISTINCT customer_id, customer_name FROM orders_summary) n JOIN city_sets s USING (customer_id)
+"""

@@ -73,3 +73,41 @@ def late_changes(changes: DataFrame, key: str) -> DataFrame:
     return (changes.dropDuplicates(["change_id"])
             .select("change_id", key, "changed_at", F.max("changed_at").over(arrivals).alias("latest_seen_at"))
             .filter(F.col("changed_at") < F.col("latest_seen_at")))
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statements of the checks over the incoming files registered as
+# views under their table names; tests run them in an independent engine.
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'order_file' AS table_name, line_no AS row_id, 'customer_id' AS column_name, customer_id AS missing_id
+FROM order_file WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT line_no FROM customer_file)
+UNION ALL
+SELECT 'payment_file', line_no, 'customer_id', customer_id FROM payment_file
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT line_no FROM customer_file)
+UNION ALL
+SELECT 'membership_file', line_no, 'customer_id', customer_id FROM membership_file
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT line_no FROM customer_file)
+UNION ALL
+SELECT 'order_file', line_no, 'payment_id', payment_id FROM order_file
+WHERE payment_id IS NOT NULL AND payment_id NOT IN (SELECT line_no FROM payment_file)
+UNION ALL
+SELECT 'delivery_file', line_no, 'order_id', order_id FROM delivery_file
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT line_no FROM order_file)
+UNION ALL
+SELECT DISTINCT 'delivery_edits', edit_id, 'delivery_id', delivery_id FROM delivery_edits
+WHERE delivery_id IS NOT NULL AND delivery_id NOT IN (SELECT line_no FROM delivery_file)
+"""
+
+MISSING_REQUIRED_VALUES_SQL = """
+SELECT 'payment_file' AS table_name, line_no, 'payment_method' AS column_name FROM payment_file
+WHERE payment_method IS NULL
+UNION ALL SELECT 'payment_file', line_no, 'customer_id' FROM payment_file WHERE customer_id IS NULL
+UNION ALL SELECT 'membership_file', line_no, 'customer_id' FROM membership_file WHERE customer_id IS NULL
+UNION ALL SELECT 'membership_file', line_no, 'membership_level' FROM membership_file WHERE membership_level IS NULL
+"""
+
+DUPLICATE_CARD_TOKENS_SQL = """
+SELECT card_token, count(*) AS lines, min(line_no) AS first_line FROM payment_file
+WHERE card_token IS NOT NULL GROUP BY card_token HAVING count(*) > 1
+"""

@@ -256,3 +256,121 @@ def update_delivery_status(store: TableStore, edits: DataFrame) -> DataFrame:
                                            F.lit("delivery_id names no loaded delivery").alias("reason")))
     store.replace("deliveries", updated)
     return store.read("deliveries")
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statements of what the loads and reports return, over the
+# incoming files registered as views under their table names. Tests run them
+# in an independent engine and compare.
+
+LOADED_RETAIL_TABLES_SQL = """
+WITH customer_first AS (
+  SELECT *, min(line_no) OVER (PARTITION BY name, email, phone, address) AS first_line FROM customer_file),
+customers_loaded AS (
+  SELECT line_no AS customer_id, name, email, phone, address FROM customer_first
+  WHERE name IS NULL OR email IS NULL OR phone IS NULL OR address IS NULL OR line_no = first_line),
+order_first AS (
+  SELECT *, min(line_no) OVER (PARTITION BY customer_id, order_date, total_amount, product_id, product_category,
+                                            product_name, payment_id) AS first_line FROM order_file),
+order_candidates AS (
+  SELECT * FROM order_first
+  WHERE customer_id IS NULL OR order_date IS NULL OR total_amount IS NULL OR product_id IS NULL
+     OR product_category IS NULL OR product_name IS NULL OR payment_id IS NULL OR line_no = first_line),
+orders_loaded AS (
+  SELECT line_no AS order_id, customer_id, order_date, total_amount, product_id, product_category, product_name,
+         payment_id
+  FROM order_candidates
+  WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM customers_loaded)),
+delivery_first AS (
+  SELECT *, min(line_no) OVER (PARTITION BY order_id, delivery_date, status) AS first_line FROM delivery_file),
+delivery_candidates AS (
+  SELECT * FROM delivery_first
+  WHERE order_id IS NULL OR delivery_date IS NULL OR status IS NULL OR line_no = first_line),
+deliveries_loaded AS (
+  SELECT line_no AS delivery_id, order_id, delivery_date, status FROM delivery_candidates
+  WHERE order_id IS NULL OR order_id IN (SELECT order_id FROM orders_loaded)),
+last_edit AS (
+  SELECT delivery_id, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY edited_at DESC, edit_id DESC) AS rn
+    FROM (SELECT DISTINCT edit_id, delivery_id, status, edited_at FROM delivery_edits) e) ranked
+  WHERE rn = 1),
+deliveries_edited AS (
+  SELECT d.delivery_id, d.order_id, d.delivery_date,
+         CASE WHEN l.delivery_id IS NOT NULL THEN l.status ELSE d.status END AS status
+  FROM deliveries_loaded d LEFT JOIN last_edit l ON l.delivery_id = d.delivery_id)
+"""
+
+CUSTOMERS_LOADED_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT * FROM customers_loaded"
+ORDERS_LOADED_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT * FROM orders_loaded"
+DELIVERIES_LOADED_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT * FROM deliveries_loaded"
+
+RETAIL_LOAD_REPORT_SQL = LOADED_RETAIL_TABLES_SQL + """,
+counts AS (
+  SELECT 'customers' AS table_name, (SELECT count(*) FROM customer_file) AS rows_read,
+         (SELECT count(*) FROM customer_file) - (SELECT count(*) FROM customer_first
+            WHERE name IS NULL OR email IS NULL OR phone IS NULL OR address IS NULL OR line_no = first_line)
+           AS rows_duplicate,
+         0 AS rows_rejected, (SELECT count(*) FROM customers_loaded) AS rows_loaded
+  UNION ALL
+  SELECT 'orders', (SELECT count(*) FROM order_file),
+         (SELECT count(*) FROM order_file) - (SELECT count(*) FROM order_candidates),
+         (SELECT count(*) FROM order_candidates) - (SELECT count(*) FROM orders_loaded),
+         (SELECT count(*) FROM orders_loaded)
+  UNION ALL
+  SELECT 'deliveries', (SELECT count(*) FROM delivery_file),
+         (SELECT count(*) FROM delivery_file) - (SELECT count(*) FROM delivery_candidates),
+         (SELECT count(*) FROM delivery_candidates) - (SELECT count(*) FROM deliveries_loaded),
+         (SELECT count(*) FROM deliveries_loaded))
+SELECT table_name, CAST(rows_read AS BIGINT) AS rows_read, CAST(rows_duplicate AS BIGINT) AS rows_duplicate,
+       CAST(rows_rejected AS BIGINT) AS rows_rejected, CAST(rows_loaded AS BIGINT) AS rows_loaded FROM counts
+"""
+
+CUSTOMER_CONTACTS_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT name, phone, email FROM customers_loaded"
+
+TOTAL_ORDERS_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT count(*) AS total_orders FROM orders_loaded"
+
+ORDERS_BY_CUSTOMER_NAME_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT c.customer_id, c.name, o.order_id, o.order_date, o.total_amount, o.product_name
+FROM customers_loaded c JOIN orders_loaded o ON o.customer_id = c.customer_id
+WHERE c.name = (SELECT name FROM customer_file WHERE line_no = 7)
+"""
+
+UNDELIVERED_ORDERS_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.product_id, o.product_category, o.product_name,
+       o.payment_id, d.delivery_id, d.delivery_date, d.status
+FROM orders_loaded o JOIN deliveries_loaded d ON d.order_id = o.order_id
+WHERE d.status <> 'Delivered'
+"""
+
+UNDELIVERED_AFTER_EDITS_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT o.order_id, o.customer_id, o.order_date, o.total_amount, o.product_id, o.product_category, o.product_name,
+       o.payment_id, d.delivery_id, d.delivery_date, d.status
+FROM orders_loaded o JOIN deliveries_edited d ON d.order_id = o.order_id
+WHERE d.status <> 'Delivered'
+"""
+
+DELIVERY_STATUS_UPDATE_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT * FROM deliveries_edited"
+
+SPEND_PER_CUSTOMER_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT c.name, c.customer_id, CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS total_spent
+FROM customers_loaded c JOIN orders_loaded o ON o.customer_id = c.customer_id
+GROUP BY c.name, c.customer_id
+ORDER BY total_spent DESC NULLS FIRST, c.customer_id
+"""
+
+ORDERS_PER_CATEGORY_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT product_category, count(*) AS num_orders FROM orders_loaded GROUP BY product_category
+"""
+
+FREQUENT_CUSTOMERS_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT c.name, count(*) AS count
+FROM customers_loaded c JOIN orders_loaded o ON o.customer_id = c.customer_id
+GROUP BY c.name HAVING count(*) > 2
+"""
+
+TOP_CATEGORY_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT product_category, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_spent
+FROM orders_loaded GROUP BY product_category
+ORDER BY total_spent DESC NULLS FIRST, product_category ASC NULLS FIRST
+LIMIT 1
+"""

@@ -272,3 +272,176 @@ def apply_history_batch(store: TableStore, table: str, batch: DataFrame) -> Data
         F.lit(table).alias("table_name"), F.col("change_id").alias("row_id"), "reason")
         .join(seen, "row_id", "left_anti"))
     return store.read(table)
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statements of the fact load, the dimensions and the reports over
+# the incoming feeds registered as views under their table names; tests run
+# them in an independent engine and compare.
+
+WAREHOUSE_TABLES_SQL = """
+WITH feed AS (
+  SELECT DISTINCT feed_seq, product_id, customer_id, order_date, amount, received_at FROM fact_order_feed),
+valid_facts AS (
+  SELECT feed_seq, product_id, customer_id,
+         coalesce(order_date, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS order_date, amount
+  FROM feed
+  WHERE customer_id IN (SELECT customer_id FROM customer_changes)
+    AND product_id IN (SELECT product_id FROM product_changes)),
+fact_first AS (
+  SELECT *, min(feed_seq) OVER (PARTITION BY product_id, customer_id, amount) AS kept_feed_seq FROM valid_facts),
+kept_facts AS (SELECT * FROM fact_first WHERE amount IS NULL OR feed_seq = kept_feed_seq),
+fact_orders AS (
+  SELECT row_number() OVER (ORDER BY feed_seq) AS order_id, product_id, customer_id, order_date, amount
+  FROM kept_facts),
+customer_states AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) AS rn
+    FROM (SELECT DISTINCT change_id, customer_id, name, email, city, changed_at FROM customer_changes) c) s
+  WHERE rn = 1),
+customer_steps AS (
+  SELECT *, lag(changed_at) OVER w AS prev_at, lag(name) OVER w AS prev_name, lag(email) OVER w AS prev_email,
+         lag(city) OVER w AS prev_city
+  FROM customer_states WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at)),
+dim_customers AS (
+  SELECT change_id AS id, customer_id, name, email, city, changed_at AS valid_start_date,
+         lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS valid_end_date
+  FROM customer_steps
+  WHERE prev_at IS NULL OR name IS DISTINCT FROM prev_name OR email IS DISTINCT FROM prev_email
+     OR city IS DISTINCT FROM prev_city),
+product_states AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, changed_at ORDER BY change_id DESC) AS rn
+    FROM (SELECT DISTINCT change_id, product_id, name, category, price, changed_at FROM product_changes) p) s
+  WHERE rn = 1),
+product_steps AS (
+  SELECT *, lag(changed_at) OVER w AS prev_at, lag(name) OVER w AS prev_name,
+         lag(category) OVER w AS prev_category, lag(price) OVER w AS prev_price
+  FROM product_states WINDOW w AS (PARTITION BY product_id ORDER BY changed_at)),
+dim_products AS (
+  SELECT change_id AS id, product_id, name, category, price, changed_at AS valid_start_date,
+         lead(changed_at) OVER (PARTITION BY product_id ORDER BY changed_at) AS valid_end_date
+  FROM product_steps
+  WHERE prev_at IS NULL OR name IS DISTINCT FROM prev_name OR category IS DISTINCT FROM prev_category
+     OR price IS DISTINCT FROM prev_price),
+facts_with_customer AS (
+  SELECT f.*, d.name AS customer_name, d.city AS customer_city
+  FROM fact_orders f JOIN dim_customers d
+    ON f.customer_id = d.customer_id AND f.order_date >= d.valid_start_date
+   AND (f.order_date < d.valid_end_date
+        OR (d.valid_end_date IS NULL AND f.order_date <= TIMESTAMPTZ '2026-01-01 00:00:00+00'))),
+facts_with_product AS (
+  SELECT f.*, d.name AS product_name, d.price AS product_price
+  FROM fact_orders f JOIN dim_products d
+    ON f.product_id = d.product_id AND f.order_date >= d.valid_start_date
+   AND (f.order_date < d.valid_end_date
+        OR (d.valid_end_date IS NULL AND f.order_date <= TIMESTAMPTZ '2026-01-01 00:00:00+00'))),
+orders_summary AS (
+  SELECT c.order_id, c.order_date, c.customer_id, c.customer_name, c.customer_city, p.product_id, p.product_name,
+         p.product_price, c.amount
+  FROM facts_with_customer c JOIN facts_with_product p ON p.order_id = c.order_id
+  WHERE c.amount IS NOT NULL)
+"""
+
+FACT_ORDERS_LOAD_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM fact_orders"
+WAREHOUSE_LISTING_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM fact_orders ORDER BY order_id"
+SCD2_CUSTOMER_BUILD_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_customers"
+SCD2_PRODUCT_BUILD_SQL = WAREHOUSE_TABLES_SQL + "SELECT * FROM dim_products"
+
+FACT_REPEATS_SKIPPED_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT feed_seq, product_id, customer_id, amount, kept_feed_seq FROM fact_first
+WHERE amount IS NOT NULL AND feed_seq <> kept_feed_seq
+"""
+
+LATEST_CUSTOMER_VERSION_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT customer_id, name, email, city, valid_start_date FROM dim_customers WHERE valid_end_date IS NULL
+"""
+
+LATEST_PRODUCT_VERSION_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT product_id, name, category, price, valid_start_date FROM dim_products WHERE valid_end_date IS NULL
+"""
+
+CUSTOMERS_AS_OF_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT customer_id, name, email, city, valid_start_date FROM dim_customers
+WHERE valid_start_date <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+  AND (valid_end_date IS NULL OR valid_end_date > TIMESTAMPTZ '2024-07-01 00:00:00+00')
+"""
+
+PRODUCTS_AS_OF_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT product_id, name, category, price, valid_start_date FROM dim_products
+WHERE valid_start_date <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+  AND (valid_end_date IS NULL OR valid_end_date > TIMESTAMPTZ '2024-07-01 00:00:00+00')
+"""
+
+CITIES_LIVED_IN_SQL = WAREHOUSE_TABLES_SQL + """,
+pairs AS (SELECT DISTINCT name, city FROM dim_customers)
+SELECT p.name, p.city, (SELECT count(DISTINCT q.city) FROM pairs q WHERE q.name = p.name) AS count FROM pairs p
+"""
+
+CUSTOMER_CITY_AT_ORDER_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT order_id, customer_id, order_date, amount, customer_name, customer_city FROM facts_with_customer
+"""
+
+PRODUCT_PRICE_AT_ORDER_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT order_id, product_id, order_date, amount, product_name, product_price FROM facts_with_product
+"""
+
+SALES_BY_CITY_AT_ORDER_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT customer_id, customer_name AS name, customer_city AS city,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM facts_with_customer GROUP BY customer_id, customer_name, customer_city
+"""
+
+SALES_BY_CITY_CLOSED_BOUNDS_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT f.customer_id, d.name, d.city, CAST(sum(f.amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact_orders f JOIN dim_customers d
+  ON f.customer_id = d.customer_id AND f.order_date >= d.valid_start_date
+ AND f.order_date <= coalesce(d.valid_end_date, TIMESTAMPTZ '2026-01-01 00:00:00+00')
+GROUP BY f.customer_id, d.name, d.city
+"""
+
+DISCOUNT_PER_PRODUCT_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT product_id, product_name AS name, CAST(sum(product_price - amount) AS DECIMAL(28,2)) AS sum_of_discounts
+FROM facts_with_product GROUP BY product_id, product_name
+"""
+
+DISCOUNT_DETAIL_SQL = WAREHOUSE_TABLES_SQL + """,
+combos AS (SELECT DISTINCT product_id, product_name AS name, product_price AS price, amount FROM facts_with_product)
+SELECT product_id, name, price, amount,
+       CAST(sum(price - amount) OVER (PARTITION BY product_id, name) AS DECIMAL(28,2)) AS sum
+FROM combos
+"""
+
+FACTS_WITHOUT_VERSION_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT order_id, customer_id, order_date,
+       CASE WHEN order_date > TIMESTAMPTZ '2026-01-01 00:00:00+00' THEN 'after_as_of'
+            ELSE 'before_first_version' END AS reason
+FROM fact_orders WHERE order_id NOT IN (SELECT order_id FROM facts_with_customer)
+"""
+
+UNKNOWN_FACT_KEYS_SQL = """
+WITH feed AS (SELECT DISTINCT feed_seq, customer_id, product_id FROM fact_order_feed)
+SELECT feed_seq, 'customer_id' AS column_name, customer_id AS missing_id FROM feed
+WHERE customer_id NOT IN (SELECT customer_id FROM customer_changes WHERE customer_id IS NOT NULL)
+UNION ALL
+SELECT feed_seq, 'product_id', product_id FROM feed
+WHERE product_id NOT IN (SELECT product_id FROM product_changes WHERE product_id IS NOT NULL)
+"""
+
+LATE_CUSTOMER_CHANGES_SQL = """
+SELECT change_id, customer_id, changed_at, latest_seen_at FROM (
+  SELECT change_id, customer_id, changed_at,
+         max(changed_at) OVER (PARTITION BY customer_id ORDER BY change_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_seen_at
+  FROM (SELECT DISTINCT change_id, customer_id, changed_at FROM customer_changes) c) s
+WHERE changed_at < latest_seen_at
+"""
+
+LATE_PRODUCT_CHANGES_SQL = """
+SELECT change_id, product_id, changed_at, latest_seen_at FROM (
+  SELECT change_id, product_id, changed_at,
+         max(changed_at) OVER (PARTITION BY product_id ORDER BY change_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_seen_at
+  FROM (SELECT DISTINCT change_id, product_id, changed_at FROM product_changes) p) s
+WHERE changed_at < latest_seen_at
+"""
