@@ -69,3 +69,30 @@ def number_in_order(df: DataFrame, order_col: str, key_col: str, start: Column |
             .join(F.broadcast(offsets), _RANGE)
             .withColumn(key_col, (start_col + F.col("_range_offset") + F.col("_rank_in_range") - 1).cast("long"))
             .drop(_RANGE, "_range_offset", "_rank_in_range"))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+               ranges: int | None = None) -> DataFrame:
+    """Add ``out_col`` = the largest ``value_col`` over rows with a smaller ``order_col``.
+
+    A prefix maximum over a global order, computed range by range like
+    :func:`number_in_order`: each range's maximum goes into a table with one
+    row per range, whose exclusive running maximum is broadcast back and
+    combined with the running maximum inside the row's own range. ``order_col``
+    must be unique.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bounds = quantile_bounds(df, order_col, ranges)
+    staged = df.withColumn(_RANGE, range_of(F.col(order_col), bounds))
+    per_range = staged.groupBy(_RANGE).agg(F.max(value_col).alias("_range_max"))
+    carried = per_range.select(
+        _RANGE, F.max("_range_max").over(
+            Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    inside = F.max(value_col).over(
+        Window.partitionBy(_RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))
+    return (staged.withColumn("_inside", inside)
+            .join(F.broadcast(carried), _RANGE)
+            .withColumn(out_col, F.greatest(F.col("_carried"), F.col("_inside")))
+            .drop(_RANGE, "_carried", "_inside"))

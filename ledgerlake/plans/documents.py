@@ -144,3 +144,5 @@ SELECT n.customer_id AS _id, n.customer_name,
        CAST(coalesce(len(s.cities_no_null), 0) + CASE WHEN s.has_null THEN 1 ELSE 0 END AS INTEGER) AS number_of_cities
 FROM (SELECT DISTINCT customer_id, customer_name FROM orders_summary) n JOIN city_sets s USING (customer_id)
 """
+
+ORDERS_SUMMARY_EXPORT_SQL = WAREHOUSE_TABLES_SQL + "SELECT count(*) AS documents_written FROM orders_summary"

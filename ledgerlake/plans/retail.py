@@ -374,3 +374,9 @@ FROM orders_loaded GROUP BY product_category
 ORDER BY total_spent DESC NULLS FIRST, product_category ASC NULLS FIRST
 LIMIT 1
 """
+
+RETAIL_TABLE_ROWS_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT 'customers' AS table_name, count(*) AS rows FROM customers_loaded
+UNION ALL SELECT 'orders', count(*) FROM orders_loaded
+UNION ALL SELECT 'deliveries', count(*) FROM deliveries_loaded
+"""

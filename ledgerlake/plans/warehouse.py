@@ -123,28 +123,38 @@ def fact_orders(feed: DataFrame, customer_changes: DataFrame, product_changes: D
     return number_facts(kept)
 
 
+def fresh_facts(stored: DataFrame, feed: DataFrame, customer_changes: DataFrame,
+                product_changes: DataFrame) -> DataFrame:
+    """Kept rows of ``feed`` not yet in the stored fact table, before numbering.
+
+    Rows already stored (same feed_seq) are left out, and stored rows count as
+    earlier purchases for repeat skipping, so the same feed loaded twice
+    yields nothing the second time. The stored table needs feed_seq,
+    product_id, customer_id and amount.
+    """
+    plan = plan_fact_load(feed, customer_changes, product_changes)
+    stored_keys = stored.select("feed_seq", *REPEAT_KEY).withColumn("_stored", F.lit(True))
+    incoming = plan.kept.join(stored.select("feed_seq"), "feed_seq", "left_anti").withColumn("_stored", F.lit(False))
+    combined = incoming.unionByName(stored_keys, allowMissingColumns=True)
+    return first_occurrence(combined, REPEAT_KEY, "feed_seq").kept.filter(~F.col("_stored")).drop("_stored")
+
+
 def load_fact_orders(store: TableStore, feed: DataFrame, customer_changes: DataFrame,
                      product_changes: DataFrame) -> DataFrame:
     """Append the feed's kept rows to ``fact_orders`` in ``store``.
 
-    Rows already stored (same feed_seq) are not appended again, and stored
-    rows count as earlier purchases for repeat skipping, so loading the same
-    feed twice adds nothing. Unknown-key rows are quarantined. New rows are
-    numbered after the largest stored order_id. Returns the stored table.
+    Loading the same feed twice adds nothing (see :func:`fresh_facts`).
+    Unknown-key rows are quarantined. New rows are numbered after the largest
+    stored order_id, in feed order. Returns the stored table.
     """
     for name in ("fact_orders", "quarantine"):
         store.create(name)
-    stored = store.read("fact_orders")
-    plan = plan_fact_load(feed, customer_changes, product_changes)
-    stored_keys = stored.select("feed_seq", *REPEAT_KEY).withColumn("_stored", F.lit(True))
-    incoming = plan.kept.join(stored.select("feed_seq"), "feed_seq", "left_anti").withColumn("_stored", F.lit(False))
-    combined = incoming.unionByName(stored_keys, allowMissingColumns=True)
-    fresh = (first_occurrence(combined, REPEAT_KEY, "feed_seq").kept
-             .filter(~F.col("_stored")).drop("_stored")).checkpoint()
+    fresh = fresh_facts(store.read("fact_orders"), feed, customer_changes, product_changes).checkpoint()
     numbered = number_facts(fresh, start=store.max_key("fact_orders", "order_id") + 1)
     store.append("fact_orders", numbered)
+    unknown = plan_fact_load(feed, customer_changes, product_changes).unknown
     quarantined = store.read("quarantine").filter(F.col("table_name") == "fact_order_feed").select("row_id")
-    store.append("quarantine", plan.unknown.select(
+    store.append("quarantine", unknown.select(
         F.lit("fact_order_feed").alias("table_name"), F.col("feed_seq").alias("row_id"),
         F.lit("customer_id or product_id unknown").alias("reason"))
         .join(quarantined, "row_id", "left_anti"))
@@ -445,3 +455,9 @@ SELECT change_id, product_id, changed_at, latest_seen_at FROM (
   FROM (SELECT DISTINCT change_id, product_id, changed_at FROM product_changes) p) s
 WHERE changed_at < latest_seen_at
 """
+
+WAREHOUSE_RESET_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT 'fact_orders' AS table_name, count(*) AS rows_removed FROM fact_orders
+UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*) FROM dim_products
+"""
