@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import all_not_null
+from ..functions.columns import all_not_null, any_null
 
 
 def drop_copies(df: DataFrame, key: str) -> DataFrame:
@@ -51,21 +51,21 @@ def first_occurrence(df: DataFrame, compare: Sequence[str], order_col: str) -> F
     """Keep the first row (smallest ``order_col``) of every group equal in ``compare``.
 
     Rows with a NULL in any compared column are never repeats and are all
-    kept. The winner is picked with ``min(struct(order_col, ...))``, one
-    aggregation with map-side combining, so no join back is needed.
+    kept: they are grouped under their own ``order_col`` value, so one
+    aggregation handles both kinds of row and the input is read once. The
+    first row's other columns come from ``min_by``, which keeps fixed-width
+    buffers and so runs as a hash aggregation with map-side combining.
     """
     compare = list(compare)
     others = [c for c in df.columns if c not in compare and c != order_col]
-    complete = all_not_null(compare)
-    groups = (df.filter(complete)
-              .groupBy(*compare)
-              .agg(F.min(F.struct(order_col, *others)).alias("_first"),
-                   F.count(F.lit(1)).alias("rows")))
-    firsts = groups.select(*[F.col(f"_first.{c}").alias(c) if c in others or c == order_col else F.col(c)
-                             for c in df.columns])
-    kept = firsts.unionByName(df.filter(~complete))
-    return FirstOccurrence(kept=kept, groups=groups.select(*compare, F.col(f"_first.{order_col}").alias("first"),
-                                                            "rows"))
+    solo = F.when(any_null(compare), F.col(order_col)).alias("_solo")
+    grouped = (df.groupBy(*compare, solo)
+               .agg(F.min(order_col).alias(order_col),
+                    *[F.min_by(c, order_col).alias(c) for c in others],
+                    F.count(F.lit(1)).alias("rows")))
+    kept = grouped.select(*df.columns)
+    groups = grouped.filter(F.col("_solo").isNull()).select(*compare, F.col(order_col).alias("first"), "rows")
+    return FirstOccurrence(kept=kept, groups=groups)
 
 
 def repeats_of_first(df: DataFrame, compare: Sequence[str], order_col: str) -> DataFrame:

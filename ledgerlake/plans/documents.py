@@ -27,12 +27,15 @@ def orders_summary(facts: DataFrame, dim_customers: DataFrame, dim_products: Dat
                    as_of: Column | None = None) -> DataFrame:
     """Flatten each fact with its customer and product as they stood at order time.
 
-    Facts are scanned once and joined to both dimensions in a chain.
+    Facts are scanned once and joined to both dimensions in a chain. Facts
+    without ``order_id`` (not yet numbered) give documents without it, which
+    is all the per-group reports need.
     """
-    facts = facts.filter(F.col("amount").isNotNull()).select(
-        "order_id", "order_date", "customer_id", "product_id", "amount")
+    wanted = [c for c in ("order_id", "order_date", "customer_id", "product_id", "amount") if c in facts.columns]
+    facts = facts.filter(F.col("amount").isNotNull()).select(*wanted)
     with_customer = customer_at_order(facts, dim_customers, as_of)
-    return product_at_order(with_customer, dim_products, as_of).select(*SUMMARY_COLUMNS)
+    columns = [c for c in SUMMARY_COLUMNS if c != "order_id" or "order_id" in facts.columns]
+    return product_at_order(with_customer, dim_products, as_of).select(*columns)
 
 
 def customer_order_history(summary: DataFrame, customer_id: int) -> DataFrame:

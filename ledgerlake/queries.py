@@ -325,6 +325,12 @@ def orders_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.orders_summary(_fact_table(spark, input_dir), dim_customers, dim_products)
 
 
+def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Order documents without order_id, for reports that group them."""
+    dim_customers, dim_products = _dims(spark, input_dir)
+    return documents.orders_summary(_kept_facts(spark, input_dir), dim_customers, dim_products)
+
+
 def customer_order_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.customer_order_history(orders_summary(spark, input_dir), LISTED_CUSTOMER)
 
@@ -338,15 +344,15 @@ def orders_summary_export(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def doc_cities_ordered_from(spark: SparkSession, input_dir: str) -> DataFrame:
-    return documents.doc_cities_ordered_from(orders_summary(spark, input_dir))
+    return documents.doc_cities_ordered_from(_documents(spark, input_dir))
 
 
 def doc_sales_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
-    return documents.doc_sales_by_city(orders_summary(spark, input_dir))
+    return documents.doc_sales_by_city(_documents(spark, input_dir))
 
 
 def doc_discount_per_product(spark: SparkSession, input_dir: str) -> DataFrame:
-    return documents.doc_discount_per_product(orders_summary(spark, input_dir))
+    return documents.doc_discount_per_product(_documents(spark, input_dir))
 
 
 def doc_customer_orders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -356,11 +362,11 @@ def doc_customer_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 # ------------------------------------------------------------ approximate
 
 def approx_customers_per_city(spark: SparkSession, input_dir: str) -> DataFrame:
-    return approx.approx_customers_per_city(orders_summary(spark, input_dir))
+    return approx.approx_customers_per_city(_documents(spark, input_dir))
 
 
 def approx_discount_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    return approx.approx_discount_quantiles(orders_summary(spark, input_dir))
+    return approx.approx_discount_quantiles(_documents(spark, input_dir))
 
 
 def approx_top_products(spark: SparkSession, input_dir: str) -> DataFrame:
