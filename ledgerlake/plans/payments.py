@@ -19,7 +19,7 @@ from ..operators.constraints import missing_parent
 from ..operators.dedupe import first_occurrence
 from ..sources.store import TableStore
 from ..specs import MEMBERSHIP_SUBSCRIBERS, PAYMENT_INFORMATION
-from .retail import tally
+from .retail import LOADED_RETAIL_TABLES_SQL, tally
 
 
 @dataclass
@@ -103,3 +103,58 @@ def load_payments_and_memberships(store: TableStore, payment_file: DataFrame,
     stored_q = store.read("quarantine").select("table_name", "row_id", "reason")
     store.append("quarantine", new_q.join(stored_q, ["table_name", "row_id", "reason"], "left_anti"))
     return plan.report
+
+
+# ------------------------------------------------------- reference SQL
+# Plain SQL statements of the payment and membership load over the incoming
+# files registered as views; tests run them in an independent engine.
+
+LOADED_EXTENSION_TABLES_SQL = LOADED_RETAIL_TABLES_SQL + """,
+payment_first AS (
+  SELECT *, min(line_no) OVER (PARTITION BY payment_method, card_token, expiration_date, customer_id) AS first_line
+  FROM payment_file),
+payment_candidates AS (
+  SELECT * FROM payment_first
+  WHERE payment_method IS NULL OR card_token IS NULL OR expiration_date IS NULL OR customer_id IS NULL
+     OR line_no = first_line),
+payment_valid AS (
+  SELECT * FROM payment_candidates
+  WHERE payment_method IS NOT NULL AND customer_id IS NOT NULL
+    AND customer_id IN (SELECT customer_id FROM customers_loaded)),
+payments_loaded AS (
+  SELECT line_no AS payment_id, payment_method, card_token, expiration_date, customer_id FROM payment_valid v
+  WHERE card_token IS NULL OR line_no = (SELECT min(w.line_no) FROM payment_valid w WHERE w.card_token = v.card_token)),
+membership_first AS (
+  SELECT *, min(line_no) OVER (PARTITION BY customer_id, membership_level) AS first_line FROM membership_file),
+membership_candidates AS (
+  SELECT * FROM membership_first WHERE customer_id IS NULL OR membership_level IS NULL OR line_no = first_line),
+memberships_loaded AS (
+  SELECT line_no AS member_id, customer_id, membership_level FROM membership_candidates
+  WHERE membership_level IS NOT NULL AND customer_id IN (SELECT customer_id FROM customers_loaded))
+"""
+
+PAYMENT_MEMBERSHIP_LOAD_SQL = LOADED_EXTENSION_TABLES_SQL + """
+SELECT 'payment_information' AS table_name, CAST((SELECT count(*) FROM payment_file) AS BIGINT) AS rows_read,
+       CAST((SELECT count(*) FROM payment_file) - (SELECT count(*) FROM payment_candidates) AS BIGINT) AS rows_duplicate,
+       CAST((SELECT count(*) FROM payment_candidates) - (SELECT count(*) FROM payments_loaded) AS BIGINT)
+         AS rows_rejected,
+       CAST((SELECT count(*) FROM payments_loaded) AS BIGINT) AS rows_loaded
+UNION ALL
+SELECT 'membership_subscribers', (SELECT count(*) FROM membership_file),
+       (SELECT count(*) FROM membership_file) - (SELECT count(*) FROM membership_candidates),
+       (SELECT count(*) FROM membership_candidates) - (SELECT count(*) FROM memberships_loaded),
+       (SELECT count(*) FROM memberships_loaded)
+"""
+
+RETAIL_RESET_SQL = LOADED_EXTENSION_TABLES_SQL + """
+SELECT 'deliveries' AS table_name, CAST(count(*) AS BIGINT) AS rows_removed FROM deliveries_loaded
+UNION ALL SELECT 'orders', count(*) FROM orders_loaded
+UNION ALL SELECT 'membership_subscribers', count(*) FROM memberships_loaded
+UNION ALL SELECT 'payment_information', count(*) FROM payments_loaded
+UNION ALL SELECT 'customers', count(*) FROM customers_loaded
+"""
+
+ORDERS_WITH_UNKNOWN_PAYMENT_SQL = LOADED_EXTENSION_TABLES_SQL + """
+SELECT * FROM orders_loaded
+WHERE payment_id IS NOT NULL AND payment_id NOT IN (SELECT payment_id FROM payments_loaded)
+"""

@@ -102,6 +102,14 @@ def payment_membership_load(spark: SparkSession, input_dir: str) -> DataFrame:
                                                   _in(spark, input_dir, "membership_file"))
 
 
+def orders_with_unknown_payment(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Loaded orders whose payment_id names no payment that loads."""
+    plan = retail_plan(spark, input_dir)
+    extension = payments.plan_extension_load(_in(spark, input_dir, "payment_file"),
+                                             _in(spark, input_dir, "membership_file"), plan.customers)
+    return payments.orders_with_unknown_payment(plan.orders, extension.payments)
+
+
 def retail_reset(spark: SparkSession, input_dir: str) -> DataFrame:
     store = _store(spark, "retail-reset")
     _load_retail(spark, input_dir, store)

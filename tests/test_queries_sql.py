@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake import queries as Q
-from ledgerlake.plans import documents, quality, retail, warehouse
+from ledgerlake.plans import documents, payments, quality, retail, warehouse
 
 from .conftest import assert_same_rows
 
@@ -57,6 +57,12 @@ CASES = {
     "fact_orders_load": (Q.fact_orders_load, warehouse.FACT_ORDERS_LOAD_SQL, False),
     "delivery_status_update": (Q.delivery_status_update, retail.DELIVERY_STATUS_UPDATE_SQL, False),
     "retail_load": (Q.retail_load, retail.RETAIL_LOAD_REPORT_SQL, False),
+    "payment_membership_load": (Q.payment_membership_load, payments.PAYMENT_MEMBERSHIP_LOAD_SQL, False),
+    "retail_reset": (Q.retail_reset, payments.RETAIL_RESET_SQL, False),
+    "orders_with_unknown_payment": (Q.orders_with_unknown_payment, payments.ORDERS_WITH_UNKNOWN_PAYMENT_SQL, False),
+    "retail_load_restart": (Q.retail_load_restart, retail.RETAIL_TABLE_ROWS_SQL, False),
+    "warehouse_reset": (Q.warehouse_reset, warehouse.WAREHOUSE_RESET_SQL, False),
+    "orders_summary_export": (Q.orders_summary_export, documents.ORDERS_SUMMARY_EXPORT_SQL, False),
 }
 
 
