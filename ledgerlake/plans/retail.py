@@ -124,23 +124,26 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
             continue
         file_df, spec, parent = sources[name]
         batch = _keyed(file_df, spec.key).select(*spec.columns)
-        target = store.read(name)
-        fresh = insert_if_absent(target, batch, spec.key, spec.compare).kept
-        rejected = spark.createDataFrame([], fresh.schema)
+        fresh = insert_if_absent(store.read(name), batch, spec.key, spec.compare).kept
         if parent is not None:
             column, parent_table, parent_key = parent
-            parents = store.read(parent_table)
-            rejected = missing_parent(fresh, column, parents, parent_key)
-            fresh = having_parent(fresh, column, parents, parent_key)
-        fresh = fresh.checkpoint()
-        rejected = rejected.checkpoint()
-        store.append(name, fresh)
+            known = store.read(parent_table).select(F.col(parent_key).alias("_parent"), F.lit(True).alias("_found"))
+            fresh = (fresh.join(known, F.col(column) == F.col("_parent"), "left")
+                     .withColumn("_ok", F.col(column).isNull() | F.col("_found").isNotNull())
+                     .drop("_parent", "_found"))
+        else:
+            fresh = fresh.withColumn("_ok", F.lit(True))
+        # One materialisation serves the write, the quarantine and the counts.
+        staged = fresh.checkpoint()
+        store.append(name, staged.filter(F.col("_ok")).drop("_ok"))
+        reason = f"{parent[0]} names no loaded {parent[1]}" if parent else ""
         stored_q = store.read("quarantine").filter(F.col("table_name") == name)
-        new_q = _quarantine(rejected, name, spec.key, f"{parent[0]} names no loaded {parent[1]}" if parent else "")
-        store.append("quarantine", new_q.join(stored_q, ["table_name", "row_id"], "left_anti"))
+        store.append("quarantine", _quarantine(staged.filter(~F.col("_ok")), name, spec.key, reason)
+                     .join(stored_q, ["table_name", "row_id"], "left_anti"))
         read_n = file_df.count()
-        loaded_n = fresh.count()
-        rejected_n = rejected.count()
+        counts = staged.agg(F.count(F.when(F.col("_ok"), 1)).alias("ok"),
+                            F.count(F.when(~F.col("_ok"), 1)).alias("bad")).first()
+        loaded_n, rejected_n = int(counts.ok), int(counts.bad)
         rows.append((name, read_n, read_n - loaded_n - rejected_n, rejected_n, loaded_n))
     return spark.createDataFrame(rows, "table_name string, rows_read long, rows_duplicate long, "
                                        "rows_rejected long, rows_loaded long")

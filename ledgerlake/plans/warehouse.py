@@ -94,10 +94,16 @@ class FactLoad:
 
 def plan_fact_load(feed: DataFrame, customer_changes: DataFrame, product_changes: DataFrame,
                    load_time: Column | None = None) -> FactLoad:
-    """Facts the loader keeps, quarantines and skips, before numbering."""
+    """Facts the loader keeps, quarantines and skips, before numbering.
+
+    Copies (same feed_seq) need no shuffle of their own: they carry equal
+    values, so they fall into the same group of the repeat-skipping
+    aggregation (a row with a NULL amount is grouped by its feed_seq) and
+    leave one row. Only the reports of skipped and unknown rows drop copies
+    explicitly.
+    """
     load_time = load_time if load_time is not None else utc_instant(LOAD_TIME)
-    facts = (feed.dropDuplicates(["feed_seq"])
-             .withColumn("order_date", F.coalesce(F.col("order_date"), load_time))
+    facts = (feed.withColumn("order_date", F.coalesce(F.col("order_date"), load_time))
              .select("feed_seq", "product_id", "customer_id", "order_date", "amount"))
     known_customers = customer_changes.select("customer_id").distinct()
     known_products = product_changes.select("product_id").distinct()
@@ -107,7 +113,7 @@ def plan_fact_load(feed: DataFrame, customer_changes: DataFrame, product_changes
                .unionByName(missing_parent(facts, "product_id", known_products, "product_id"))
                .dropDuplicates(["feed_seq"]))
     kept = first_occurrence(valid, REPEAT_KEY, "feed_seq").kept
-    repeats = (repeats_of_first(valid, REPEAT_KEY, "feed_seq")
+    repeats = (repeats_of_first(valid.dropDuplicates(["feed_seq"]), REPEAT_KEY, "feed_seq")
                .select("feed_seq", "product_id", "customer_id", "amount", F.col("first").alias("kept_feed_seq")))
     return FactLoad(kept=kept, unknown=unknown, repeats=repeats)
 

@@ -80,10 +80,12 @@ class TableStore:
                 raise KeyError(f"table {name!r} does not exist in {self.root}")
             return declared
         found = self.spark.read.option("mergeSchema", True).parquet(*paths).schema
-        if declared is None:
-            return found
-        extra = [f for f in found.fields if f.name not in declared.fieldNames()]
-        return T.StructType(declared.fields + extra)
+        if declared is not None:
+            extra = [f for f in found.fields if f.name not in declared.fieldNames()]
+            found = T.StructType(declared.fields + extra)
+        # Every later change of the schema goes through this instance, so it can be kept.
+        self._schemas[name] = found
+        return found
 
     # ------------------------------------------------------------ reading
     def read(self, name: str) -> DataFrame:
