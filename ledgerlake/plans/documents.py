@@ -149,3 +149,11 @@ FROM (SELECT DISTINCT customer_id, customer_name FROM orders_summary) n JOIN cit
 """
 
 ORDERS_SUMMARY_EXPORT_SQL = WAREHOUSE_TABLES_SQL + "SELECT count(*) AS documents_written FROM orders_summary"
+
+ORDERS_NATURAL_JOIN_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT c.order_id, c.product_id, c.customer_id, c.order_date, c.amount, c.customer_name, c.customer_city,
+       p.product_name, p.product_price
+FROM facts_with_customer c JOIN facts_with_product p
+  ON p.order_id = c.order_id AND p.order_date = c.order_date AND p.customer_id = c.customer_id
+ AND p.product_id = c.product_id AND p.amount = c.amount
+"""

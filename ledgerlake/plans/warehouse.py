@@ -467,3 +467,20 @@ SELECT 'fact_orders' AS table_name, count(*) AS rows_removed FROM fact_orders
 UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
 UNION ALL SELECT 'dim_products', count(*) FROM dim_products
 """
+
+ASSIGNED_ORDER_KEYS_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT feed_seq, row_number() OVER (ORDER BY feed_seq) AS order_id FROM kept_facts
+"""
+
+STAMPED_ORDER_DATES_SQL = """
+SELECT DISTINCT feed_seq, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS order_date FROM fact_order_feed
+WHERE order_date IS NULL
+"""
+
+DISTINCT_NAME_CITY_SQL = WAREHOUSE_TABLES_SQL + "SELECT DISTINCT name, city FROM dim_customers"
+
+CUSTOMER_VERSIONS_CLOSED_AT_AS_OF_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT id, customer_id, name, email, city, valid_start_date,
+       coalesce(valid_end_date, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS valid_end_date
+FROM dim_customers
+"""

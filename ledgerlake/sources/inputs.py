@@ -33,11 +33,15 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, spec: TableSpec, columns: list[str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, spec: TableSpec, columns: list[str] | None = None,
+             null_value: str = "", multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file with the spec's types; a malformed value fails the read.
 
     ``columns`` names the file's columns when they are a subset of the spec
-    (files lack the generated key); the header must match them.
+    (files lack the generated key); the header must match them. An unquoted
+    ``null_value`` field is NULL and a quoted empty field is the empty
+    string. ``multi_line`` allows quoted values spanning lines (such files
+    are read one task per file).
     """
     from pyspark.sql import types as T
 
@@ -47,4 +51,8 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, columns: list[str]
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("nullValue", null_value)
+            .option("emptyValue", "")
+            .option("multiLine", multi_line)
+            .option("escape", '"')
             .csv(path))
