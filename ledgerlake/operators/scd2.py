@@ -16,8 +16,10 @@ The surrogate ``id`` of a version is the sequence number of the change that
 opened it: unique, stable when the dimension is rebuilt, and new versions
 added later never collide with existing ids.
 
-Work per key is a window over that key's changes; the per-instant winner is
-an aggregation that combines map-side, so repeated rows shrink before the
+Previous and next states come from :func:`~ledgerlake.operators.sequence.with_neighbours`,
+a per-key window when the largest key is measured small and a segmented one
+that splits a hot key across tasks otherwise; the per-instant winner is an
+aggregation that combines map-side, so repeated rows shrink before the
 shuffle.
 """
 
@@ -26,11 +28,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_equal
 from .asof import END, START
+from .sequence import with_neighbours
 
 
 def latest_per_instant(changes: DataFrame, key: str, attributes: Sequence[str], changed_at: str,
@@ -45,14 +48,16 @@ def latest_per_instant(changes: DataFrame, key: str, attributes: Sequence[str],
 def _versions_from_states(states: DataFrame, key: str, attributes: Sequence[str], changed_at: str, seq: str,
                           id_col: str) -> DataFrame:
     """Turn time-ordered states (one per key and instant) into versions."""
-    by_time = Window.partitionBy(key).orderBy(changed_at)
-    unchanged = F.lag(changed_at).over(by_time).isNotNull() & null_safe_equal(
-        [F.col(a) for a in attributes], [F.lag(a).over(by_time) for a in attributes])
-    starts = states.withColumn("_unchanged", unchanged).filter(~F.col("_unchanged"))
-    return starts.select(
+    attributes = list(attributes)
+    prev = with_neighbours(states, key, changed_at, [changed_at, *attributes], following=False)
+    unchanged = F.col(f"_prev_{changed_at}").isNotNull() & null_safe_equal(
+        [F.col(a) for a in attributes], [F.col(f"_prev_{a}") for a in attributes])
+    starts = prev.filter(~unchanged).select(seq, key, *attributes, changed_at)
+    ends = with_neighbours(starts, key, changed_at, [changed_at], previous=False)
+    return ends.select(
         F.col(seq).alias(id_col), key, *attributes,
         F.col(changed_at).alias(START),
-        F.lead(changed_at).over(by_time).alias(END),
+        F.col(f"_next_{changed_at}").alias(END),
     )
 
 

@@ -6,10 +6,11 @@ source: which table, which row, which column and the offending value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.constraints import missing_parent, missing_required, shared_values
+from ..operators.sequence import prior_max
 
 
 def _orphans(child: DataFrame, table: str, row_id: str, column: str, parent: DataFrame,
@@ -67,11 +68,13 @@ def late_changes(changes: DataFrame, key: str) -> DataFrame:
 
     Arrival order is ``change_id``; a row is late when its ``changed_at`` is
     earlier than the latest ``changed_at`` among earlier arrivals of its key
-    (``latest_seen_at``). A running maximum over each key's arrivals.
+    (``latest_seen_at``). A running maximum over each key's arrivals, split
+    across tasks when one key is too large for one (see
+    :func:`~ledgerlake.operators.sequence.prior_max`).
     """
-    arrivals = Window.partitionBy(key).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (changes.dropDuplicates(["change_id"])
-            .select("change_id", key, "changed_at", F.max("changed_at").over(arrivals).alias("latest_seen_at"))
+    arrivals = changes.select("change_id", key, "changed_at").dropDuplicates(["change_id"])
+    return (prior_max(arrivals, key, "change_id", "changed_at", "latest_seen_at")
+            .select("change_id", key, "changed_at", "latest_seen_at")
             .filter(F.col("changed_at") < F.col("latest_seen_at")))
 
 

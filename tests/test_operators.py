@@ -210,3 +210,54 @@ def test_utc_helpers(spark):
     day = spark.createDataFrame([(dt.datetime(2025, 3, 1, 23, 59),)], "ts timestamp").select(utc_day("ts")).first()[0]
     assert day == dt.date(2025, 3, 1)
     assert Decimal("1.10") == Decimal("1.1")
+
+
+# ------------------------------------------------------- hot-key splitting
+
+def _hot_key_rows(n=3000):
+    rng = random.Random(13)
+    rows = []
+    for i in range(n):
+        key = 1 if i % 3 == 0 else rng.randint(2, 60)  # key 1 holds a third of the rows
+        rows.append((key, i * 7 + rng.randint(0, 6), rng.choice(["a", "b", None]), rng.randint(0, 10**6)))
+    return rows
+
+
+def test_neighbours_split_matches_window(spark):
+    from ledgerlake.operators.sequence import with_neighbours
+
+    rows = _hot_key_rows()
+    df = spark.createDataFrame(rows, "k long, t long, v string, x long")
+    plain = with_neighbours(df, "k", "t", ["t", "v"])
+    split = with_neighbours(df, "k", "t", ["t", "v"], max_group_rows=0, segments=7)
+    cols = ["k", "t", "_prev_t", "_prev_v", "_next_t", "_next_v"]
+    assert sorted(map(tuple, plain.select(cols).collect()), key=lambda r: (r[0], r[1])) == \
+        sorted(map(tuple, split.select(cols).collect()), key=lambda r: (r[0], r[1]))
+
+
+def test_prior_max_split_matches_brute_force(spark):
+    from ledgerlake.operators.sequence import prior_max
+
+    rows = _hot_key_rows()
+    df = spark.createDataFrame(rows, "k long, t long, v string, x long")
+    got = {(r.k, r.t): r.m for r in prior_max(df, "k", "t", "x", "m", max_group_rows=0, segments=9).collect()}
+    best = {}
+    for k, t_, _, x in sorted(rows, key=lambda r: (r[0], r[1])):
+        assert got[(k, t_)] == best.get(k)
+        best[k] = x if k not in best else max(best[k], x)
+
+
+def test_history_build_same_when_split(spark, odd):
+    from ledgerlake.operators import sequence
+    from ledgerlake.plans.warehouse import customer_dimension
+    from ledgerlake.sources.inputs import read_input
+
+    changes = read_input(spark, odd, "customer_changes")
+    plain = sorted(map(tuple, customer_dimension(changes).collect()), key=lambda r: r[0])
+    saved = sequence.MAX_GROUP_ROWS
+    sequence.MAX_GROUP_ROWS = 0
+    try:
+        split = sorted(map(tuple, customer_dimension(changes).collect()), key=lambda r: r[0])
+    finally:
+        sequence.MAX_GROUP_ROWS = saved
+    assert plain == split
