@@ -125,3 +125,41 @@ def prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col:
     carry = F.when(F.col(key) == F.col("_head_key"), F.col("_carry"))
     return (out.withColumn(out_col, F.greatest(F.col("_inside"), carry))
             .drop(SEG, "_inside", "_head_key", "_carry"))
+
+
+def fill_forward(df: DataFrame, key: str, order_cols: Sequence[str], value_col: str, out_col: str,
+                 max_group_rows: int | None = None, segments: int | None = None) -> DataFrame:
+    """Add ``out_col`` = the last non-NULL ``value_col`` at or before each row of its key.
+
+    Order is ``order_cols`` ascending. Segmented form: a key that starts in
+    an earlier segment carries the last non-NULL value of its rows there.
+    """
+    order_cols = list(order_cols)
+    upto = Window.partitionBy(key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    if not _split(df, key, max_group_rows):
+        return df.withColumn(out_col, F.last(value_col, ignorenulls=True).over(upto))
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = segments or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    seg = df.repartitionByRange(n, key, *order_cols).withColumn(SEG, F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy(SEG, key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    inner = seg.withColumn("_inside", F.last(value_col, ignorenulls=True).over(w))
+    position = F.struct(key, *order_cols)
+    tails = (seg.groupBy(SEG).agg(F.max(position).alias("_t"))
+             .select(SEG, F.col(f"_t.{key}").alias("_tail_key")))
+    tail_last = (seg.join(F.broadcast(tails), SEG)
+                 .filter((F.col(key) == F.col("_tail_key")) & F.col(value_col).isNotNull())
+                 .groupBy(SEG).agg(F.max_by(value_col, F.struct(*order_cols)).alias("_seg_last")))
+    by_seg = Window.orderBy(SEG)
+    chain = (tails.join(tail_last, SEG, "left")
+             .withColumn("_run", F.last("_seg_last", ignorenulls=True).over(
+                 Window.partitionBy("_tail_key").orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0))))
+    heads = (seg.groupBy(SEG).agg(F.min(position).alias("_h"))
+             .select(SEG, F.col(f"_h.{key}").alias("_head_key")))
+    prev = chain.select(SEG, F.lag("_tail_key").over(by_seg).alias("_pk"), F.lag("_run").over(by_seg).alias("_pr"))
+    edge = heads.join(prev, SEG).select(SEG, "_head_key",
+                                        F.when(F.col("_pk") == F.col("_head_key"), F.col("_pr")).alias("_carry"))
+    out = inner.join(F.broadcast(edge), SEG)
+    carry = F.when(F.col(key) == F.col("_head_key"), F.col("_carry"))
+    return out.withColumn(out_col, F.coalesce(F.col("_inside"), carry)).drop(SEG, "_inside", "_head_key", "_carry")

@@ -261,3 +261,43 @@ def test_history_build_same_when_split(spark, odd):
     finally:
         sequence.MAX_GROUP_ROWS = saved
     assert plain == split
+
+
+def test_merged_as_of_join_matches_paired_join(spark):
+    rng = random.Random(21)
+    versions, facts = [], []
+    for k in range(1, 8):
+        starts = sorted(rng.sample(range(0, 500), 40 if k == 1 else 3))
+        for i, s in enumerate(starts):
+            end = starts[i + 1] if i + 1 < len(starts) else None
+            versions.append((k, t(s), t(end) if end is not None else None, f"c{k}-{i}" if i % 5 else None))
+        for j in range(300 if k == 1 else 20):
+            facts.append((len(facts), k, t(rng.choice(starts + [rng.randint(0, 520)]))))
+    facts.append((len(facts), 3, None))
+    facts.append((len(facts), 99, t(5)))
+    vdf = spark.createDataFrame(versions, "customer_id long, valid_start_date timestamp, valid_end_date timestamp, "
+                                          "city string")
+    fdf = spark.createDataFrame(facts, "order_id long, customer_id long, order_date timestamp")
+    for bounds in ("half_open", "closed"):
+        for how in ("inner", "left"):
+            args = (fdf, vdf, "customer_id", "order_date", F.lit(t(480)), {"city": "city"}, bounds, how)
+            paired = point_in_time_join(*args, max_versions=10**6)
+            merged = point_in_time_join(*args, max_versions=0)
+            assert merged.columns == paired.columns
+            assert sorted(map(tuple, merged.collect()), key=_order_city) == \
+                sorted(map(tuple, paired.collect()), key=_order_city)
+
+
+def _order_city(row):
+    return row[0], str(row[3])
+
+
+def test_fill_forward_split_matches_window(spark):
+    from ledgerlake.operators.sequence import fill_forward
+
+    rows = [(k, t_, v if i % 4 == 0 else None) for i, (k, t_, v, _) in enumerate(_hot_key_rows())]
+    df = spark.createDataFrame(rows, "k long, t long, v string")
+    plain = fill_forward(df, "k", ["t"], "v", "f")
+    split = fill_forward(df, "k", ["t"], "v", "f", max_group_rows=0, segments=11)
+    assert sorted(map(tuple, plain.collect()), key=lambda r: (r[0], r[1])) == \
+        sorted(map(tuple, split.collect()), key=lambda r: (r[0], r[1]))
