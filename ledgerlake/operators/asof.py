@@ -70,7 +70,7 @@ def _merged_join(facts: DataFrame, versions: DataFrame, key: str, at: str, as_of
                  attributes: Mapping[str, str], bounds: str, how: str) -> DataFrame:
     names = list(attributes)
     with_prev = with_neighbours(versions.select(key, START, END, *names), key, START, [START, END, *names],
-                                following=False)
+                                following=False, split=True)
     version = F.struct(F.col(START).alias("s"), F.col(END).alias("e"), *[F.col(n).alias(f"a_{i}")
                                                                         for i, n in enumerate(names)],
                        F.col(f"_prev_{START}").alias("ps"), F.col(f"_prev_{END}").alias("pe"),

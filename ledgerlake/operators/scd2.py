@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import null_safe_equal
 from .asof import END, START
-from .sequence import with_neighbours
+from .sequence import needs_split, with_neighbours
 
 
 def latest_per_instant(changes: DataFrame, key: str, attributes: Sequence[str], changed_at: str,
@@ -49,11 +49,13 @@ def _versions_from_states(states: DataFrame, key: str, attributes: Sequence[str]
                           id_col: str) -> DataFrame:
     """Turn time-ordered states (one per key and instant) into versions."""
     attributes = list(attributes)
-    prev = with_neighbours(states, key, changed_at, [changed_at, *attributes], following=False)
+    # Versions of a key are a subset of its states, so one measurement serves both passes.
+    split = needs_split(states, key)
+    prev = with_neighbours(states, key, changed_at, [changed_at, *attributes], following=False, split=split)
     unchanged = F.col(f"_prev_{changed_at}").isNotNull() & null_safe_equal(
         [F.col(a) for a in attributes], [F.col(f"_prev_{a}") for a in attributes])
     starts = prev.filter(~unchanged).select(seq, key, *attributes, changed_at)
-    ends = with_neighbours(starts, key, changed_at, [changed_at], previous=False)
+    ends = with_neighbours(starts, key, changed_at, [changed_at], previous=False, split=split)
     return ends.select(
         F.col(seq).alias(id_col), key, *attributes,
         F.col(changed_at).alias(START),

@@ -37,22 +37,28 @@ def _segments(df: DataFrame, key: str, order_col: str, segments: int | None) ->
     return df.repartitionByRange(n, key, order_col).withColumn(SEG, F.spark_partition_id()).checkpoint()
 
 
-def _split(df: DataFrame, key: str, max_group_rows: int | None) -> bool:
+def needs_split(df: DataFrame, key: str, max_group_rows: int | None = None) -> bool:
+    """True when the largest group of ``key`` exceeds what one task may window whole."""
     limit = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
     return largest_group(df, key) > limit
 
 
+def _split(df: DataFrame, key: str, max_group_rows: int | None, split: bool | None) -> bool:
+    return needs_split(df, key, max_group_rows) if split is None else split
+
+
 def with_neighbours(df: DataFrame, key: str, order_col: str, columns: Sequence[str], previous: bool = True,
                     following: bool = True, max_group_rows: int | None = None,
-                    segments: int | None = None) -> DataFrame:
+                    segments: int | None = None, split: bool | None = None) -> DataFrame:
     """Add ``_prev_<c>`` / ``_next_<c>``: column ``c`` of the previous / next row of the same key.
 
     Order is ``order_col`` ascending; (key, order_col) must be unique. NULL
     at a key's first / last row. ``columns`` should include ``order_col``
-    when its neighbour value is wanted.
+    when its neighbour value is wanted. ``split`` skips the measurement when
+    the caller already knows whether the largest key is too big.
     """
     columns = list(columns)
-    if not _split(df, key, max_group_rows):
+    if not _split(df, key, max_group_rows, split):
         w = Window.partitionBy(key).orderBy(order_col)
         out = df
         for c in columns:
@@ -90,7 +96,8 @@ def with_neighbours(df: DataFrame, key: str, order_col: str, columns: Sequence[s
 
 
 def prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
-              max_group_rows: int | None = None, segments: int | None = None) -> DataFrame:
+              max_group_rows: int | None = None, segments: int | None = None,
+              split: bool | None = None) -> DataFrame:
     """Add ``out_col`` = the largest ``value_col`` over earlier rows of the same key (NULL if none).
 
     Segmented form: inside a segment a running window; a key that starts in
@@ -98,7 +105,7 @@ def prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col:
     the per-segment table of last keys (a key's segments are contiguous).
     """
     before = Window.partitionBy(key).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    if not _split(df, key, max_group_rows):
+    if not _split(df, key, max_group_rows, split):
         return df.withColumn(out_col, F.max(value_col).over(before))
 
     seg = _segments(df, key, order_col, segments)
@@ -128,7 +135,8 @@ def prior_max(df: DataFrame, key: str, order_col: str, value_col: str, out_col:
 
 
 def fill_forward(df: DataFrame, key: str, order_cols: Sequence[str], value_col: str, out_col: str,
-                 max_group_rows: int | None = None, segments: int | None = None) -> DataFrame:
+                 max_group_rows: int | None = None, segments: int | None = None,
+                 split: bool | None = None) -> DataFrame:
     """Add ``out_col`` = the last non-NULL ``value_col`` at or before each row of its key.
 
     Order is ``order_cols`` ascending. Segmented form: a key that starts in
@@ -136,7 +144,7 @@ def fill_forward(df: DataFrame, key: str, order_cols: Sequence[str], value_col:
     """
     order_cols = list(order_cols)
     upto = Window.partitionBy(key).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    if not _split(df, key, max_group_rows):
+    if not _split(df, key, max_group_rows, split):
         return df.withColumn(out_col, F.last(value_col, ignorenulls=True).over(upto))
 
     spark = df.sparkSession

@@ -208,9 +208,18 @@ def _warehouse_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, D
 
 
 def _dims(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both dimensions, each built once and checkpointed (later measurements and joins read the copy)."""
+    return _dim_customers(spark, input_dir), _dim_products(spark, input_dir)
+
+
+def _dim_customers(spark: SparkSession, input_dir: str) -> DataFrame:
+    configure(spark)
+    return warehouse.customer_dimension(_in(spark, input_dir, "customer_changes")).checkpoint()
+
+
+def _dim_products(spark: SparkSession, input_dir: str) -> DataFrame:
     configure(spark)
-    return (warehouse.customer_dimension(_in(spark, input_dir, "customer_changes")),
-            warehouse.product_dimension(_in(spark, input_dir, "product_changes")))
+    return warehouse.product_dimension(_in(spark, input_dir, "product_changes")).checkpoint()
 
 
 def _kept_facts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -270,51 +279,51 @@ def scd2_product_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def latest_customer_version(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.latest_customer_version(_dims(spark, input_dir)[0])
+    return warehouse.latest_customer_version(_dim_customers(spark, input_dir))
 
 
 def latest_product_version(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.latest_product_version(_dims(spark, input_dir)[1])
+    return warehouse.latest_product_version(_dim_products(spark, input_dir))
 
 
 def customers_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.customers_as_of(_dims(spark, input_dir)[0], utc_instant(SNAPSHOT_AT))
+    return warehouse.customers_as_of(_dim_customers(spark, input_dir), utc_instant(SNAPSHOT_AT))
 
 
 def products_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.products_as_of(_dims(spark, input_dir)[1], utc_instant(SNAPSHOT_AT))
+    return warehouse.products_as_of(_dim_products(spark, input_dir), utc_instant(SNAPSHOT_AT))
 
 
 def cities_lived_in(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.cities_lived_in(_dims(spark, input_dir)[0])
+    return warehouse.cities_lived_in(_dim_customers(spark, input_dir))
 
 
 def customer_city_at_order(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.customer_city_at_order(_fact_table(spark, input_dir), _dims(spark, input_dir)[0])
+    return warehouse.customer_city_at_order(_fact_table(spark, input_dir), _dim_customers(spark, input_dir))
 
 
 def product_price_at_order(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.product_price_at_order(_fact_table(spark, input_dir), _dims(spark, input_dir)[1])
+    return warehouse.product_price_at_order(_fact_table(spark, input_dir), _dim_products(spark, input_dir))
 
 
 def sales_by_city_at_order(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.sales_by_city(_kept_facts(spark, input_dir), _dims(spark, input_dir)[0])
+    return warehouse.sales_by_city(_kept_facts(spark, input_dir), _dim_customers(spark, input_dir))
 
 
 def sales_by_city_closed_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.sales_by_city(_kept_facts(spark, input_dir), _dims(spark, input_dir)[0], bounds="closed")
+    return warehouse.sales_by_city(_kept_facts(spark, input_dir), _dim_customers(spark, input_dir), bounds="closed")
 
 
 def discount_per_product(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.discount_per_product(_kept_facts(spark, input_dir), _dims(spark, input_dir)[1])
+    return warehouse.discount_per_product(_kept_facts(spark, input_dir), _dim_products(spark, input_dir))
 
 
 def discount_detail(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.discount_detail(_kept_facts(spark, input_dir), _dims(spark, input_dir)[1])
+    return warehouse.discount_detail(_kept_facts(spark, input_dir), _dim_products(spark, input_dir))
 
 
 def facts_without_version(spark: SparkSession, input_dir: str) -> DataFrame:
-    return warehouse.facts_without_version(_fact_table(spark, input_dir), _dims(spark, input_dir)[0])
+    return warehouse.facts_without_version(_fact_table(spark, input_dir), _dim_customers(spark, input_dir))
 
 
 def warehouse_reset(spark: SparkSession, input_dir: str) -> DataFrame:
