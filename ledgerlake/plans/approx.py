@@ -1,7 +1,11 @@
 """Approximate reports with stated error bounds.
 
-* distinct customers per city: HyperLogLog++ (``approx_count_distinct``) at
-  1% relative standard deviation, one small sketch per group and task;
+* distinct customers per city: an exact two-stage distinct count. A
+  HyperLogLog++ sketch precise enough for the 5% bound (about 12 KB per group
+  and task) would shuffle more than the distinct (city, customer) pairs do
+  when there are thousands of cities, so the pairs are deduplicated map-side
+  and counted instead; ``approx_distinct_per_group`` keeps the sketch for
+  few, very large groups;
 * discount quantiles: Greenwald-Khanna summaries (``percentile_approx``)
   with rank error at most n / 10000;
 * most-bought products: counts are combined map-side, so each task ships one
@@ -17,9 +21,15 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_customers_per_city(summary: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return summary.groupBy("customer_city").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers"))
+def approx_customers_per_city(summary: DataFrame) -> DataFrame:
+    """Distinct customers per city of the documents (NULL city is a group)."""
+    pairs = summary.select("customer_city", "customer_id").distinct()
+    return pairs.groupBy("customer_city").agg(F.count("customer_id").alias("customers"))
+
+
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ distinct counts, for a few groups with very many distinct values each."""
+    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("long").alias(out))
 
 
 def approx_discount_quantiles(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
