@@ -1,12 +1,10 @@
 """Gap-free keys in a given order, without funnelling rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row to a single
-task. Instead the order column is cut into ranges at approximate quantiles
-(a bounded list of boundaries), each range is numbered by a window partitioned
-on the range, and each range's starting offset comes from a per-range count
-table whose size is bounded by the number of ranges. Range assignment is a
-deterministic function of the value, so a recomputed task after an executor
-loss produces the same keys.
+task. Instead rows are range-partitioned on the order column and checkpointed,
+each range is numbered on its own, and each range's starting offset comes from
+a table with one row per range. The checkpoint fixes which range a row is in,
+so a task recomputed after an executor loss produces the same keys.
 """
 
 from __future__ import annotations
@@ -14,56 +12,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE = "_key_range"
-
-
-def range_of(value: Column, bounds: list[float]) -> Column:
-    """Index of the range ``value`` falls into, found by a balanced comparison tree.
-
-    Ranges are ``(-inf, b0), [b0, b1), ..., [b_last, +inf)``; evaluation costs
-    about log2(len(bounds)) comparisons per row.
-    """
+from ..session import ensure_checkpoint_dir
 
-    def build(lo: int, hi: int) -> Column:
-        # ranges lo..hi (inclusive); the boundary between r and r+1 is bounds[r]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(bounds))
+_RANGE = "_key_range"
 
 
-def quantile_bounds(df: DataFrame, order_col: str, ranges: int) -> list[float]:
-    """Distinct, sorted cut points splitting ``order_col`` into about ``ranges`` equal parts."""
-    if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * ranges))
-    return sorted(set(float(c) for c in cuts if c is not None))
+def _ranged(df: DataFrame, order: Column | str, ranges: int | None) -> DataFrame:
+    """``df`` cut into contiguous ranges of ``order``, numbered in ``_RANGE`` and checkpointed."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(n, order).withColumn(_RANGE, F.spark_partition_id()).checkpoint()
 
 
-def number_in_order(df: DataFrame, order_col: str, key_col: str, start: Column | int = 1,
+def number_in_order(df: DataFrame, order: Column | str, key_col: str, start: Column | int = 1,
                     ranges: int | None = None) -> DataFrame:
-    """Add ``key_col`` = start, start+1, ... following ascending ``order_col``.
+    """Add ``key_col`` = start, start+1, ... following ``order``, a column or a sort expression.
 
-    ``order_col`` must be unique and non-null (a feed sequence number, a line
+    Values of ``order`` must be unique (a feed sequence number, a line
     position). ``start`` may be a column, for instance one more than the
     largest key already stored, provided it is constant over ``df``.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds = quantile_bounds(df, order_col, ranges)
-    staged = df.withColumn(_RANGE, range_of(F.col(order_col), bounds))
-    counts = staged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_range_rows"))
-    # At most len(bounds) + 1 rows: safe to order in one task and to broadcast.
-    offsets = counts.select(
+    staged = _ranged(df, order, ranges)
+    # One row per range: safe to order in one task and to broadcast.
+    offsets = staged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_range_rows")).select(
         _RANGE,
         F.coalesce(F.sum("_range_rows").over(
             Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_range_offset"),
     )
-    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order_col))
+    within = F.row_number().over(Window.partitionBy(_RANGE).orderBy(order))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (staged.withColumn("_rank_in_range", within)
             .join(F.broadcast(offsets), _RANGE)
@@ -81,11 +58,7 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     combined with the running maximum inside the row's own range. ``order_col``
     must be unique.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds = quantile_bounds(df, order_col, ranges)
-    staged = df.withColumn(_RANGE, range_of(F.col(order_col), bounds))
+    staged = _ranged(df, order_col, ranges)
     per_range = staged.groupBy(_RANGE).agg(F.max(value_col).alias("_range_max"))
     carried = per_range.select(
         _RANGE, F.max("_range_max").over(

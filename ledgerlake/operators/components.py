@@ -5,23 +5,25 @@ value group are linked to the group's smallest member only (a star), never to
 each other pairwise, so a value shared by a third of all records adds one
 edge per record, not a quadratic number.
 
-Labels start as each node's smallest neighbour and improve by alternating
-two steps until nothing changes:
-
-* *propagate*: a node takes the smallest label among itself and its
-  neighbours;
-* *shortcut*: a node takes its label's label (pointer jumping), which halves
-  the remaining distance to the component's root.
-
-Every round's labels are checkpointed to the shared checkpoint folder, which
-cuts the lineage (so an executor loss recomputes one round, not all) and
-keeps plans small. The number of rounds grows with the logarithm of the
-component diameter in practice.
+Components are found by alternating two rewritings of the edges until they no
+longer change (Kiveris et al., "Connected Components in MapReduce and
+Beyond"):
+
+* *large star*: every node links its larger neighbours to its smallest one;
+* *small star*: every node links its smaller neighbours and itself to its
+  smallest one.
+
+Both keep the components, never add edges, and end with one star per
+component around its smallest node. Chains halve each round, so the number of
+rounds grows with the logarithm of the component size and needs no cap. Every
+round is checkpointed to the shared checkpoint folder, which cuts the lineage
+(so an executor loss recomputes one round, not all) and keeps plans small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,36 +43,37 @@ def star_edges(df: DataFrame, node: str, attribute: str) -> DataFrame:
             .select(F.col(node).alias("src"), F.col("_hub").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, node: str, edges: Sequence[DataFrame],
-                         max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_m"))
+    return (both.join(smallest, "src").filter(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_m"))
+    moved = (edges.join(smallest, "src").filter(F.col("dst") != F.col("_m"))
+             .select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+    return moved.unionByName(smallest.select("src", F.col("_m").alias("dst"))).distinct()
+
+
+def connected_components(nodes: DataFrame, node: str, edges: Sequence[DataFrame]) -> DataFrame:
     """Label every node with the smallest node of its component: (node, component)."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    all_edges = None
-    for e in edges:
-        both = e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        all_edges = both if all_edges is None else all_edges.unionByName(both)
-    ids = nodes.select(F.col(node).alias("id")).distinct()
-    if all_edges is None:
-        return ids.select(F.col("id").alias(node), F.col("id").alias("component"))
-    adjacency = all_edges.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-
-    labels = (ids.join(adjacency.groupBy("src").agg(F.min("dst").alias("_n")), F.col("id") == F.col("src"), "left")
-              .select("id", F.least(F.col("id"), F.coalesce(F.col("_n"), F.col("id"))).alias("label"))
-              .checkpoint())
-    for _ in range(max_rounds):
-        offered = (adjacency.join(labels.withColumnRenamed("id", "src"), "src")
-                   .select(F.col("dst").alias("id"), "label"))
-        propagated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = propagated.select(F.col("id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (propagated.join(parent, F.col("label") == F.col("_p"), "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    ensure_checkpoint_dir(nodes.sparkSession)
+    ids = nodes.select(F.col(node)).distinct()
+    if not edges:
+        return ids.withColumn("component", F.col(node))
+    linked = reduce(DataFrame.unionByName, [e.select("src", "dst") for e in edges])
+    stars = (linked.filter(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    digest = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")))
+    before = stars.agg(digest).first()[0]
+    while before[0]:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        after = stars.agg(digest).first()[0]
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
+        before = after
+    return (ids.join(stars.select(F.col("src").alias(node), "dst"), node, "left")
+            .select(node, F.coalesce("dst", node).alias("component")))
