@@ -24,6 +24,8 @@ from ..session import ensure_checkpoint_dir
 
 _BUCKET_BITS = 16
 _FILLERS_PER_CLASS = 4
+# Up to so many sources, about a kilobyte each, their plan is sent to every task instead of shuffling the texts.
+_BROADCAST_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -82,7 +84,7 @@ def _plan(docs: DataFrame, weights: Sequence[float], max_epochs: float, seed: in
              .join(targets, F.col("source").eqNullSafe(F.col("_source")))
              .filter((F.col("_before") <= F.col("_extra")) & (F.col("_extra") < F.col("_before") + F.col("_held")))
              .select("_source", "_bucket", "_before", "_extra"))
-    upto = Window.partitionBy("source").orderBy("_u", "_id")
+    upto = Window.partitionBy("source", "_b").orderBy("_u", "_id")
     cuts = (units.withColumn("_b", bucket)
             .join(edges, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_b") == F.col("_bucket")))
             .withColumn("_taken", F.col("_before") + F.sum("_size").over(upto))
@@ -129,6 +131,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("size", "source_size", "target", "repeats")
     plan = _plan(docs, weights, max_epochs, seed)
+    if plan.count() <= _BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     once_more = _before_cut() | F.array_contains("fillers", F.col("_id"))
     return (docs.select("*", *_order(seed)).join(plan, F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("repeats", F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("long"))
