@@ -23,12 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import fresh_run_folder
 from .labelled import crc_remainder
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _HELD_BYTES = 16 << 20
+# Bits of the hashes that tell words and word pairs apart, by kind (0 and 1). Pairs only refine
+# probabilities, and there are many more of them, so theirs are shorter.
+_KEY_BITS = (64, 52)
 END = 0
 
 
@@ -55,28 +58,37 @@ class Batch:
         before, after = self.word_keys[self.pairs // self.size], self.word_keys[self.pairs % self.size]
         mixed = before * np.uint64(0x9E3779B97F4A7C15) + after
         self.pair_keys = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        self.pair_keys >>= np.uint64(64 - _KEY_BITS[1])
 
 
 def packed(keys: np.ndarray) -> bytes:
-    """Sorted 64-bit keys as differences, byte plane by byte plane, which compresses well."""
-    return np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted 64-bit keys as differences, in byte planes."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    return np.cumsum(from_planes(data), dtype=np.uint64)
+
+
+def planes(values: np.ndarray) -> bytes:
+    """64-bit numbers with their highest bytes together, and so on: mostly zeros, which compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _requests(batch_id: int, batch: Batch, shard_bits: int):
     """Rows (kind, shard, batch, keys, counts) of one batch; kind 0 is words, 1 is pairs."""
     for kind, keys, counts in ((0, batch.word_keys, batch.word_counts), (1, batch.pair_keys, batch.pair_counts)):
         order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype("<u4")
-        shard = (keys >> np.uint64(64 - shard_bits)).astype(np.int64)
+        keys, counts = keys[order], counts[order]
+        shard = (keys >> np.uint64(_KEY_BITS[kind] - shard_bits)).astype(np.int64)
         edges = np.searchsorted(shard, np.arange((1 << shard_bits) + 1))
         for s, (a, b) in enumerate(zip(edges, edges[1:])):
             if a < b:
-                yield kind, s, batch_id, packed(keys[a:b]), counts[a:b].tobytes()
+                yield kind, s, batch_id, packed(keys[a:b]), planes(counts[a:b])
 
 
 def _count_batches(shard_bits: int):
@@ -107,8 +119,8 @@ def _count_batches(shard_bits: int):
 def _totals(table):
     """Corpus totals of one shard: per batch those it can't know by itself, and one row of sums."""
     keys = [unpacked(k) for k in table["keys"].to_pylist()]
-    counts = [np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
-    every, added = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    counts = [from_planes(c).astype(np.int64) for c in table["counts"].to_pylist()]
+    every, added = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(every)
     first = np.flatnonzero(np.diff(every[order], prepend=every[order[0]] ^ np.uint64(1)))
     distinct, total = every[order[first]], np.add.reduceat(added[order], first)
@@ -118,7 +130,7 @@ def _totals(table):
         full = total[np.searchsorted(distinct, own)]
         news = full != count
         if news.any():
-            out.append((kind, batch_id, packed(own[news]), full[news].astype("<i8").tobytes(), 0, 0))
+            out.append((kind, batch_id, packed(own[news]), planes(full[news]), 0, 0))
     names = ("kind", "batch", "keys", "totals", "tokens", "types")
     types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
     return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
@@ -129,7 +141,7 @@ def _with_totals(keys: np.ndarray, counts: np.ndarray, replies: list[tuple[bytes
     order = np.argsort(keys)
     counts = counts.copy()
     for reply_keys, totals in replies:
-        counts[order[np.searchsorted(keys, unpacked(reply_keys), sorter=order)]] = np.frombuffer(totals, "<i8")
+        counts[order[np.searchsorted(keys, unpacked(reply_keys), sorter=order)]] = from_planes(totals)
     return counts
 
 
@@ -182,15 +194,16 @@ def score_texts(docs: DataFrame, trained: Column, pair_share: float = 0.3, disco
     Documents are batched by doc_id, so ids should be spread over a range;
     equal ids are scored together, row by row.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     batch = F.floor(F.coalesce("doc_id", F.lit(0)) / batch_documents).cast("long")
     rows = docs.select("doc_id", "text", F.coalesce(trained, F.lit(False)).alias("trained"), batch.alias("batch"))
     shard_bits = max(3, int(np.ceil(np.log2(max(1, docs.count() / batch_documents)))))
-    replies = (rows.select("batch", "text", "trained")
-               .mapInArrow(_count_batches(shard_bits), "kind int, shard int, batch long, keys binary, counts binary")
-               .groupBy("kind", "shard")
-               .applyInArrow(_totals, "kind int, batch long, keys binary, totals binary, tokens long, types long")
-               .checkpoint())
+    folder = fresh_run_folder(docs.sparkSession, "word-counts")
+    (rows.select("batch", "text", "trained")
+     .mapInArrow(_count_batches(shard_bits), "kind int, shard int, batch long, keys binary, counts binary")
+     .groupBy("kind", "shard")
+     .applyInArrow(_totals, "kind int, batch long, keys binary, totals binary, tokens long, types long")
+     .write.option("compression", "zstd").parquet(folder))
+    replies = docs.sparkSession.read.parquet(folder)
     sums = replies.filter("kind = 0").agg(F.sum("tokens"), F.sum("types")).first()
     tokens, types = (int(v or 0) for v in sums)
 
