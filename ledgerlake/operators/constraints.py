@@ -38,12 +38,13 @@ def missing_parent(child: DataFrame, column: str, parent_keys: DataFrame, parent
 
 def having_parent(child: DataFrame, column: str, parent_keys: DataFrame, parent_column: str,
                   allow_null: bool = True) -> DataFrame:
-    """Child rows whose ``column`` names a parent (or is NULL, when allowed)."""
+    """Child rows whose ``column`` names a parent (or is NULL, when allowed); reads the child once."""
     parents = parent_keys.select(F.col(parent_column).alias("_parent_key"))
-    matched = child.join(parents, F.col(column) == F.col("_parent_key"), "left_semi")
-    if allow_null:
-        return matched.unionByName(child.filter(F.col(column).isNull()))
-    return matched
+    if not allow_null:
+        return child.join(parents, F.col(column) == F.col("_parent_key"), "left_semi")
+    return (child.join(parents.distinct(), F.col(column) == F.col("_parent_key"), "left")
+            .filter(F.col("_parent_key").isNotNull() | F.col(column).isNull())
+            .drop("_parent_key"))
 
 
 def shared_values(df: DataFrame, column: str, row_id: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ..specs import TABLES
 
-_GEN = re.compile(r"^g(\d{6})-(base|append)$")
+_GEN = re.compile(r"^g(\d{6,})-(base|append)$")
 
 
 class TableStore:
