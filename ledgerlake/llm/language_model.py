@@ -28,7 +28,7 @@ from .labelled import crc_remainder
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_HELD_BYTES = 16 << 20
+_HELD_BYTES = 12 << 20
 # Bits of the hashes that tell words and word pairs apart, by kind (0 and 1). Pairs only refine
 # probabilities, and there are many more of them, so theirs are shorter.
 _KEY_BITS = (64, 52)
@@ -181,7 +181,7 @@ class BackoffAutomaton:
 
 
 def score_texts(docs: DataFrame, trained: Column, pair_share: float = 0.3, discount: float = 0.5,
-                batch_documents: int = 4096) -> DataFrame:
+                batch_documents: int = 3072) -> DataFrame:
     """Score every text of ``docs`` with a model of those where ``trained`` holds.
 
     Returns doc_id, trained, n_tokens, n_known, train_tokens, base_score and

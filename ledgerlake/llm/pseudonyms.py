@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
-# Days from 1900-01-01 to 2099-12-31: 73049 = 319 * 229.
+# Dates from 1900-01-01 to 2100-01-02 are permuted: 319 * 229 days.
 DAY_FACTORS = (319, 229)
 
 # Patterns start only where the preceding character cannot belong to the value,
