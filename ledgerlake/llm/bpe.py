@@ -177,13 +177,13 @@ class BytePairCodec:
                 known.clear()
             known.update((t, np.array([i], "<i4").tobytes()) for t, i in self.special.items())
             known.update(self.encode_words({w for row in split for w in row if w not in known}))
-            out += [np.frombuffer(b"".join([known[w] for w in row]), "<i4") for row in split]
+            out += [np.frombuffer(b"".join(map(known.__getitem__, row)), "<i4") for row in split]
         return out
 
     def decode(self, rows) -> list[str]:
         """Texts of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
         content = self.token_bytes
-        return [b"".join([content[i] for i in ids.tolist()]).decode("utf-8", "replace") for ids in rows]
+        return [b"".join(map(content.__getitem__, ids.tolist())).decode("utf-8", "replace") for ids in rows]
 
 
 def load_codec(spark: SparkSession, tokenizer_file: str):
