@@ -49,11 +49,6 @@ def null_safe_equal(left: Iterable[Column], right: Iterable[Column]) -> Column:
     return reduce(lambda a, b: a & b, pairs, F.lit(True))
 
 
-def struct_fields(struct_col: str, names: Iterable[str]) -> list[Column]:
-    """Select the named fields of a struct column as top-level columns."""
-    return [F.col(f"{struct_col}.{n}").alias(n) for n in names]
-
-
 def sum_or_zero(column: Column | str) -> Column:
     """Document-store style sum: NULL terms are skipped and an all-NULL group sums to 0."""
     col = F.col(column) if isinstance(column, str) else column

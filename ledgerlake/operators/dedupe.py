@@ -3,7 +3,7 @@
 Two kinds of repetition occur in the feeds:
 
 * **copies** – the same row sent twice, recognisable by its sequence number;
-  one is kept (:func:`drop_copies`);
+  one is kept;
 * **repeats** – a later row whose compared values all equal an earlier row's;
   the earliest is kept and later ones are skipped (:func:`first_occurrence`).
   A NULL in a compared value never equals anything, the rule of a database
@@ -25,11 +25,6 @@ from pyspark.sql import functions as F
 from ..functions.columns import all_not_null, any_null
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key``; rows equal in ``key`` are copies of each other."""
-    return df.dropDuplicates([key])
-
-
 @dataclass
 class FirstOccurrence:
     """Result of :func:`first_occurrence`.
@@ -86,18 +81,20 @@ def repeats_of_first(df: DataFrame, compare: Sequence[str], order_col: str) -> D
             .filter(F.col(order_col) != F.col("first")))
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, compare: Sequence[str]) -> FirstOccurrence:
-    """Rows of ``batch`` to append to ``target`` under the first-occurrence rule.
+def not_stored(rows: DataFrame, target: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``target`` and whose compared values no row of ``target`` has.
+
+    Stored rows win whatever their keys, so a repeat that arrives late, with a
+    smaller key, is left out as well. A NULL in a compared value matches nothing.
+    """
+    return (rows.join(target.select(key), key, "left_anti")
+            .join(target.select(*compare).filter(all_not_null(compare)), list(compare), "left_anti")
+            .select(*rows.columns))
+
+
+def insert_if_absent(target: DataFrame, batch: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` to append to ``target``: first occurrences that are not stored yet.
 
-    Stored rows count as earlier occurrences, and a batch row whose ``key`` is
-    already stored is never appended again, so loading the same batch twice
-    appends nothing. Returns the new rows as ``kept`` (same columns as
-    ``batch``) and the batch's repeat groups.
+    Loading the same batch twice appends nothing.
     """
-    stored = target.select(*batch.columns).withColumn("_stored", F.lit(True))
-    incoming = batch.withColumn("_stored", F.lit(False))
-    combined = stored.unionByName(incoming)
-    result = first_occurrence(combined, compare, key)
-    fresh = (result.kept.filter(~F.col("_stored")).drop("_stored")
-             .join(target.select(key), key, "left_anti"))
-    return FirstOccurrence(kept=fresh, groups=result.groups)
+    return not_stored(first_occurrence(batch, compare, key).kept, target, key, compare)

@@ -4,8 +4,7 @@
   HyperLogLog++ sketch precise enough for the 5% bound (about 12 KB per group
   and task) would shuffle more than the distinct (city, customer) pairs do
   when there are thousands of cities, so the pairs are deduplicated map-side
-  and counted instead; ``approx_distinct_per_group`` keeps the sketch for
-  few, very large groups;
+  and counted instead;
 * discount quantiles: Greenwald-Khanna summaries (``percentile_approx``)
   with rank error at most n / 10000;
 * most-bought products: counts are combined map-side, so each task ships one
@@ -27,11 +26,6 @@ def approx_customers_per_city(summary: DataFrame) -> DataFrame:
     return pairs.groupBy("customer_city").agg(F.count("customer_id").alias("customers"))
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts, for a few groups with very many distinct values each."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("long").alias(out))
-
-
 def approx_discount_quantiles(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
     discount = (F.col("product_price") - F.col("amount")).alias("discount")
     qs = F.array(*[F.lit(q) for q in QUANTILES])
@@ -43,6 +37,6 @@ def approx_discount_quantiles(summary: DataFrame, accuracy: int = 10_000) -> Dat
 
 def approx_top_products(facts: DataFrame, share: float = 0.01) -> DataFrame:
     """Products bought in at least ``share`` of all kept purchases, with their counts."""
-    counts = facts.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    total = facts.count()
+    counts = facts.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).checkpoint()
+    total = counts.agg(F.sum("orders")).first()[0] or 0
     return counts.filter(F.col("orders") >= F.lit(share * total)).select("product_id", "orders")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import sum_or_zero
+from ..sources.store import TableStore
 from ..specs import ORDERS_SUMMARY
 from .warehouse import WAREHOUSE_TABLES_SQL, customer_at_order, product_at_order
 
@@ -21,6 +22,7 @@ SUMMARY_COLUMNS = ORDERS_SUMMARY.columns
 
 # JSON timestamps keep microseconds and state their UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+EXPORT = "orders_summary"
 
 
 def orders_summary(facts: DataFrame, dim_customers: DataFrame, dim_products: DataFrame,
@@ -45,34 +47,39 @@ def customer_order_history(summary: DataFrame, customer_id: int) -> DataFrame:
 # ------------------------------------------------------------- export
 
 def export_documents(documents: DataFrame, path: str) -> int:
-    """Write one JSON document per row to ``path``, replacing what was there.
-
-    NULL fields are written as ``null``; timestamps keep microseconds and the
-    UTC offset; decimals keep their exact digits. The number written is
-    observed during the write itself, without a second pass. An empty input
-    writes an empty export.
+    """Write one JSON document per row as the new export in folder ``path``.
+
+    Every export is a numbered folder of its own, and the newest complete one
+    is what :func:`read_documents` reads, so a stopped export leaves the
+    earlier one in force and no file is ever deleted. NULL fields are written
+    as ``null``; timestamps keep microseconds and the UTC offset; decimals keep
+    their exact digits. The number written is observed during the write itself,
+    without a second pass. An empty input writes an empty export.
     """
     seen = Observation("documents_written")
     counted = documents.observe(seen, F.count(F.lit(1)).alias("n"))
-    (counted.write.mode("overwrite")
+    (counted.write
      .option("ignoreNullFields", False)
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-     .json(path))
+     .json(TableStore(documents.sparkSession, path).new_generation(EXPORT)))
     return int(seen.get.get("n", 0))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported order documents with their declared schema."""
+    """The order documents of the newest export in ``path``, with their declared schema."""
+    newest = TableStore(spark, path).live(EXPORT)
+    if not newest:
+        return spark.createDataFrame([], ORDERS_SUMMARY.schema)
     return (spark.read.schema(ORDERS_SUMMARY.schema)
             .option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(path))
+            .json(newest))
 
 
 def clear_documents(spark: SparkSession, path: str) -> int:
-    """Empty the export at ``path``; returns how many documents it held."""
+    """Make an empty export the newest one in ``path``; returns how many documents the last one held."""
     held = read_documents(spark, path).count()
-    spark.createDataFrame([], ORDERS_SUMMARY.schema).write.mode("overwrite").json(path)
+    export_documents(spark.createDataFrame([], ORDERS_SUMMARY.schema), path)
     return held
 
 

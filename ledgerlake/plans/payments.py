@@ -9,25 +9,15 @@ line needs a loaded customer and a level. Orders gain a nullable
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.constraints import missing_parent
-from ..operators.dedupe import first_occurrence
+from ..operators.dedupe import first_occurrence, not_stored
 from ..sources.store import TableStore
-from ..specs import MEMBERSHIP_SUBSCRIBERS, PAYMENT_INFORMATION
-from .retail import LOADED_RETAIL_TABLES_SQL, tally
-
-
-@dataclass
-class ExtensionLoad:
-    payments: DataFrame
-    memberships: DataFrame
-    quarantine: DataFrame
-    report: DataFrame
+from ..specs import MEMBERSHIP_SUBSCRIBERS, PAYMENT_INFORMATION, TableSpec
+from .retail import LOAD_REPORT, LOADED_RETAIL_TABLES_SQL, count_loaded, keyed
 
 
 def _reasons(rows: DataFrame, required: tuple[str, ...], customers: DataFrame) -> DataFrame:
@@ -40,38 +30,45 @@ def _reasons(rows: DataFrame, required: tuple[str, ...], customers: DataFrame) -
     return flagged.withColumn("reason", F.coalesce(*missing, orphan)).drop("_known", "_hit")
 
 
-def plan_extension_load(payment_file: DataFrame, membership_file: DataFrame, customers: DataFrame) -> ExtensionLoad:
-    """Payments and memberships as a load of the two files over ``customers`` would store them."""
-    pay_in = payment_file.withColumnRenamed("line_no", "payment_id")
-    pay = first_occurrence(pay_in, PAYMENT_INFORMATION.compare, "payment_id")
-    pay_checked = _reasons(pay.kept, PAYMENT_INFORMATION.required, customers)
-    valid = pay_checked.filter(F.col("reason").isNull())
-    # A card token belongs to its earliest valid payment line; later lines are rejected.
-    token_owner = (valid.filter(F.col("card_token").isNotNull())
-                   .groupBy("card_token").agg(F.min("payment_id").alias("_owner")))
-    valid = (valid.join(token_owner, "card_token", "left")
-             .withColumn("reason", F.when(F.col("_owner").isNotNull() & (F.col("_owner") != F.col("payment_id")),
+def _new_lines(file_df: DataFrame, spec: TableSpec, stored: DataFrame | None, file_no: int) -> DataFrame:
+    """Lines that repeat neither an earlier line nor a stored row."""
+    kept = first_occurrence(keyed(file_df, spec.key, file_no), spec.compare, spec.key).kept
+    return kept if stored is None else not_stored(kept, stored, spec.key, spec.compare)
+
+
+def checked_payments(payment_file: DataFrame, customers: DataFrame, stored: DataFrame | None = None,
+                     file_no: int = 0) -> DataFrame:
+    """New payment lines with ``reason``: why a line may not load, NULL if it may.
+
+    A card token belongs to the stored payment that has it, else to its
+    earliest valid line; every other line naming it is rejected.
+    """
+    checked = _reasons(_new_lines(payment_file, PAYMENT_INFORMATION, stored, file_no),
+                       PAYMENT_INFORMATION.required, customers)
+    valid = checked.filter(F.col("reason").isNull())
+    claims = valid.select("card_token", "payment_id", F.lit(False).alias("_taken"))
+    if stored is not None:
+        claims = claims.unionByName(stored.select("card_token", "payment_id", F.lit(True).alias("_taken")))
+    owners = (claims.filter(F.col("card_token").isNotNull())
+              .groupBy("card_token").agg(F.min("payment_id").alias("_owner"), F.max("_taken").alias("_taken")))
+    valid = (valid.join(owners, "card_token", "left")
+             .withColumn("reason", F.when(F.col("_taken") | (F.col("_owner") != F.col("payment_id")),
                                           F.lit("card_token already used")))
-             .drop("_owner"))
-    pay_all = pay_checked.filter(F.col("reason").isNotNull()).unionByName(valid)
-    payments = pay_all.filter(F.col("reason").isNull()).select(*PAYMENT_INFORMATION.columns)
-    pay_rejected = pay_all.filter(F.col("reason").isNotNull())
-
-    mem_in = membership_file.withColumnRenamed("line_no", "member_id")
-    mem = first_occurrence(mem_in, MEMBERSHIP_SUBSCRIBERS.compare, "member_id")
-    mem_checked = _reasons(mem.kept, MEMBERSHIP_SUBSCRIBERS.required, customers)
-    memberships = mem_checked.filter(F.col("reason").isNull()).select(*MEMBERSHIP_SUBSCRIBERS.columns)
-    mem_rejected = mem_checked.filter(F.col("reason").isNotNull())
-
-    quarantine = (pay_rejected.select(F.lit("payment_information").alias("table_name"),
-                                      F.col("payment_id").alias("row_id"), "reason")
-                  .unionByName(mem_rejected.select(F.lit("membership_subscribers").alias("table_name"),
-                                                   F.col("member_id").alias("row_id"), "reason")))
-    report = (tally("payment_information", payment_file, pay.groups.select((F.col("rows") - 1).alias("_n")),
-                    pay_rejected)
-              .unionByName(tally("membership_subscribers", membership_file,
-                                 mem.groups.select((F.col("rows") - 1).alias("_n")), mem_rejected)))
-    return ExtensionLoad(payments, memberships, quarantine, report)
+             .drop("_owner", "_taken"))
+    return checked.filter(F.col("reason").isNotNull()).unionByName(valid)
+
+
+def checked_memberships(membership_file: DataFrame, customers: DataFrame, stored: DataFrame | None = None,
+                        file_no: int = 0) -> DataFrame:
+    """New membership lines with ``reason``: why a line may not load, NULL if it may."""
+    return _reasons(_new_lines(membership_file, MEMBERSHIP_SUBSCRIBERS, stored, file_no),
+                    MEMBERSHIP_SUBSCRIBERS.required, customers)
+
+
+def loaded_payments(payment_file: DataFrame, customers: DataFrame) -> DataFrame:
+    """Payments as a first load of the file over ``customers`` stores them."""
+    return (checked_payments(payment_file, customers).filter(F.col("reason").isNull())
+            .select(*PAYMENT_INFORMATION.columns))
 
 
 def orders_with_unknown_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -79,30 +76,38 @@ def orders_with_unknown_payment(orders: DataFrame, payments: DataFrame) -> DataF
     return missing_parent(orders, "payment_id", payments, "payment_id")
 
 
-def load_payments_and_memberships(store: TableStore, payment_file: DataFrame,
-                                  membership_file: DataFrame) -> DataFrame:
+def load_payments_and_memberships(store: TableStore, payment_file: DataFrame, membership_file: DataFrame,
+                                  file_no: int = 0) -> DataFrame:
     """Create and fill payment_information and membership_subscribers in ``store``.
 
-    Runs after the retail load: customers come from the store. Creates both
-    tables if missing, adds the nullable ``payment_id`` column to orders if
-    missing, quarantines rejected lines with their reason and the orders whose
-    payment names no loaded payment. Returns the per-table report.
+    Runs after the retail load of the files with the same ``file_no``:
+    customers come from the store. Creates both tables if missing, adds the
+    nullable ``payment_id`` column to orders if missing, quarantines rejected
+    lines with their reason and the orders whose payment names no loaded
+    payment. Returns the per-table report; lines already stored count as
+    duplicates.
     """
     for name in ("payment_information", "membership_subscribers", "quarantine"):
         store.create(name)
     store.add_column("orders", "payment_id", T.LongType())
-    plan = plan_extension_load(payment_file, membership_file, store.read("customers"))
-    stored_pay = store.read("payment_information").select("payment_id")
-    stored_mem = store.read("membership_subscribers").select("member_id")
-    store.append("payment_information", plan.payments.join(stored_pay, "payment_id", "left_anti"))
-    store.append("membership_subscribers", plan.memberships.join(stored_mem, "member_id", "left_anti"))
+    customers, loads, rejected = store.read("customers"), [], []
+    for name, spec, file_df, check in (
+            ("payment_information", PAYMENT_INFORMATION, payment_file, checked_payments),
+            ("membership_subscribers", MEMBERSHIP_SUBSCRIBERS, membership_file, checked_memberships)):
+        # One materialisation serves the write, the quarantine and the counts.
+        staged = check(file_df, customers, store.read(name), file_no).checkpoint()
+        accepted = F.col("reason").isNull()
+        store.append(name, staged.filter(accepted))
+        rejected.append(staged.filter(~accepted)
+                        .select(F.lit(name).alias("table_name"), F.col(spec.key).alias("row_id"), "reason"))
+        loads.append(count_loaded(name, file_df, staged, accepted))
     bad_orders = orders_with_unknown_payment(store.read("orders"), store.read("payment_information"))
-    new_q = plan.quarantine.unionByName(bad_orders.select(
+    new_q = rejected[0].unionByName(rejected[1]).unionByName(bad_orders.select(
         F.lit("orders").alias("table_name"), F.col("order_id").alias("row_id"),
         F.lit("payment_id names no loaded payment").alias("reason")))
     stored_q = store.read("quarantine").select("table_name", "row_id", "reason")
     store.append("quarantine", new_q.join(stored_q, ["table_name", "row_id", "reason"], "left_anti"))
-    return plan.report
+    return store.spark.createDataFrame(loads, LOAD_REPORT)
 
 
 # ------------------------------------------------------- reference SQL

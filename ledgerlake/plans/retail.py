@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.constraints import having_parent, missing_parent
@@ -28,6 +28,14 @@ from ..specs import CUSTOMERS, DELIVERIES, ORDERS
 
 DELIVERED = "Delivered"
 
+# Lines of file number n get the keys n * KEYS_PER_FILE + line_no, and so do
+# their references to lines of the other files with that number: files keep
+# apart without a look at what is stored.
+KEYS_PER_FILE = 1 << 40
+LINE_KEYS = ("customer_id", "order_id", "delivery_id", "payment_id", "member_id")
+
+LOAD_REPORT = "table_name string, rows_read long, rows_duplicate long, rows_rejected long, rows_loaded long"
+
 
 @dataclass
 class RetailLoad:
@@ -40,8 +48,11 @@ class RetailLoad:
     report: DataFrame
 
 
-def _keyed(file_df: DataFrame, key: str) -> DataFrame:
-    return file_df.withColumnRenamed("line_no", key)
+def keyed(file_df: DataFrame, key: str, file_no: int = 0) -> DataFrame:
+    """The lines of a file with ``key`` made from line_no; see :data:`KEYS_PER_FILE`."""
+    keyed = file_df.withColumnRenamed("line_no", key)
+    return keyed.withColumns({c: F.col(c) + F.lit(file_no * KEYS_PER_FILE)
+                              for c in LINE_KEYS if file_no and c in keyed.columns})
 
 
 def _report_row(table: str, read: DataFrame, dedupe: FirstOccurrence, rejected: DataFrame) -> DataFrame:
@@ -72,14 +83,14 @@ def _quarantine(rows: DataFrame, table: str, key: str, reason: str) -> DataFrame
 
 def plan_retail_load(customer_file: DataFrame, order_file: DataFrame, delivery_file: DataFrame) -> RetailLoad:
     """Customers, orders and deliveries as a fresh load of the three files would store them."""
-    cust = first_occurrence(_keyed(customer_file, "customer_id"), CUSTOMERS.compare, "customer_id")
+    cust = first_occurrence(keyed(customer_file, "customer_id"), CUSTOMERS.compare, "customer_id")
     customers = cust.kept
 
-    ords = first_occurrence(_keyed(order_file, "order_id"), ORDERS.compare, "order_id")
+    ords = first_occurrence(keyed(order_file, "order_id"), ORDERS.compare, "order_id")
     orders = having_parent(ords.kept, "customer_id", customers, "customer_id")
     orphan_orders = missing_parent(ords.kept, "customer_id", customers, "customer_id")
 
-    dels = first_occurrence(_keyed(delivery_file, "delivery_id"), DELIVERIES.compare, "delivery_id")
+    dels = first_occurrence(keyed(delivery_file, "delivery_id"), DELIVERIES.compare, "delivery_id")
     deliveries = having_parent(dels.kept, "order_id", orders, "order_id")
     orphan_deliveries = missing_parent(dels.kept, "order_id", orders, "order_id")
 
@@ -100,14 +111,15 @@ RETAIL_STEPS = ("customers", "orders", "deliveries")
 
 
 def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFrame, delivery_file: DataFrame,
-                steps: tuple[str, ...] = RETAIL_STEPS) -> DataFrame:
+                steps: tuple[str, ...] = RETAIL_STEPS, file_no: int = 0) -> DataFrame:
     """Load the three files into ``store``: customers, then orders, then deliveries.
 
     Each table is one committed write; a row whose key is already stored is
     never written again, so a job stopped after any step can simply run
     again, and a finished job run again appends nothing. Parent checks read
     the stored parent table, as a database's foreign key would. ``steps``
-    limits the run to some of the tables, in order.
+    limits the run to some of the tables, in order. Each further set of files
+    needs a ``file_no`` of its own, which keeps its keys apart.
 
     Returns the report: per table rows_read, rows_duplicate (repeats, and
     rows already stored), rows_rejected and rows_loaded (appended now).
@@ -123,8 +135,8 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
         if name not in steps:
             continue
         file_df, spec, parent = sources[name]
-        batch = _keyed(file_df, spec.key).select(*spec.columns)
-        fresh = insert_if_absent(store.read(name), batch, spec.key, spec.compare).kept
+        batch = keyed(file_df, spec.key, file_no).select(*spec.columns)
+        fresh = insert_if_absent(store.read(name), batch, spec.key, spec.compare)
         if parent is not None:
             column, parent_table, parent_key = parent
             known = store.read(parent_table).select(F.col(parent_key).alias("_parent"), F.lit(True).alias("_found"))
@@ -140,13 +152,15 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
         stored_q = store.read("quarantine").filter(F.col("table_name") == name)
         store.append("quarantine", _quarantine(staged.filter(~F.col("_ok")), name, spec.key, reason)
                      .join(stored_q, ["table_name", "row_id"], "left_anti"))
-        read_n = file_df.count()
-        counts = staged.agg(F.count(F.when(F.col("_ok"), 1)).alias("ok"),
-                            F.count(F.when(~F.col("_ok"), 1)).alias("bad")).first()
-        loaded_n, rejected_n = int(counts.ok), int(counts.bad)
-        rows.append((name, read_n, read_n - loaded_n - rejected_n, rejected_n, loaded_n))
-    return spark.createDataFrame(rows, "table_name string, rows_read long, rows_duplicate long, "
-                                       "rows_rejected long, rows_loaded long")
+        rows.append(count_loaded(name, file_df, staged, F.col("_ok")))
+    return spark.createDataFrame(rows, LOAD_REPORT)
+
+
+def count_loaded(table: str, read: DataFrame, staged: DataFrame, accepted: Column) -> tuple:
+    """A :data:`LOAD_REPORT` row: ``staged`` holds the lines of ``read`` that repeat nothing."""
+    new, loaded = staged.agg(F.count(F.lit(1)), F.count(F.when(accepted, 1))).first()
+    lines = read.count()
+    return table, lines, lines - new, new - loaded, loaded
 
 
 def reset_retail(store: TableStore) -> DataFrame:
@@ -245,19 +259,23 @@ def unmatched_edits(deliveries: DataFrame, edits: DataFrame) -> DataFrame:
     return edits.dropDuplicates(["edit_id"]).join(deliveries.select("delivery_id"), "delivery_id", "left_anti")
 
 
+def quarantine_unmatched_edits(store: TableStore, edits: DataFrame) -> None:
+    """Quarantine, once each, the edits naming no stored delivery."""
+    store.create("quarantine")
+    seen = store.read("quarantine").filter(F.col("table_name") == "delivery_edits").select("row_id")
+    store.append("quarantine", unmatched_edits(store.read("deliveries"), edits)
+                 .select(F.lit("delivery_edits").alias("table_name"), F.col("edit_id").alias("row_id"),
+                         F.lit("delivery_id names no loaded delivery").alias("reason"))
+                 .join(seen, "row_id", "left_anti"))
+
+
 def update_delivery_status(store: TableStore, edits: DataFrame) -> DataFrame:
     """Apply status edits to the stored deliveries and write the new table.
 
     Edits naming no delivery are quarantined. Returns the updated deliveries.
     """
-    current = store.read("deliveries")
-    updated = apply_delivery_edits(current, edits)
-    lost = unmatched_edits(current, edits)
-    store.create("quarantine")
-    store.append("quarantine", lost.select(F.lit("delivery_edits").alias("table_name"),
-                                           F.col("edit_id").alias("row_id"),
-                                           F.lit("delivery_id names no loaded delivery").alias("reason")))
-    store.replace("deliveries", updated)
+    quarantine_unmatched_edits(store, edits)
+    store.replace("deliveries", apply_delivery_edits(store.read("deliveries"), edits))
     return store.read("deliveries")
 
 

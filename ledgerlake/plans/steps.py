@@ -82,7 +82,7 @@ def insert_if_absent_customers(spark: SparkSession, input_dir: str) -> DataFrame
     customer_file = _retail_files(spark, input_dir)[0]
     batch = customer_file.withColumnRenamed("line_no", "customer_id")
     empty = spark.createDataFrame([], CUSTOMERS.schema)
-    return insert_if_absent(empty, batch, "customer_id", CUSTOMERS.compare).kept
+    return insert_if_absent(empty, batch, "customer_id", CUSTOMERS.compare)
 
 
 def insert_returning(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def insert_returning(spark: SparkSession, input_dir: str) -> DataFrame:
     store.create("customers")
     before = store.read("customers").select("customer_id")
     batch = _retail_files(spark, input_dir)[0].withColumnRenamed("line_no", "customer_id")
-    fresh = insert_if_absent(store.read("customers"), batch, "customer_id", CUSTOMERS.compare).kept.checkpoint()
+    fresh = insert_if_absent(store.read("customers"), batch, "customer_id", CUSTOMERS.compare).checkpoint()
     store.append("customers", fresh)
     return store.read("customers").join(before, "customer_id", "left_anti").select("customer_id")
 

@@ -30,7 +30,7 @@ from ..functions.columns import utc_instant
 from ..functions.keys import number_in_order
 from ..operators.asof import END, START, point_in_time_join, validity
 from ..operators.constraints import having_parent, missing_parent
-from ..operators.dedupe import first_occurrence, repeats_of_first
+from ..operators.dedupe import first_occurrence, not_stored, repeats_of_first
 from ..operators.scd2 import apply_changes, build_history, open_versions, versions_as_of
 from ..sources.store import TableStore
 from ..specs import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
@@ -134,15 +134,12 @@ def fresh_facts(stored: DataFrame, feed: DataFrame, customer_changes: DataFrame,
     """Kept rows of ``feed`` not yet in the stored fact table, before numbering.
 
     Rows already stored (same feed_seq) are left out, and stored rows count as
-    earlier purchases for repeat skipping, so the same feed loaded twice
-    yields nothing the second time. The stored table needs feed_seq,
+    earlier purchases for repeat skipping even if their feed_seq is larger, so
+    the same feed loaded twice yields nothing the second time. The stored table needs feed_seq,
     product_id, customer_id and amount.
     """
     plan = plan_fact_load(feed, customer_changes, product_changes)
-    stored_keys = stored.select("feed_seq", *REPEAT_KEY).withColumn("_stored", F.lit(True))
-    incoming = plan.kept.join(stored.select("feed_seq"), "feed_seq", "left_anti").withColumn("_stored", F.lit(False))
-    combined = incoming.unionByName(stored_keys, allowMissingColumns=True)
-    return first_occurrence(combined, REPEAT_KEY, "feed_seq").kept.filter(~F.col("_stored")).drop("_stored")
+    return not_stored(plan.kept, stored, "feed_seq", REPEAT_KEY)
 
 
 def load_fact_orders(store: TableStore, feed: DataFrame, customer_changes: DataFrame,

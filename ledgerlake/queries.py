@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .functions.columns import utc_instant
 from .plans import approx, checkouts, documents, identity, payments, quality, retail, warehouse
-from .session import configure, fresh_run_folder
+from .session import configure, fresh_run_folder, output_folder
 from .sources.inputs import read_input
 from .sources.store import TableStore
 
@@ -105,9 +105,8 @@ def payment_membership_load(spark: SparkSession, input_dir: str) -> DataFrame:
 def orders_with_unknown_payment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Loaded orders whose payment_id names no payment that loads."""
     plan = retail_plan(spark, input_dir)
-    extension = payments.plan_extension_load(_in(spark, input_dir, "payment_file"),
-                                             _in(spark, input_dir, "membership_file"), plan.customers)
-    return payments.orders_with_unknown_payment(plan.orders, extension.payments)
+    loaded = payments.loaded_payments(_in(spark, input_dir, "payment_file"), plan.customers)
+    return payments.orders_with_unknown_payment(plan.orders, loaded)
 
 
 def retail_reset(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -353,10 +352,10 @@ def customer_order_history(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def orders_summary_export(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Export the order documents to a fresh folder; returns documents_written."""
+    """Export the order documents in place of the last export; returns documents_written."""
     configure(spark)
     written = documents.export_documents(orders_summary(spark, input_dir),
-                                         fresh_run_folder(spark, "orders-summary-export"))
+                                         output_folder(spark, "orders-summary-export"))
     return spark.createDataFrame([(written,)], "documents_written long")
 
 

@@ -73,10 +73,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def fresh_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared warehouse for one job run.
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """The folder under the shared warehouse that every run of a job writes to.
 
     ``ledgerlake.output.dir`` overrides the parent folder.
     """
     parent = spark.conf.get("ledgerlake.output.dir", None) or f"{_warehouse_dir(spark)}/ledgerlake"
-    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{parent.rstrip('/')}/{purpose}"
+
+
+def fresh_run_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder beside :func:`output_folder` for one job run."""
+    return f"{output_folder(spark, purpose)}-{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keys import number_in_order
 from ..specs import INPUTS, TableSpec
 
 
@@ -56,3 +57,19 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, columns: list[str]
             .option("multiLine", multi_line)
             .option("escape", '"')
             .csv(path))
+
+
+def read_csv_lines(spark: SparkSession, path: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a headed CSV file of incoming table ``name`` that has no line_no: a row's position becomes it.
+
+    Rows count from 1, as child files refer to them. ``columns`` names the
+    file's columns where some of the table's are missing; those are NULL.
+    """
+    spec = INPUTS[name]
+    rows = read_csv(spark, path, spec, columns or [c for c in spec.columns if c != "line_no"])
+    # A task reads its piece of a file front to back, so these three put all rows in file order.
+    placed = rows.withColumn("_at", F.struct("_metadata.file_path", "_metadata.file_block_start",
+                                             F.monotonically_increasing_id()))
+    numbered = number_in_order(placed, "_at", "line_no")
+    return numbered.select([(F.col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in spec.schema.fields])

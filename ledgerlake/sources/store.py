@@ -60,21 +60,22 @@ class TableStore:
                 found.append((int(match.group(1)), match.group(2), done))
         return sorted(found)
 
-    def _live(self, name: str) -> list[str]:
+    def live(self, name: str) -> list[str]:
+        """Folders that together hold the current contents of ``name``."""
         committed = [(n, kind) for n, kind, done in self._generations(name) if done]
         bases = [i for i, (_, kind) in enumerate(committed) if kind == "base"]
         start = bases[-1] if bases else 0
         return [f"{self.root}/{name}/g{n:06d}-{kind}" for n, kind in committed[start:]]
 
     def exists(self, name: str) -> bool:
-        return bool(self._live(name))
+        return bool(self.live(name))
 
     def schema(self, name: str) -> T.StructType:
         """The declared schema, widened by columns added later with :meth:`add_column`."""
         if name in self._schemas:
             return self._schemas[name]
         declared = TABLES[name].schema if name in TABLES else None
-        paths = self._live(name)
+        paths = self.live(name)
         if not paths:
             if declared is None:
                 raise KeyError(f"table {name!r} does not exist in {self.root}")
@@ -91,7 +92,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Current contents of ``name`` (empty with the declared schema if never written)."""
         schema = self.schema(name)
-        paths = self._live(name)
+        paths = self.live(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -100,9 +101,10 @@ class TableStore:
         return self.read(name).count() if self.exists(name) else 0
 
     # ------------------------------------------------------------ writing
-    def _next(self, name: str) -> int:
+    def new_generation(self, name: str, kind: str = "base") -> str:
+        """The folder that the next write of ``name`` fills."""
         gens = self._generations(name)
-        return (gens[-1][0] + 1) if gens else 1
+        return f"{self.root}/{name}/g{gens[-1][0] + 1 if gens else 1:06d}-{kind}"
 
     def _write(self, name: str, df: DataFrame, kind: str) -> str:
         known = name in TABLES or name in self._schemas or self.exists(name)
@@ -110,7 +112,7 @@ class TableStore:
         present = set(df.columns)
         ordered = df.select(*[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
                               for f in schema.fields])
-        path = f"{self.root}/{name}/g{self._next(name):06d}-{kind}"
+        path = self.new_generation(name, kind)
         ordered.write.mode("errorifexists").parquet(path)
         return path
 

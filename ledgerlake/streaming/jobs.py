@@ -237,14 +237,16 @@ def dimension_stream_job(store: TableStore, stream: DataFrame, table: str, check
 
 # ------------------------------------------------------------ retail
 
-def retail_stream_job(store: TableStore, streams: dict[str, DataFrame], checkpoint: str) -> DataFrame:
+def retail_stream_job(store: TableStore, streams: dict[str, DataFrame], checkpoint: str,
+                      finished: bool = False) -> DataFrame:
     """Load customer, order and delivery lines arriving as three interleaved streams.
 
     A child line whose parent has not arrived waits in a side table and is
-    retried by every later micro-batch; when all streams have drained, waiting
-    lines whose parent is now stored load and the rest are quarantined. The
-    duplicate rule compares with stored and waiting lines alike. Returns the
-    row count of each table.
+    retried by every later micro-batch and at the end of every run, so it loads
+    even if its parent lands runs later. Only a run told that the streams are
+    ``finished`` quarantines the lines still waiting. The duplicate rule
+    compares with stored and waiting lines alike. Returns the row count of
+    each table.
     """
     specs = {"customers": CUSTOMERS, "orders": ORDERS, "deliveries": DELIVERIES}
     parents = {"orders": ("customer_id", "customers", "customer_id"),
@@ -261,7 +263,7 @@ def retail_stream_job(store: TableStore, streams: dict[str, DataFrame], checkpoi
         candidates = waiting
         if incoming is not None:
             seen = stored.unionByName(waiting)
-            candidates = waiting.unionByName(insert_if_absent(seen, incoming, spec.key, spec.compare).kept)
+            candidates = waiting.unionByName(insert_if_absent(seen, incoming, spec.key, spec.compare))
         candidates = candidates.checkpoint()
         column, parent, parent_key = parents[name]
         ready = having_parent(candidates, column, store.read(parent), parent_key)
@@ -274,7 +276,7 @@ def retail_stream_job(store: TableStore, streams: dict[str, DataFrame], checkpoi
         def handle(batch: DataFrame, batch_id: int) -> None:
             lines = batch.withColumnRenamed("line_no", spec.key).select(*spec.columns)
             if name == "customers":
-                store.append(name, insert_if_absent(store.read(name), lines, spec.key, spec.compare).kept)
+                store.append(name, insert_if_absent(store.read(name), lines, spec.key, spec.compare))
             else:
                 settle(name, lines)
         return handle
@@ -285,6 +287,8 @@ def retail_stream_job(store: TableStore, streams: dict[str, DataFrame], checkpoi
         q.awaitTermination()
     for name in ("orders", "deliveries"):
         settle(name, None)
+        if not finished:
+            continue
         left = store.read(f"{name}_waiting")
         column, parent, _ = parents[name]
         store.append("quarantine", left.select(F.lit(name).alias("table_name"), F.col(specs[name].key).alias("row_id"),
@@ -300,14 +304,16 @@ def delivery_edits_stream_job(store: TableStore, stream: DataFrame, checkpoint:
     The latest edit per delivery (latest edited_at, then larger edit_id) is
     kept in a state table merged with each micro-batch by a maximum, which is
     idempotent and order-free, so an older edit arriving late never
-    overrides a newer one. When the stream has drained, the deliveries table
-    is rewritten once and edits naming no delivery are quarantined.
+    overrides a newer one. Every edit naming no delivery is quarantined with
+    its micro-batch. When the stream has drained, the deliveries table is
+    rewritten once.
     """
     state = "delivery_last_edit"
     edit_schema = INPUTS["delivery_edits"].schema
     store.create(state, edit_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        retail.quarantine_unmatched_edits(store, batch)
         merged = (store.read(state).unionByName(batch.select(*edit_schema.fieldNames()))
                   .groupBy("delivery_id").agg(F.max(F.struct("edited_at", "edit_id", "status")).alias("_m"))
                   .select("_m.edit_id", "delivery_id", "_m.status", "_m.edited_at"))
@@ -359,7 +365,7 @@ def retail_stream_load(spark: SparkSession, input_dir: str) -> DataFrame:
     streams = {"customers": table_stream(spark, input_dir, "customer_file"),
                "orders": table_stream(spark, input_dir, "order_file"),
                "deliveries": table_stream(spark, input_dir, "delivery_file")}
-    return retail_stream_job(store, streams, checkpoint)
+    return retail_stream_job(store, streams, checkpoint, finished=True)
 
 
 def delivery_edits_stream(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerlake import queries as Q
 from ledgerlake.operators.scd2 import build_history
 from ledgerlake.plans import approx, checkouts, documents, payments, retail, warehouse
-from ledgerlake.sources.inputs import read_input
+from ledgerlake.sources.inputs import read_csv_lines, read_input
+from ledgerlake.session import output_folder
 from ledgerlake.sources.store import TableStore
 
 from .conftest import duck_rows, spark_rows
@@ -119,8 +120,12 @@ def test_delivery_edits_twice_same_result(spark, sf_small, tmp_path):
     assert once == twice
 
 
+def _newest_export(path):
+    return max(glob.glob(os.path.join(path, documents.EXPORT, "*")))
+
+
 def _exported_lines(path):
-    return [line for f in sorted(glob.glob(os.path.join(path, "*.json"))) for line in open(f) if line.strip()]
+    return [line for f in sorted(glob.glob(os.path.join(_newest_export(path), "*.json"))) for line in open(f) if line.strip()]
 
 
 def test_export_round_trip_and_rerun(spark, sf_small, tmp_path):
@@ -249,3 +254,97 @@ def test_daily_sales_sql_is_consistent_with_fact_load(sf_small):
     _, days = duck_rows(sf_small, DAILY_SALES_WATERMARKED_SQL)
     _, facts = duck_rows(sf_small, warehouse.FACT_ORDERS_LOAD_SQL)
     assert sum(d[1] for d in days) <= len(facts)
+
+
+# Made-up files in the layout without line numbers: children name parents by row position.
+CSV_FILES = {
+    "customer_file": """name,email,phone,address
+Ada Test,ada@example.com,555-0001,1 Test Street
+Bo Test,bo@example.com,555-0002,2 Test Street
+""",
+    "order_file": """customer_id,order_date,total_amount,product_id,product_category,product_name
+2,2025-01-15,120.50,101,Electronics,Mouse
+1,2025-02-10,75.00,102,Books,Novel
+9,2025-02-11,5.00,102,Books,Novel
+""",
+    "delivery_file": """order_id,delivery_date,status
+1,2025-01-17,Delivered
+2,2025-02-12,Shipped
+"""}
+CSV_COLUMNS = {"order_file": ["customer_id", "order_date", "total_amount", "product_id", "product_category",
+                              "product_name"]}
+
+
+def _csv_files(spark, folder, change=lambda text: text):
+    folder.mkdir()
+    for name, text in CSV_FILES.items():
+        (folder / f"{name}.csv").write_text(change(text))
+    return [read_csv_lines(spark, str(folder / f"{name}.csv"), name, CSV_COLUMNS.get(name)) for name in CSV_FILES]
+
+
+def test_two_sets_of_csv_files_load_by_position(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = _csv_files(spark, tmp_path / "first")
+    second = _csv_files(spark, tmp_path / "second", lambda text: text.replace("Test", "Other").replace("2025", "2024"))
+    assert [r.rows_loaded for r in retail.load_retail(store, *first).collect()] == [2, 2, 2]
+    assert [r.rows_loaded for r in retail.load_retail(store, *second, file_no=1).collect()] == [2, 2, 2]
+    for files, file_no in ((first, 0), (second, 1)):
+        assert [r.rows_loaded for r in retail.load_retail(store, *files, file_no=file_no).collect()] == [0, 0, 0]
+    named = store.read("orders").join(store.read("customers"), "customer_id").select("name", "product_name")
+    assert Counter(map(tuple, named.collect())) == Counter(
+        [("Bo Test", "Mouse"), ("Ada Test", "Novel"), ("Bo Other", "Mouse"), ("Ada Other", "Novel")])
+    assert store.read("deliveries").join(store.read("orders"), "order_id").count() == 4
+
+
+def test_positions_follow_large_and_split_files(spark, tmp_path):
+    path = tmp_path / "customers.csv"
+    path.write_text("name,email,phone,address\n" + "".join(f"n{i},e,p,{'x' * 40}\n" for i in range(1, 3001)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = read_csv_lines(spark, str(path), "customer_file").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert len(rows) == 3000 and all(r.name == f"n{r.line_no}" for r in rows)
+
+
+def test_late_repeat_of_a_stored_purchase_is_skipped(spark, sf_small):
+    feed, customers, products = _files(spark, sf_small, "fact_order_feed", "customer_changes", "product_changes")
+    row = warehouse.plan_fact_load(feed, customers, products).kept.filter("amount IS NOT NULL").limit(1)
+    purchase = feed.join(row.select("feed_seq"), "feed_seq", "left_semi").dropDuplicates(["feed_seq"]).checkpoint()
+    stored = purchase.withColumn("feed_seq", F.lit(10).cast("long"))
+    late = purchase.withColumn("feed_seq", F.lit(5).cast("long"))
+    assert warehouse.fresh_facts(stored, late, customers, products).count() == 0
+    no_amount = [f.withColumn("amount", F.lit(None).cast("decimal(18,2)")) for f in (stored, late)]
+    assert warehouse.fresh_facts(*no_amount, customers, products).count() == 1
+
+
+def test_stored_card_tokens_reject_later_payments(spark, sf_small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.append("customers", spark.createDataFrame([(1, "Ada Test")], "customer_id long, name string"))
+    # Made-up card tokens.
+    lines = "line_no long, payment_method string, card_token string, expiration_date date, customer_id long"
+    first = spark.createDataFrame([(1, "card", "token-a", None, 1)], lines)
+    later = spark.createDataFrame([(2, "other card", "token-a", None, 1), (3, "card", "token-b", None, 1)], lines)
+    members = spark.createDataFrame([(1, 1, "Gold")], "line_no long, customer_id long, membership_level string")
+    report = lambda files: [tuple(r)[1:] for r in payments.load_payments_and_memberships(store, files, members).collect()]
+    assert report(first) == [(1, 0, 0, 1), (1, 0, 0, 1)]
+    assert report(first) == [(1, 1, 0, 0), (1, 1, 0, 0)]
+    assert report(later) == [(2, 0, 1, 1), (1, 1, 0, 0)]
+    assert {r.payment_id for r in store.read("payment_information").collect()} == {1, 3}
+
+
+def test_unmatched_edits_are_quarantined_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.create("deliveries")
+    edits = spark.createDataFrame([(1, 7, "Delivered", None), (2, 7, "Shipped", None)],
+                                  "edit_id long, delivery_id long, status string, edited_at timestamp")
+    for _ in range(2):
+        retail.update_delivery_status(store, edits)
+        assert sorted(r.row_id for r in store.read("quarantine").collect()) == [1, 2]
+
+
+def test_a_second_export_takes_the_place_of_the_first(spark, sf_small):
+    first, second = (Q.orders_summary_export(spark, sf_small).first()[0] for _ in range(2))
+    folder = output_folder(spark, "orders-summary-export")
+    assert first == second == documents.read_documents(spark, folder).count()

@@ -55,9 +55,9 @@ def test_repeats_report_points_at_first(spark):
 def test_insert_if_absent_twice_adds_nothing(spark):
     target = spark.createDataFrame([(1, "a")], "id long, v string")
     batch = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "id long, v string")
-    fresh = insert_if_absent(target, batch, "id", ["v"]).kept
+    fresh = insert_if_absent(target, batch, "id", ["v"])
     assert sorted(r.id for r in fresh.collect()) == [3, 4]
-    again = insert_if_absent(target.unionByName(fresh), batch, "id", ["v"]).kept
+    again = insert_if_absent(target.unionByName(fresh), batch, "id", ["v"])
     assert again.count() == 0
 
 

@@ -14,6 +14,7 @@ import pytest
 from ledgerlake.plans import documents, retail, warehouse
 from ledgerlake.sources.inputs import read_input
 from ledgerlake.sources.store import TableStore
+from ledgerlake.specs import INPUTS
 from ledgerlake.streaming import jobs as S
 
 from .conftest import assert_same_rows, duck_rows, spark_rows
@@ -131,6 +132,30 @@ def test_retail_streams_with_children_first(spark, odd, tmp_path):
     assert counts == dict(expected)
 
 
+def test_order_waits_for_a_customer_of_a_later_run(spark, odd, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    landings = {n: str(tmp_path / t) for n, t in (("customers", "customer_file"), ("orders", "order_file"),
+                                                  ("deliveries", "delivery_file"))}
+    for folder in landings.values():
+        os.makedirs(folder)
+
+    def run(**options):
+        streams = {n: _stream(spark, folder, os.path.basename(folder)) for n, folder in landings.items()}
+        return {r.table_name: r.rows
+                for r in S.retail_stream_job(store, streams, str(tmp_path / "cp"), **options).collect()}
+
+    def land_rows(name, rows):
+        schema = INPUTS[os.path.basename(landings[name])].schema
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landings[name])
+
+    land_rows("orders", [(1, 1, None, None, 5, "Books", "Novel", None), (2, 8, None, None, 5, "Books", "Novel", None)])
+    assert run()["orders"] == 0 and store.count("quarantine") == 0
+    land_rows("customers", [(1, "Ada Test", None, None, None)])
+    assert run()["orders"] == 1 and store.count("quarantine") == 0
+    run(finished=True)
+    assert [r.row_id for r in store.read("quarantine").collect()] == [2]
+
+
 def test_delivery_edit_stream_equals_batch(spark, odd, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     retail.load_retail(store, *(read_input(spark, odd, n) for n in ("customer_file", "order_file", "delivery_file")))
