@@ -11,23 +11,24 @@ tokens of the nodes above it, so a prefix shared by many words is encoded once.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 
 # How the vocabulary's training data was split into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_WORDS = 400_000
-_CACHED_PAIRS = 2_000_000
-_TOGETHER = 500
+# Bounds of what a task remembers between batches, and of the text it takes at a time (a longer text goes alone).
+_CACHED_WORDS = 200_000
+_CACHED_PAIRS = 500_000
+_BYTES_TOGETHER = 2_000_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -166,19 +167,16 @@ class BytePairCodec:
     def encode(self, texts) -> list[np.ndarray]:
         """Token ids of whole texts; none for NULL or empty ones."""
         special, words = self._split
-        out = []
-        for at in range(0, len(texts), _TOGETHER):
-            split = []
-            for text in texts[at:at + _TOGETHER]:
-                parts = special.split(text or "") if special else [text or ""]
-                split.append([w for i, part in enumerate(parts) for w in ([part] if i % 2 else words.findall(part))])
-            known = self._words
-            if len(known) >= _CACHED_WORDS:
-                known.clear()
-            known.update((t, np.array([i], "<i4").tobytes()) for t, i in self.special.items())
-            known.update(self.encode_words({w for row in split for w in row if w not in known}))
-            out += [np.frombuffer(b"".join(map(known.__getitem__, row)), "<i4") for row in split]
-        return out
+        split = []
+        for text in texts:
+            parts = special.split(text or "") if special else [text or ""]
+            split.append([w for i, part in enumerate(parts) for w in ([part] if i % 2 else words.findall(part))])
+        known = self._words
+        if len(known) >= _CACHED_WORDS:
+            known.clear()
+        known.update((t, np.array([i], "<i4").tobytes()) for t, i in self.special.items())
+        known.update(self.encode_words({w for row in split for w in row if w not in known}))
+        return [np.frombuffer(b"".join(map(known.__getitem__, row)), "<i4") for row in split]
 
     def decode(self, rows) -> list[str]:
         """Texts of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
@@ -192,31 +190,39 @@ def load_codec(spark: SparkSession, tokenizer_file: str):
         return spark.sparkContext.broadcast(BytePairCodec(f.read()))
 
 
-def encoded(text: Column, codec) -> Column:
-    """Token ids of whole texts; an empty array for NULL and empty texts."""
+def _slices(rows: pa.RecordBatch):
+    """Consecutive parts of a batch, each of about as much text as is encoded together."""
+    read = np.cumsum(pc.fill_null(pc.binary_length(rows["text"]), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(read // _BYTES_TOGETHER)) + 1
+    for start, end in zip([0, *cuts], [*cuts, rows.num_rows]):
+        yield rows.slice(start, end - start)
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec.value.encode(texts.tolist()), dtype=object)
 
-    return ids(text)
+def tokenise(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
+    """(doc_id, ids, decoded) of every document: its token ids and the text they decode to.
 
+    Repeated rows stay repeated; NULL and empty texts have no ids and decode to
+    an empty text. ``packed`` gives the ids as binary, four little-endian bytes
+    each, instead of an array. A text is encoded and decoded in the same pass,
+    because separate functions of ``ids`` would each encode it again.
+    """
+    codec = load_codec(docs.sparkSession, tokenizer_file)
 
-def decoded(ids: Column, codec) -> Column:
-    """Texts of token id arrays; an empty text for NULL."""
-
-    @F.pandas_udf("string")
-    def texts(rows: pd.Series) -> pd.Series:
-        return pd.Series(codec.value.decode([np.empty(0, int) if r is None else r for r in rows]), dtype=object)
-
-    return texts(ids)
-
+    def run(batches):
+        for rows in batches:
+            for part in _slices(rows):
+                ids = codec.value.encode(part["text"].to_pylist())
+                if packed:
+                    column = pa.array([i.tobytes() for i in ids], pa.binary())
+                else:
+                    ends = np.cumsum([0, *map(len, ids)]).astype("i4")
+                    column = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *ids]))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], column, pa.array(codec.value.decode(ids), pa.string())],
+                                                 ["doc_id", "ids", "decoded"])
 
-def tokenise(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, ids, decoded) of every document: its token ids and the text they decode to."""
-    codec = load_codec(docs.sparkSession, tokenizer_file)
-    return (docs.select("doc_id", encoded(F.col("text"), codec).alias("ids"))
-            .withColumn("decoded", decoded(F.col("ids"), codec)))
+    schema = StructType([docs.schema["doc_id"], StructField("ids", BinaryType() if packed else ArrayType(IntegerType())),
+                         StructField("decoded", StringType())])
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -227,11 +233,7 @@ def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
     32-bit integers, ``decoded_sha256`` the decoded text in UTF-8.
     """
     tokens = tokenise(spark.read.parquet(f"{input_dir}/documents.parquet"),
-                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
-                         F.sha2("decoded", 256).alias("decoded_sha256"))
-
-
-@F.pandas_udf(StringType())
-def _ids_sha256(ids: pd.Series) -> pd.Series:
-    return pd.Series([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in ids], dtype=object)
+                      os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), packed=True)
+    return tokens.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                         F.sha2("ids", 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
