@@ -92,6 +92,28 @@ class HistoryUpdate:
     rejected: DataFrame
 
 
+def rejected_changes(dim: DataFrame, batch: DataFrame, key: str, attributes: Sequence[str],
+                     changed_at: str = "changed_at") -> DataFrame:
+    """Late rows of ``batch`` that contradict the history in ``dim``, each with its ``reason``.
+
+    A row is late if its key has an open version that starts at or after it. It
+    repeats history, and is not returned, when its attributes equal those of
+    the version in force at its instant.
+    """
+    opens = open_versions(dim).select(key, F.col(START).alias("_open_start"))
+    late = batch.join(opens, key).filter(F.col(changed_at) <= F.col("_open_start"))
+    in_force = dim.select(F.col(key).alias("_v_key"), F.col(START).alias("_v_start"), F.col(END).alias("_v_end"),
+                          *[F.col(a).alias(f"_v_{a}") for a in attributes])
+    matched = late.join(in_force, (F.col(key) == F.col("_v_key")) & (F.col(changed_at) >= F.col("_v_start"))
+                        & (F.col("_v_end").isNull() | (F.col(changed_at) < F.col("_v_end"))), "left")
+    replay = F.col("_v_key").isNotNull() & null_safe_equal([F.col(a) for a in attributes],
+                                                           [F.col(f"_v_{a}") for a in attributes])
+    return (matched.filter(~replay)
+            .select(*batch.columns,
+                    F.when(F.col("_v_key").isNull(), F.lit("before_first_version"))
+                    .otherwise(F.lit("contradicts_history")).alias("reason")))
+
+
 def apply_changes(dim: DataFrame, batch: DataFrame, key: str, attributes: Sequence[str],
                   changed_at: str = "changed_at", seq: str = "change_id", id_col: str = "id") -> HistoryUpdate:
     """Apply a later batch of changes to an existing dimension.
@@ -114,19 +136,7 @@ def apply_changes(dim: DataFrame, batch: DataFrame, key: str, attributes: Sequen
 
     fresh_keys = routed.filter(F.col("_open_start").isNull()).drop("_open_start")
     later = routed.filter(F.col(changed_at) > F.col("_open_start")).drop("_open_start")
-    late = routed.filter(F.col(changed_at) <= F.col("_open_start")).drop("_open_start")
-
-    # Late changes: compare with the version in force at their instant.
-    in_force = dim.select(F.col(key).alias("_v_key"), F.col(START).alias("_v_start"), F.col(END).alias("_v_end"),
-                          *[F.col(a).alias(f"_v_{a}") for a in attributes])
-    matched = late.join(in_force, (F.col(key) == F.col("_v_key")) & (F.col(changed_at) >= F.col("_v_start"))
-                        & (F.col("_v_end").isNull() | (F.col(changed_at) < F.col("_v_end"))), "left")
-    replay = F.col("_v_key").isNotNull() & null_safe_equal([F.col(a) for a in attributes],
-                                                           [F.col(f"_v_{a}") for a in attributes])
-    rejected = (matched.filter(~replay)
-                .select(*batch.columns,
-                        F.when(F.col("_v_key").isNull(), F.lit("before_first_version"))
-                        .otherwise(F.lit("contradicts_history")).alias("reason")))
+    rejected = rejected_changes(dim, batch, key, attributes, changed_at)
 
     # Later changes: continue each key's history from its open version.
     touched = later.select(key).distinct()

@@ -27,12 +27,13 @@ def approx_customers_per_city(summary: DataFrame) -> DataFrame:
 
 
 def approx_discount_quantiles(summary: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Quantiles of list price minus amount over the orders that have both; NULL if there are none."""
     discount = (F.col("product_price") - F.col("amount")).alias("discount")
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     found = summary.select(discount).agg(F.percentile_approx("discount", qs, accuracy).alias("_v"))
-    return (found.select(F.posexplode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("discount"))))
-            .select(F.col("col.q").cast("double").alias("q"), F.col("col.discount").cast("decimal(19,2)")
-                    .alias("discount")))
+    rows = F.array(*[F.struct(F.lit(q).alias("q"), F.col("_v")[i].cast("decimal(19,2)").alias("discount"))
+                     for i, q in enumerate(QUANTILES)])
+    return found.select(F.inline(rows))
 
 
 def approx_top_products(facts: DataFrame, share: float = 0.01) -> DataFrame:

@@ -44,6 +44,21 @@ def customer_order_history(summary: DataFrame, customer_id: int) -> DataFrame:
     return summary.filter(F.col("customer_id") == F.lit(customer_id)).select(*SUMMARY_COLUMNS)
 
 
+def missing_from_documents(facts: DataFrame, dim_customers: DataFrame, documents: DataFrame,
+                           as_of: Column | None = None) -> DataFrame:
+    """Sales per customer, name and city on both sides, for groups with facts that no document holds.
+
+    A fact has no document if its amount is NULL or no product version covers it.
+    """
+    held = documents.select("order_id", F.col("amount").alias("_document_amount"), F.lit(True).alias("_held"))
+    both = customer_at_order(facts, dim_customers, as_of).join(held, "order_id", "left")
+    return (both.groupBy("customer_id", F.col("customer_name").alias("name"), F.col("customer_city").alias("city"))
+            .agg(F.sum("amount").cast("decimal(28,2)").alias("warehouse_total"),
+                 F.sum("_document_amount").cast("decimal(28,2)").alias("document_total"),
+                 F.count_if(F.col("_held").isNull()).alias("missing_orders"))
+            .filter(F.col("missing_orders") > 0))
+
+
 # ------------------------------------------------------------- export
 
 def export_documents(documents: DataFrame, path: str) -> int:
@@ -164,3 +179,12 @@ FROM facts_with_customer c JOIN facts_with_product p
   ON p.order_id = c.order_id AND p.order_date = c.order_date AND p.customer_id = c.customer_id
  AND p.product_id = c.product_id AND p.amount = c.amount
 """
+
+MISSING_FROM_DOCUMENTS_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT f.customer_id, f.customer_name AS name, f.customer_city AS city,
+       CAST(sum(f.amount) AS DECIMAL(28,2)) AS warehouse_total, CAST(sum(s.amount) AS DECIMAL(28,2)) AS document_total,
+       count(*) - count(s.order_id) AS missing_orders
+FROM facts_with_customer f LEFT JOIN orders_summary s ON s.order_id = f.order_id
+GROUP BY f.customer_id, f.customer_name, f.customer_city
+HAVING count(*) > count(s.order_id)
+"""

@@ -76,6 +76,19 @@ def orders_with_unknown_payment(orders: DataFrame, payments: DataFrame) -> DataF
     return missing_parent(orders, "payment_id", payments, "payment_id")
 
 
+def spend_per_membership_level(memberships: DataFrame, orders: DataFrame) -> DataFrame:
+    """Members, orders and spend per level; a member of two levels counts in both, once in each.
+
+    Orders are summed per customer before the join, so no customer's orders travel as single rows.
+    """
+    spend = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+             .agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_spent")))
+    return (memberships.select("customer_id", "membership_level").distinct().join(spend, "customer_id", "left")
+            .groupBy("membership_level")
+            .agg(F.count(F.lit(1)).alias("members"), F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+                 F.sum("_spent").cast("decimal(28,2)").alias("total_spent")))
+
+
 def load_payments_and_memberships(store: TableStore, payment_file: DataFrame, membership_file: DataFrame,
                                   file_no: int = 0) -> DataFrame:
     """Create and fill payment_information and membership_subscribers in ``store``.
@@ -151,6 +164,14 @@ SELECT 'membership_subscribers', (SELECT count(*) FROM membership_file),
        (SELECT count(*) FROM memberships_loaded)
 """
 
+SPEND_PER_MEMBERSHIP_LEVEL_SQL = LOADED_EXTENSION_TABLES_SQL + """
+SELECT m.membership_level, count(DISTINCT m.customer_id) AS members, count(o.order_id) AS orders,
+       CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS total_spent
+FROM (SELECT DISTINCT customer_id, membership_level FROM memberships_loaded) m
+LEFT JOIN orders_loaded o ON o.customer_id = m.customer_id
+GROUP BY m.membership_level
+"""
+
 RETAIL_RESET_SQL = LOADED_EXTENSION_TABLES_SQL + """
 SELECT 'deliveries' AS table_name, CAST(count(*) AS BIGINT) AS rows_removed FROM deliveries_loaded
 UNION ALL SELECT 'orders', count(*) FROM orders_loaded

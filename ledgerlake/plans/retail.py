@@ -269,6 +269,12 @@ def quarantine_unmatched_edits(store: TableStore, edits: DataFrame) -> None:
                  .join(seen, "row_id", "left_anti"))
 
 
+def quarantined_edits(store: TableStore, edits: DataFrame) -> DataFrame:
+    """The edits, copies counted once, that lie in quarantine."""
+    held = store.read("quarantine").filter(F.col("table_name") == "delivery_edits")
+    return edits.dropDuplicates(["edit_id"]).join(held, F.col("edit_id") == F.col("row_id"), "left_semi")
+
+
 def update_delivery_status(store: TableStore, edits: DataFrame) -> DataFrame:
     """Apply status edits to the stored deliveries and write the new table.
 
@@ -372,6 +378,11 @@ WHERE d.status <> 'Delivered'
 
 DELIVERY_STATUS_UPDATE_SQL = LOADED_RETAIL_TABLES_SQL + "SELECT * FROM deliveries_edited"
 
+UNMATCHED_DELIVERY_EDITS_SQL = LOADED_RETAIL_TABLES_SQL + """
+SELECT DISTINCT edit_id, delivery_id, status, edited_at FROM delivery_edits
+WHERE delivery_id NOT IN (SELECT delivery_id FROM deliveries_loaded)
+"""
+
 SPEND_PER_CUSTOMER_SQL = LOADED_RETAIL_TABLES_SQL + """
 SELECT c.name, c.customer_id, CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS total_spent
 FROM customers_loaded c JOIN orders_loaded o ON o.customer_id = c.customer_id

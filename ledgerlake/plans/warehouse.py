@@ -21,23 +21,26 @@ before anything else joins to them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import utc_instant
+from ..functions.columns import utc_day, utc_instant
 from ..functions.keys import number_in_order
 from ..operators.asof import END, START, point_in_time_join, validity
 from ..operators.constraints import having_parent, missing_parent
 from ..operators.dedupe import first_occurrence, not_stored, repeats_of_first
-from ..operators.scd2 import apply_changes, build_history, open_versions, versions_as_of
+from ..operators.scd2 import apply_changes, build_history, open_versions, rejected_changes, versions_as_of
 from ..sources.store import TableStore
 from ..specs import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
 
 CUSTOMER_ATTRIBUTES = ("name", "email", "city")
 PRODUCT_ATTRIBUTES = ("name", "category", "price")
 REPEAT_KEY = ("product_id", "customer_id", "amount")
+# With the date in the key, buying the same again at another time is a purchase of its own.
+DATED_REPEAT_KEY = (*REPEAT_KEY, "order_date")
 
 # The instant reports treat as "now", and the stamp for orders without a date.
 AS_OF = "2026-01-01 00:00:00"
@@ -93,9 +96,11 @@ class FactLoad:
 
 
 def plan_fact_load(feed: DataFrame, customer_changes: DataFrame, product_changes: DataFrame,
-                   load_time: Column | None = None) -> FactLoad:
+                   load_time: Column | None = None, repeat_key: Sequence[str] = REPEAT_KEY) -> FactLoad:
     """Facts the loader keeps, quarantines and skips, before numbering.
 
+    A purchase repeats an earlier one if they are equal in ``repeat_key``.
+
     Copies (same feed_seq) need no shuffle of their own: they carry equal
     values, so they fall into the same group of the repeat-skipping
     aggregation (a row with a NULL amount is grouped by its feed_seq) and
@@ -112,9 +117,9 @@ def plan_fact_load(feed: DataFrame, customer_changes: DataFrame, product_changes
     unknown = (missing_parent(facts, "customer_id", known_customers, "customer_id")
                .unionByName(missing_parent(facts, "product_id", known_products, "product_id"))
                .dropDuplicates(["feed_seq"]))
-    kept = first_occurrence(valid, REPEAT_KEY, "feed_seq").kept
-    repeats = (repeats_of_first(valid.dropDuplicates(["feed_seq"]), REPEAT_KEY, "feed_seq")
-               .select("feed_seq", "product_id", "customer_id", "amount", F.col("first").alias("kept_feed_seq")))
+    kept = first_occurrence(valid, repeat_key, "feed_seq").kept
+    repeats = (repeats_of_first(valid.dropDuplicates(["feed_seq"]), repeat_key, "feed_seq")
+               .select("feed_seq", *repeat_key, F.col("first").alias("kept_feed_seq")))
     return FactLoad(kept=kept, unknown=unknown, repeats=repeats)
 
 
@@ -130,20 +135,20 @@ def fact_orders(feed: DataFrame, customer_changes: DataFrame, product_changes: D
 
 
 def fresh_facts(stored: DataFrame, feed: DataFrame, customer_changes: DataFrame,
-                product_changes: DataFrame) -> DataFrame:
+                product_changes: DataFrame, repeat_key: Sequence[str] = REPEAT_KEY) -> DataFrame:
     """Kept rows of ``feed`` not yet in the stored fact table, before numbering.
 
     Rows already stored (same feed_seq) are left out, and stored rows count as
     earlier purchases for repeat skipping even if their feed_seq is larger, so
-    the same feed loaded twice yields nothing the second time. The stored table needs feed_seq,
-    product_id, customer_id and amount.
+    the same feed loaded twice yields nothing the second time. The stored table
+    needs feed_seq and the columns of ``repeat_key``.
     """
-    plan = plan_fact_load(feed, customer_changes, product_changes)
-    return not_stored(plan.kept, stored, "feed_seq", REPEAT_KEY)
+    plan = plan_fact_load(feed, customer_changes, product_changes, repeat_key=repeat_key)
+    return not_stored(plan.kept, stored, "feed_seq", repeat_key)
 
 
 def load_fact_orders(store: TableStore, feed: DataFrame, customer_changes: DataFrame,
-                     product_changes: DataFrame) -> DataFrame:
+                     product_changes: DataFrame, repeat_key: Sequence[str] = REPEAT_KEY) -> DataFrame:
     """Append the feed's kept rows to ``fact_orders`` in ``store``.
 
     Loading the same feed twice adds nothing (see :func:`fresh_facts`).
@@ -152,7 +157,8 @@ def load_fact_orders(store: TableStore, feed: DataFrame, customer_changes: DataF
     """
     for name in ("fact_orders", "quarantine"):
         store.create(name)
-    fresh = fresh_facts(store.read("fact_orders"), feed, customer_changes, product_changes).checkpoint()
+    fresh = fresh_facts(store.read("fact_orders"), feed, customer_changes, product_changes,
+                        repeat_key).checkpoint()
     numbered = number_facts(fresh, start=store.max_key("fact_orders", "order_id") + 1)
     store.append("fact_orders", numbered)
     unknown = plan_fact_load(feed, customer_changes, product_changes).unknown
@@ -239,6 +245,24 @@ def discount_detail(facts: DataFrame, dim_products: DataFrame, as_of: Column | N
     return combos.join(totals, ["product_id", "name"]).select("product_id", "name", "price", "amount", "sum")
 
 
+def monthly_category_sales(facts: DataFrame, dim_products: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Orders, buyers, sales and discounts per UTC month and the category a product had when ordered.
+
+    Facts are first summed per buyer, so that counting distinct buyers needs no
+    list of them and a busy month is spread over many tasks.
+    """
+    as_of = as_of if as_of is not None else utc_instant(AS_OF)
+    matched = point_in_time_join(facts.select("product_id", "customer_id", "order_date", "amount"), dim_products,
+                                 "product_id", "order_date", as_of, {"category": "category", "price": "_price"})
+    buyers = (matched.groupBy(F.trunc(utc_day("order_date"), "month").alias("month"), "category", "customer_id")
+              .agg(F.count(F.lit(1)).alias("_orders"), F.sum("amount").alias("_amount"),
+                   F.sum(F.col("_price") - F.col("amount")).alias("_discount")))
+    return buyers.groupBy("month", "category").agg(
+        F.sum("_orders").alias("orders"), F.count("customer_id").alias("customers"),
+        F.sum("_amount").cast("decimal(28,2)").alias("total_amount"),
+        F.sum("_discount").cast("decimal(28,2)").alias("total_discount"))
+
+
 def facts_without_version(facts: DataFrame, dim_customers: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Facts no customer version covers, with why: after as_of, or before the first version."""
     as_of = as_of if as_of is not None else utc_instant(AS_OF)
@@ -287,6 +311,23 @@ def apply_history_batch(store: TableStore, table: str, batch: DataFrame) -> Data
     return store.read(table)
 
 
+def reject_late_customer_changes(store: TableStore, changes: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Quarantine, once each, late customer changes contradicting the stored dimension; returns them.
+
+    ``changes`` and ``backfill`` number their rows apart, so a row is known by
+    ``table_name`` (the feed it came in) and change_id.
+    """
+    store.create("quarantine")
+    batch = (changes.withColumn("table_name", F.lit("customer_changes"))
+             .unionByName(backfill.withColumn("table_name", F.lit("customer_backfill")))
+             .dropDuplicates(["table_name", "change_id"]))
+    rejected = rejected_changes(store.read("dim_customers"), batch, "customer_id", CUSTOMER_ATTRIBUTES).checkpoint()
+    seen = store.read("quarantine").select("table_name", "row_id")
+    store.append("quarantine", rejected.select("table_name", F.col("change_id").alias("row_id"), "reason")
+                 .join(seen, ["table_name", "row_id"], "left_anti"))
+    return rejected.select("table_name", "change_id", "customer_id", *CUSTOMER_ATTRIBUTES, "changed_at", "reason")
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL statements of the fact load, the dimensions and the reports over
 # the incoming feeds registered as views under their table names; tests run
@@ -481,3 +522,58 @@ SELECT id, customer_id, name, email, city, valid_start_date,
        coalesce(valid_end_date, TIMESTAMPTZ '2026-01-01 00:00:00+00') AS valid_end_date
 FROM dim_customers
 """
+
+DATED_FACT_ORDERS_SQL = WAREHOUSE_TABLES_SQL + """,
+dated AS (
+  SELECT *, min(feed_seq) OVER (PARTITION BY product_id, customer_id, amount, order_date) AS dated_first
+  FROM valid_facts)
+SELECT row_number() OVER (ORDER BY feed_seq) AS order_id, product_id, customer_id, order_date, amount
+FROM dated WHERE amount IS NULL OR feed_seq = dated_first
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = WAREHOUSE_TABLES_SQL + """
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, d.category, count(*) AS orders,
+       count(DISTINCT f.customer_id) AS customers, CAST(sum(f.amount) AS DECIMAL(28,2)) AS total_amount,
+       CAST(sum(d.price - f.amount) AS DECIMAL(28,2)) AS total_discount
+FROM fact_orders f JOIN dim_products d
+  ON f.product_id = d.product_id AND f.order_date >= d.valid_start_date
+ AND (f.order_date < d.valid_end_date
+      OR (d.valid_end_date IS NULL AND f.order_date <= TIMESTAMPTZ '2026-01-01 00:00:00+00'))
+GROUP BY 1, 2
+"""
+
+REJECTED_CUSTOMER_CHANGES_SQL = """
+WITH changes AS (SELECT DISTINCT change_id, customer_id, name, email, city, changed_at FROM customer_changes),
+cut AS (
+  SELECT max(change_id) AS last_id FROM (
+    SELECT change_id, row_number() OVER (ORDER BY change_id) AS pos, count(*) OVER () AS n
+    FROM (SELECT DISTINCT change_id FROM changes) i) p
+  WHERE pos <= (n + 1) // 2),
+states AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY change_id DESC) AS rn
+    FROM changes WHERE change_id <= (SELECT last_id FROM cut)) s
+  WHERE rn = 1),
+steps AS (
+  SELECT *, lag(changed_at) OVER w AS prev_at, lag(name) OVER w AS prev_name, lag(email) OVER w AS prev_email,
+         lag(city) OVER w AS prev_city
+  FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at)),
+versions AS (
+  SELECT customer_id, name, email, city, changed_at AS started,
+         lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS ended
+  FROM steps
+  WHERE prev_at IS NULL OR name IS DISTINCT FROM prev_name OR email IS DISTINCT FROM prev_email
+     OR city IS DISTINCT FROM prev_city),
+batch AS (
+  SELECT 'customer_changes' AS table_name, * FROM changes WHERE change_id > (SELECT last_id FROM cut)
+  UNION ALL
+  SELECT DISTINCT 'customer_backfill', change_id, customer_id, name, email, city, changed_at FROM customer_backfill),
+late AS (
+  SELECT b.* FROM batch b JOIN versions o
+    ON o.customer_id = b.customer_id AND o.ended IS NULL AND b.changed_at <= o.started)
+SELECT l.*, CASE WHEN v.started IS NULL THEN 'before_first_version' ELSE 'contradicts_history' END AS reason
+FROM late l LEFT JOIN versions v
+  ON v.customer_id = l.customer_id AND v.started <= l.changed_at AND (v.ended IS NULL OR v.ended > l.changed_at)
+WHERE v.started IS NULL OR l.name IS DISTINCT FROM v.name OR l.email IS DISTINCT FROM v.email
+   OR l.city IS DISTINCT FROM v.city
+"""

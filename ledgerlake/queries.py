@@ -95,6 +95,15 @@ def delivery_status_update(spark: SparkSession, input_dir: str) -> DataFrame:
     return retail.update_delivery_status(store, _in(spark, input_dir, "delivery_edits"))
 
 
+def delivery_edits_unmatched(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Status edits naming no loaded delivery, as the quarantine holds them."""
+    store = _store(spark, "unmatched-edits")
+    _load_retail(spark, input_dir, store)
+    edits = _in(spark, input_dir, "delivery_edits")
+    retail.quarantine_unmatched_edits(store, edits)
+    return retail.quarantined_edits(store, edits)
+
+
 def payment_membership_load(spark: SparkSession, input_dir: str) -> DataFrame:
     store = _store(spark, "payments")
     _load_retail(spark, input_dir, store)
@@ -109,6 +118,12 @@ def orders_with_unknown_payment(spark: SparkSession, input_dir: str) -> DataFram
     return payments.orders_with_unknown_payment(plan.orders, loaded)
 
 
+def spend_per_membership_level(spark: SparkSession, input_dir: str) -> DataFrame:
+    plan = retail_plan(spark, input_dir)
+    checked = payments.checked_memberships(_in(spark, input_dir, "membership_file"), plan.customers)
+    return payments.spend_per_membership_level(checked.filter(F.col("reason").isNull()), plan.orders)
+
+
 def retail_reset(spark: SparkSession, input_dir: str) -> DataFrame:
     store = _store(spark, "retail-reset")
     _load_retail(spark, input_dir, store)
@@ -238,6 +253,17 @@ def fact_orders_load(spark: SparkSession, input_dir: str) -> DataFrame:
     return stored.select("order_id", "product_id", "customer_id", "order_date", "amount")
 
 
+def fact_orders_dated_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the feed with the order date in the duplicate key, so buying the same again later counts."""
+    stored = warehouse.load_fact_orders(_store(spark, "dated-facts"), *_warehouse_inputs(spark, input_dir),
+                                        repeat_key=warehouse.DATED_REPEAT_KEY)
+    return stored.select("order_id", "product_id", "customer_id", "order_date", "amount")
+
+
+def monthly_category_sales(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse.monthly_category_sales(_kept_facts(spark, input_dir), _dim_products(spark, input_dir))
+
+
 def fact_repeats_skipped(spark: SparkSession, input_dir: str) -> DataFrame:
     configure(spark)
     return warehouse.plan_fact_load(*_warehouse_inputs(spark, input_dir)).repeats
@@ -277,6 +303,14 @@ def scd2_product_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
     return _incremental(spark, input_dir, "product_changes", "dim_products")
 
 
+def scd2_customer_incremental_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Late changes refused when the later half of the feed and a backfill reach the customer dimension."""
+    store = _store(spark, "customer-rejects")
+    earlier, later = warehouse.split_at_lower_median(_in(spark, input_dir, "customer_changes"))
+    store.replace("dim_customers", warehouse.customer_dimension(earlier))
+    return warehouse.reject_late_customer_changes(store, later, _in(spark, input_dir, "customer_backfill"))
+
+
 def latest_customer_version(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.latest_customer_version(_dim_customers(spark, input_dir))
 
@@ -359,6 +393,15 @@ def orders_summary_export(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.createDataFrame([(written,)], "documents_written long")
 
 
+def export_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export the order documents, read them back and show where they lack facts of the warehouse."""
+    dim_customers, dim_products = _dims(spark, input_dir)
+    facts = _fact_table(spark, input_dir).checkpoint()
+    folder = fresh_run_folder(spark, "reconciled-export")
+    documents.export_documents(documents.orders_summary(facts, dim_customers, dim_products), folder)
+    return documents.missing_from_documents(facts, dim_customers, documents.read_documents(spark, folder))
+
+
 def doc_cities_ordered_from(spark: SparkSession, input_dir: str) -> DataFrame:
     return documents.doc_cities_ordered_from(_documents(spark, input_dir))
 

@@ -92,6 +92,7 @@ CUSTOMER_CHANGES = TableSpec(
             ("changed_at", TS)),
     key="change_id",
 )
+CUSTOMER_BACKFILL = TableSpec("customer_backfill", CUSTOMER_CHANGES.schema, key="change_id")
 PRODUCT_CHANGES = TableSpec(
     "product_changes",
     _struct(("change_id", LONG), ("product_id", LONG), ("name", STR), ("category", STR), ("price", MONEY),
@@ -106,7 +107,7 @@ FACT_ORDER_FEED = TableSpec(
 )
 
 INPUTS = {s.name: s for s in (CUSTOMER_FILE, ORDER_FILE, DELIVERY_FILE, DELIVERY_EDITS, CHECKOUTS, PAYMENT_FILE,
-                              MEMBERSHIP_FILE, CUSTOMER_CHANGES, PRODUCT_CHANGES, FACT_ORDER_FEED)}
+                              MEMBERSHIP_FILE, CUSTOMER_CHANGES, CUSTOMER_BACKFILL, PRODUCT_CHANGES, FACT_ORDER_FEED)}
 
 # ------------------------------------------------------------ retail tables
 

@@ -62,6 +62,13 @@ CASES = {
     "orders_with_unknown_payment": (Q.orders_with_unknown_payment, payments.ORDERS_WITH_UNKNOWN_PAYMENT_SQL, False),
     "retail_load_restart": (Q.retail_load_restart, retail.RETAIL_TABLE_ROWS_SQL, False),
     "warehouse_reset": (Q.warehouse_reset, warehouse.WAREHOUSE_RESET_SQL, False),
+    "delivery_edits_unmatched": (Q.delivery_edits_unmatched, retail.UNMATCHED_DELIVERY_EDITS_SQL, False),
+    "spend_per_membership_level": (Q.spend_per_membership_level, payments.SPEND_PER_MEMBERSHIP_LEVEL_SQL, False),
+    "fact_orders_dated_load": (Q.fact_orders_dated_load, warehouse.DATED_FACT_ORDERS_SQL, False),
+    "monthly_category_sales": (Q.monthly_category_sales, warehouse.MONTHLY_CATEGORY_SALES_SQL, False),
+    "scd2_customer_incremental_rejects": (Q.scd2_customer_incremental_rejects,
+                                          warehouse.REJECTED_CUSTOMER_CHANGES_SQL, False),
+    "export_reconciliation": (Q.export_reconciliation, documents.MISSING_FROM_DOCUMENTS_SQL, False),
     "orders_summary_export": (Q.orders_summary_export, documents.ORDERS_SUMMARY_EXPORT_SQL, False),
 }
 
