@@ -26,8 +26,15 @@ PATTERNS = {
     "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4})(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+# Cards come in groups of four digits, in groups of 4, 6 and 4 or 5, or unbroken. Digits in other groups count only
+# if no usual card starts among them. No reading goes on into a value of another kind.
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}"
+_SIXES = r"\d{4}[ -]\d{6}[ -](?!\d{4}[ -]\d{6}[ -])\d{4,5}(?![\w-])"
+_NEXT = "[ -](?!" + "|".join([*PATTERNS.values(), _SIXES]) + ")"
+_RUN = rf"\d{{4}}(?:{_NEXT}\d{{4}}){{3,}}(?:{_NEXT}\d{{3}})?"
+_OTHER = rf"\d(?:(?:{_NEXT}(?!{_FOURS}|\d{{13}}))?\d){{12,18}}"
+PATTERNS["card"] = rf"(?<![\w-])(?:{_RUN}|{_SIXES}|\d{{6}}[ -]\d{{13}}|\d{{13,19}}|{_OTHER})(?![\w-])"
 ANY = "|".join(PATTERNS.values())
 
 
@@ -98,11 +105,34 @@ def _card(value: Column, key: str) -> Column:
     def renewed(digits: Column) -> Column:
         inner = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), 10, key, "card")
         valid = _check_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1))
-        return F.when(valid, _bound(F.concat(F.left(digits, F.lit(1)), inner), completed))
+        return F.when((F.length(digits) >= 13) & valid, _bound(F.concat(F.left(digits, F.lit(1)), inner), completed))
 
     return _bound(F.regexp_replace(value, "[ -]", ""), renewed)
 
 
+def _cards(value: Column, key: str) -> Column:
+    """``value`` with its valid cards replaced, also where other numbers stand beside them.
+
+    In a run of four-digit groups a card may start at every group; one of 19
+    digits ends in a group of three. A number of 13 digits after one of six
+    may be a card of its own.
+    """
+    def reading(at: Column, size: Column) -> Column:
+        return F.struct(at.cast("int").alias("at"), size.cast("int").alias("size"))
+
+    def tried(s: Column, r: Column) -> Column:
+        new = F.when(r["at"] > s["done"], _card(F.substr(s["text"], r["at"], r["size"]), key))
+        return _bound(new, lambda card: F.when(card.isNull(), s).otherwise(F.struct(
+            F.overlay(s["text"], card, r["at"]).alias("text"), (r["at"] + r["size"] - 1).alias("done"))))
+
+    n = F.length(value)
+    in_run = F.concat(F.transform(F.sequence(F.lit(1), n - 18, F.lit(5)), lambda at: reading(at, F.lit(19))),
+                      F.array(reading(F.when(n % 5 == 3, n - 22).otherwise(0), F.lit(23))))
+    readings = F.when(value.rlike(f"^{_FOURS}"), in_run).otherwise(
+        F.array(reading(F.lit(1), n), reading(F.lit(8), F.lit(13))))
+    return F.aggregate(readings, F.struct(value.alias("text"), F.lit(0).alias("done")), tried, lambda s: s["text"])
+
+
 def _phone(value: Column, key: str) -> Column:
     return _refilled(value, _permuted_digits(F.regexp_replace(value, "[^0-9]", ""), 10, key, "phone"), "[0-9]")
 
@@ -161,7 +191,7 @@ def pseudonymised(text: Column, key: str) -> Column:
     fail validation (a wrong check digit, an impossible date) stay too. NULL
     stays NULL.
     """
-    kinds = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "card": _card}
+    kinds = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "card": _cards}
 
     def replaced(value: Column) -> Column:
         new = F.when(value.contains("@"), _email(value, key))

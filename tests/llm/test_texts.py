@@ -146,6 +146,25 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[2 * n:] == alike + ODD
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up card numbers with valid check digits.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"]
+    beside = ["{} 12/27", "{} 123", "2 {}", "1234 {}", "12 2024 {} 99", "123456 {}", "{} 2024"]
+    texts = [form.format(card) for card in cards for form in beside]
+    # Values of other kinds beside a card are replaced too.
+    others = ["152.143.123.131", "1987-02-28", "555 123 4567", *cards]
+    pairs = [(card, other) for card in cards for other in others]
+    texts += [f"{card} {other}" for card, other in pairs] + [f"{other} {card}" for card, other in pairs]
+    alone = [r.text for r in pseudonyms.pseudonymise(frame(spark, cards + others), "key").orderBy("doc_id").collect()]
+    new = dict(zip(cards + others, alone))
+    assert all(new[value] != value for value in new)
+    want = [form.format(new[card]) for card in cards for form in beside]
+    want += [f"{new[card]} {new[other]}" for card, other in pairs] + [f"{new[other]} {new[card]}" for card, other in pairs]
+    long_run = "1234 " * 20_000
+    got = [r.text for r in pseudonyms.pseudonymise(frame(spark, [*texts, long_run]), "key").orderBy("doc_id").collect()]
+    assert got == [*want, long_run]
+
+
 def test_permutation_is_one_to_one(spark):
     new = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), F.lit(319), F.lit(229), "k", "t").alias("n"))
     assert new.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (73051, 0, 73050)
