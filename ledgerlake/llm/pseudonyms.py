@@ -23,9 +23,11 @@ DAY_FACTORS = (319, 229)
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4})(?![\w-])",
+    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?:(?=T\d)|(?![\w-]))|\d{2}\.\d{2}\.\d{4}(?![\w-])"
+            r"|(?<!/)\d{1,2}/\d{1,2}/\d{4}(?![\w/-]))",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "phone": r"(?:(?<![\w+])\+\d{1,3}[ .-]?|(?<![\w.-])(?:1[ .-])?)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+             r"|(?<![\w+])\+\d{8,15}(?![\w-])",
 }
 # Cards come in groups of four digits, in groups of 4, 6 and 4 or 5, or unbroken. Digits in other groups count only
 # if no usual card starts among them. No reading goes on into a value of another kind.
@@ -134,7 +136,14 @@ def _cards(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    return _refilled(value, _permuted_digits(F.regexp_replace(value, "[^0-9]", ""), 10, key, "phone"), "[0-9]")
+    """The last ten digits are permuted, so a number has one pseudonym with and without its country prefix."""
+    def renewed(digits: Column) -> Column:
+        n = F.length(digits)
+        kept = F.when(n >= 10, n - 10).otherwise(2)
+        own = _permuted_digits(F.substr(digits, kept + 1), 10, key, "phone")
+        return _refilled(value, F.concat(F.left(digits, kept), own), "[0-9]")
+
+    return _bound(F.regexp_replace(value, "[^0-9]", ""), renewed)
 
 
 def _ssn(value: Column, key: str) -> Column:
@@ -163,17 +172,37 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Dates with slashes name the month first, or the day if the first number can be no month.
+
+    Those with the day first are permuted on until the new one can be read in
+    no other way either, so that no two dates get the same text.
+    """
     left, right = DAY_FACTORS
     first = F.lit(FIRST_DAY).cast("date")
-
-    def moved(pattern: str) -> Column:
-        def renewed(index: Column) -> Column:
-            new = permuted(index, F.lit(left), F.lit(right), key, "date").cast("int")
-            return F.when(index.between(0, left * right - 1), F.date_format(F.date_add(first, new), pattern))
-
-        return _bound(F.datediff(F.try_to_date(value, pattern), first), renewed)
-
-    return F.when(value.contains("-"), moved("yyyy-MM-dd")).otherwise(moved("dd.MM.yyyy"))
+    day_first = value.contains("/") & (F.substring_index(value, "/", 1).cast("int") > 12)
+    short = F.length(value) < 10
+
+    def moved(s: Column, _: Column) -> Column:
+        def checked(new: Column) -> Column:
+            return F.struct(new.alias("day"), (~day_first | (F.dayofmonth(F.date_add(first, new)) > 12)).alias("done"))
+
+        return F.when(s["done"], s).otherwise(
+            _bound(permuted(s["day"], F.lit(left), F.lit(right), key, "date").cast("int"), checked))
+
+    def written(day: Column) -> Column:
+        new = F.date_add(first, day)
+        return (F.when(value.contains("-"), F.date_format(new, "yyyy-MM-dd"))
+                .when(value.contains("."), F.date_format(new, "dd.MM.yyyy"))
+                .when(day_first & short, F.date_format(new, "d/M/yyyy")).when(day_first, F.date_format(new, "dd/MM/yyyy"))
+                .when(short, F.date_format(new, "M/d/yyyy")).otherwise(F.date_format(new, "MM/dd/yyyy")))
+
+    def renewed(index: Column) -> Column:
+        start = F.struct(index.alias("day"), F.lit(False).alias("done"))
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(100)), start, moved, lambda s: s["day"])
+        return F.when(index.between(0, left * right - 1), _bound(new, written))
+
+    parsed = F.coalesce(*[F.try_to_date(value, form) for form in ("yyyy-MM-dd", "dd.MM.yyyy", "M/d/yyyy", "d/M/yyyy")])
+    return _bound(F.datediff(parsed, first), renewed)
 
 
 def _email(value: Column, key: str) -> Column:

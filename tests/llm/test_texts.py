@@ -165,6 +165,24 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert got == [*want, long_run]
 
 
+def test_written_forms_of_phones_and_dates(spark):
+    # Made-up phone numbers and dates.
+    phones = ["555-123-4567", "+1-555-123-4567", "+1.555.123.4567", "+15551234567", "+1 (555) 123-4567", "1-555-123-4567"]
+    texts = [*phones, "+442079460958", "+4712345678", "+471234567", "2024-01-02", "2024-01-02T10:00", "01/02/2024", "1/2/2024",
+             "31/12/2024", "13/13/2024", "02/30/2024", "a/01/02/2024"]
+    got = [r.text for r in pseudonyms.pseudonymise(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    new = dict(zip(texts, got))
+    own = re.sub("[^0-9]", "", new["555-123-4567"])
+    assert own != "5551234567" and {re.sub("[^0-9]", "", new[p])[-10:] for p in phones} == {own}
+    assert [re.sub("[0-9]", "0", new[p]) for p in phones] == [re.sub("[0-9]", "0", p) for p in phones]
+    assert all(new[p].startswith(p[:3]) and new[p] != p for p in ("+442079460958", "+471234567"))
+    year, month, day = new["2024-01-02"].split("-")
+    assert new["2024-01-02"] != "2024-01-02" and new["2024-01-02T10:00"] == f"{year}-{month}-{day}T10:00"
+    assert new["01/02/2024"] == f"{month}/{day}/{year}" and new["1/2/2024"] == f"{int(month)}/{int(day)}/{year}"
+    assert new["31/12/2024"] != "31/12/2024" and int(new["31/12/2024"][:2]) > 12
+    assert got[-3:] == texts[-3:]
+
+
 def test_permutation_is_one_to_one(spark):
     new = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), F.lit(319), F.lit(229), "k", "t").alias("n"))
     assert new.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (73051, 0, 73050)
