@@ -7,14 +7,15 @@ is feasible (water-filling). A source's documents are then repeated whole
 times, and a seeded choice of them once more for the fractional part.
 
 The choice takes documents in the order of a seeded hash up to a cut per
-source, then closes the gap that is left with a few smaller documents. Both
-are decided from one row per source, so the texts are never shuffled, and a
-rerun over the same rows decides the same.
+source. The cut is repeated over the later documents that fit into the gap
+that is left, until none fits. All cuts of a source are one row, so the texts
+need no shuffle, and a rerun over the same rows decides the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from ..functions.keys import number_in_order
 from ..session import ensure_checkpoint_dir
 
 _BUCKET_BITS = 16
-_FILLERS_PER_CLASS = 4
+_LAST = (1 << 63) - 1
 # Up to so many sources, about a kilobyte each, their plan is sent to every task instead of shuffling the texts.
 _BROADCAST_SOURCES = 10_000
+# The same for the sizes of documents that stand in several rows.
+_BROADCAST_REPEATED = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -63,61 +66,73 @@ def _order(seed: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(F.xxhash64(unit, F.lit(seed)), 1).alias("_u"), unit.alias("_id")
 
 
-def _plan(docs: DataFrame, weights: Sequence[float], max_epochs: float, seed: int) -> DataFrame:
-    """One row per source: target, whole repetitions, and which documents get one more.
+def _next_cuts(units: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Cut once more: (_source, gap, cut_u, cut_id, left) of the sources with documents that fit.
 
-    These are the documents before (``cut_u``, ``cut_id``) in the seeded order
-    and those listed in ``fillers``.
+    ``gaps`` has (_source, left, cut_u, cut_id): the gap of a source and the
+    last document it has considered.
+    """
+    later = (F.col("_u") > F.col("cut_u")) | ((F.col("_u") == F.col("cut_u")) & (F.col("_id") > F.col("cut_id")))
+    fitting = (units.join(gaps, F.col("source").eqNullSafe(F.col("_source")))
+               .filter(later & (F.col("_size") <= F.col("left")) & (F.col("_size") > 0))
+               .select("source", "_u", "_id", "_size", F.shiftright("_u", 63 - _BUCKET_BITS).alias("_bucket"),
+                       F.col("left").alias("gap")))
+    before = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    over = F.col("_before") + F.col("_held") > F.col("gap")
+    edges = (fitting.groupBy("source", "gap", "_bucket").agg(F.sum("_size").alias("_held"))
+             .withColumn("_before", F.coalesce(F.sum("_held").over(before), F.lit(0)))
+             .groupBy(F.col("source").alias("_source"), "gap")
+             .agg(F.min(F.when(over, F.struct("_bucket", "_before"))).alias("_edge"), F.sum("_held").alias("_all"))
+             .checkpoint())
+    upto = Window.partitionBy("source", "_bucket").orderBy("_u", "_id")
+    last = (fitting.drop("gap").join(edges, F.col("source").eqNullSafe(F.col("_source"))
+                                     & (F.col("_bucket") == F.col("_edge._bucket")))
+            .withColumn("_taken", F.col("_edge._before") + F.sum("_size").over(upto))
+            .filter(F.col("_taken") <= F.col("gap"))
+            .groupBy("source").agg(F.max(F.struct("_u", "_id", "_taken")).alias("_cut")))
+    # Without an edge all fit; without a document before the cut in its bucket, the bucket before ends the choice.
+    bucket_start = F.shiftleft(F.col("_edge._bucket"), 63 - _BUCKET_BITS)
+    return (edges.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .select("_source", "gap", F.coalesce("_cut._u", bucket_start - 1, F.lit(_LAST)).alias("cut_u"),
+                    F.coalesce("_cut._id", F.lit(_LAST)).alias("cut_id"),
+                    (F.col("gap") - F.coalesce("_cut._taken", "_edge._before", "_all")).alias("left")).checkpoint())
+
+
+def _plan(docs: DataFrame, weights: Sequence[float], max_epochs: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One row per source, and the sizes of documents that stand in several rows.
+
+    A source has its target, whole repetitions, and the ``cuts`` that decide
+    which documents get one more: those that fit into the gap of a cut and are
+    not after it in the seeded order.
     """
     units = (docs.select("source", *_order(seed), word_count(F.col("text")).alias("_size"))
-             .groupBy("source", "_u", "_id").agg(F.sum("_size").alias("_size")).checkpoint())
+             .groupBy("source", "_u", "_id").agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
+             .checkpoint())
     targets = source_targets(units.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, max_epochs)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (targets.withColumn("whole", F.floor(rate + 1e-12))
                .withColumn("_extra", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-               .withColumnRenamed("source", "_source"))
+               .withColumnRenamed("source", "_source").checkpoint())
 
-    bucket = F.shiftright("_u", 63 - _BUCKET_BITS)
-    before = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    edges = (units.groupBy("source", bucket.alias("_bucket")).agg(F.sum("_size").alias("_held"))
-             .withColumn("_before", F.coalesce(F.sum("_held").over(before), F.lit(0)))
-             .join(targets, F.col("source").eqNullSafe(F.col("_source")))
-             .filter((F.col("_before") <= F.col("_extra")) & (F.col("_extra") < F.col("_before") + F.col("_held")))
-             .select("_source", "_bucket", "_before", "_extra"))
-    upto = Window.partitionBy("source", "_b").orderBy("_u", "_id")
-    cuts = (units.withColumn("_b", bucket)
-            .join(edges, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_b") == F.col("_bucket")))
-            .withColumn("_taken", F.col("_before") + F.sum("_size").over(upto))
-            .groupBy("source").agg(
-                F.max(F.when(F.col("_taken") <= F.col("_extra"), F.struct("_u", "_id"))).alias("_cut"),
-                F.max(F.when(F.col("_taken") <= F.col("_extra"), F.col("_taken"))).alias("_sum"),
-                F.first("_before").alias("_before"), F.first("_bucket").alias("_bucket"),
-                F.first("_extra").alias("_extra"))
-            .select(F.col("source").alias("_source"),
-                    F.coalesce(F.col("_cut._u"), F.shiftleft(F.col("_bucket"), 63 - _BUCKET_BITS) - 1).alias("cut_u"),
-                    F.coalesce(F.col("_cut._id"), F.lit(-1)).alias("cut_id"),
-                    (F.col("_extra") - F.coalesce("_sum", "_before")).alias("_gap")).checkpoint())
-
-    # A few untaken documents of every size class, largest first, as long as they fit into the gap.
-    spare = (units.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
-             .filter(~_before_cut() & (F.col("_size") > 0) & (F.col("_size") <= F.col("_gap")))
-             .withColumn("_class", F.floor(F.log2(F.col("_size").cast("double")))))
-    first = F.row_number().over(Window.partitionBy("source", "_class").orderBy("_u", "_id"))
-    fitting = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("_size", "_id")), asc=False),
-        F.struct(F.first("_gap").alias("gap"), F.array().cast("array<bigint>").alias("ids")),
-        lambda s, doc: F.when(doc["_size"] <= s["gap"], F.struct(
-            (s["gap"] - doc["_size"]).alias("gap"), F.array_append(s["ids"], doc["_id"]).alias("ids"))).otherwise(s),
-        lambda s: s["ids"])
-    fillers = (spare.withColumn("_n", first).filter(F.col("_n") <= _FILLERS_PER_CLASS)
-               .groupBy("source").agg(fitting.alias("fillers")))
-    return (targets.drop("_extra").join(cuts.drop("_gap").withColumnRenamed("_source", "_c"),
-                                        F.col("_source").eqNullSafe(F.col("_c")), "left").drop("_c")
-            .join(fillers, F.col("_source").eqNullSafe(F.col("source")), "left").drop("source").checkpoint())
-
-
-def _before_cut() -> Column:
-    return (F.col("_u") < F.col("cut_u")) | ((F.col("_u") == F.col("cut_u")) & (F.col("_id") <= F.col("cut_id")))
+    found = [_next_cuts(units, targets.select("_source", F.col("_extra").alias("left"), F.lit(-1).alias("cut_u"),
+                                              F.lit(_LAST).alias("cut_id")))]
+    while not found[-1].isEmpty():
+        found.append(_next_cuts(units, found[-1].drop("gap")))
+    # Gaps shrink from cut to cut, so the first cut has the largest.
+    cuts = (reduce(DataFrame.unionByName, found).groupBy(F.col("_source").alias("_c"))
+            .agg(F.sort_array(F.collect_list(F.struct("gap", "cut_u", "cut_id")), asc=False).alias("cuts")))
+    plan = targets.drop("_extra").join(cuts, F.col("_source").eqNullSafe(F.col("_c")), "left").drop("_c").checkpoint()
+    repeated = units.filter("_rows > 1").select(F.col("source").alias("_s"), F.col("_id").alias("_i"), F.col("_size").alias("_unit"))
+    return plan, repeated
+
+
+def _once_more(unit_size: Column) -> Column:
+    """Whether one of the ``cuts`` takes the document; one without words follows the first."""
+    def takes(cut: Column) -> Column:
+        before = (F.col("_u") < cut["cut_u"]) | ((F.col("_u") == cut["cut_u"]) & (F.col("_id") <= cut["cut_id"]))
+        return before & (unit_size <= cut["gap"])
+
+    return F.coalesce(F.exists(F.when(unit_size > 0, F.col("cuts")).otherwise(F.slice("cuts", 1, 1)), takes), F.lit(False))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3.0,
@@ -130,13 +145,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("size", "source_size", "target", "repeats")
-    plan = _plan(docs, weights, max_epochs, seed)
+    plan, repeated = _plan(docs, weights, max_epochs, seed)
     if plan.count() <= _BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    once_more = _before_cut() | F.array_contains("fillers", F.col("_id"))
-    return (docs.select("*", *_order(seed)).join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("repeats", F.col("whole") + F.coalesce(once_more, F.lit(False)).cast("long"))
-            .withColumn("size", word_count(F.col("text")))
+    sized = docs.select("*", *_order(seed), word_count(F.col("text")).alias("size"))
+    unit_size, n_repeated = F.col("size"), repeated.count()
+    if n_repeated:
+        repeated = F.broadcast(repeated) if n_repeated <= _BROADCAST_REPEATED else repeated
+        sized = sized.join(repeated, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_id") == F.col("_i")), "left")
+        unit_size = F.coalesce("_unit", "size")
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("repeats", F.col("whole") + _once_more(unit_size).cast("long"))
             .select(*docs.columns, "size", "source_size", "target", "repeats"))
 
 

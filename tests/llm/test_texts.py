@@ -146,6 +146,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[2 * n:] == alike + ODD
 
 
+def test_mix_fills_the_gap_before_a_very_long_document(spark):
+    # The long document overshoots wherever the cut comes to it; short ones are left to fill the gap.
+    rows = [(i, "w " * (5000 if i == 0 else 7 + i % 5), "a") for i in range(1000)] + [(5, "w " * 9, "a")] * 3
+    rows += [(2000 + i, "w " * 10, "b") for i in range(2800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(1, 5):
+        taken = mixing.mix_sources(docs, weights=(1, 1), max_epochs=3.0, seed=seed).toPandas()
+        for _, source in taken.groupby("source"):
+            assert 0 <= source.target.iloc[0] - (source["size"] * source.repeats).sum() < 12
+        assert taken[taken.doc_id == 5].repeats.nunique() == 1
+
+
 def test_cards_beside_other_numbers_are_replaced(spark):
     # Made-up card numbers with valid check digits.
     cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"]
