@@ -29,10 +29,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, input_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the first with the smallest id, or with none if no row has an id.
+
+    Ids may be missing or repeated, so rows are told apart by a key of their
+    own, which is written with them to stay the same in every later reading.
+    """
+    folder = fresh_run_folder(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
+    copies = groups.filter(F.col("doc_id._row") != F.col("component_id._row")).select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import bpe, language_model, mixing, pseudonyms, quality, simhash, toxicity
 
 ODD = [None, "", " \n\t", "word", "Word word WORD.", "é 日本 😀", "x" * 5000, "same text of a few words here", "same text of a few words here"]
@@ -158,6 +159,16 @@ def test_mix_fills_the_gap_before_a_very_long_document(spark):
         assert taken[taken.doc_id == 5].repeats.nunique() == 1
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    rng = random.Random(7)
+    a, b, c, d, e = (" ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(200)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (8, c), (8, d), (9, d), (None, e), (4, e)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, a), (None, b), (3, c), (8, d), (4, e)} and kept.count() == 5
+
+
 def test_cards_beside_other_numbers_are_replaced(spark):
     # Made-up card numbers with valid check digits.
     cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "4222222222222"]
