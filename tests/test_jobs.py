@@ -263,13 +263,13 @@ Ada Test,ada@example.com,555-0001,1 Test Street
 Bo Test,bo@example.com,555-0002,2 Test Street
 """,
     "order_file": """customer_id,order_date,total_amount,product_id,product_category,product_name
-2,2025-01-15,120.50,101,Electronics,Mouse
-1,2025-02-10,75.00,102,Books,Novel
-9,2025-02-11,5.00,102,Books,Novel
+2,2023-09-03,18.40,8801,Garden,Trowel
+1,2023-11-21,310.00,8802,Music,Cello
+9,2023-12-05,7.25,8802,Music,Cello
 """,
     "delivery_file": """order_id,delivery_date,status
-1,2025-01-17,Delivered
-2,2025-02-12,Shipped
+1,2023-09-09,Pending
+2,2023-12-01,Delivered
 """}
 CSV_COLUMNS = {"order_file": ["customer_id", "order_date", "total_amount", "product_id", "product_category",
                               "product_name"]}
@@ -285,14 +285,14 @@ def _csv_files(spark, folder, change=lambda text: text):
 def test_two_sets_of_csv_files_load_by_position(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     first = _csv_files(spark, tmp_path / "first")
-    second = _csv_files(spark, tmp_path / "second", lambda text: text.replace("Test", "Other").replace("2025", "2024"))
+    second = _csv_files(spark, tmp_path / "second", lambda text: text.replace("Test", "Other").replace("2023", "2022"))
     assert [r.rows_loaded for r in retail.load_retail(store, *first).collect()] == [2, 2, 2]
     assert [r.rows_loaded for r in retail.load_retail(store, *second, file_no=1).collect()] == [2, 2, 2]
     for files, file_no in ((first, 0), (second, 1)):
         assert [r.rows_loaded for r in retail.load_retail(store, *files, file_no=file_no).collect()] == [0, 0, 0]
     named = store.read("orders").join(store.read("customers"), "customer_id").select("name", "product_name")
     assert Counter(map(tuple, named.collect())) == Counter(
-        [("Bo Test", "Mouse"), ("Ada Test", "Novel"), ("Bo Other", "Mouse"), ("Ada Other", "Novel")])
+        [("Bo Test", "Trowel"), ("Ada Test", "Cello"), ("Bo Other", "Trowel"), ("Ada Other", "Cello")])
     assert store.read("deliveries").join(store.read("orders"), "order_id").count() == 4
 
 

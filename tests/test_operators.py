@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -77,24 +78,24 @@ def test_constraint_checks(spark):
 # ------------------------------------------------------------ as-of join
 
 def _dim(spark):
-    # Customer 1 lives in New York from t3, Chicago from t6, San Francisco from t12 (open).
-    rows = [(1, 1, "New York", t(3), t(6)), (3, 1, "Chicago", t(6), t(12)), (5, 1, "San Francisco", t(12), None),
-            (2, 2, "Boston", t(4), None)]
+    # Made-up versions: customer 7 moves once, customer 4 moves away and back.
+    rows = [(31, 7, "Oslo", t(1), t(8)), (38, 7, "Lima", t(8), None), (32, 4, "Quito", t(2), t(5)),
+            (35, 4, "Turin", t(5), t(9)), (39, 4, "Quito", t(9), None)]
     return spark.createDataFrame(rows, "id long, customer_id long, city string, valid_start_date timestamp, "
                                        "valid_end_date timestamp")
 
 
 def test_point_in_time_join_half_open_and_closed(spark):
-    facts = spark.createDataFrame([(1, 1, t(5)), (2, 1, t(6)), (3, 1, t(2)), (4, 1, t(20)), (5, 2, t(10)),
-                                   (6, 9, t(10)), (7, 1, None)],
+    facts = spark.createDataFrame([(1, 7, t(8)), (2, 7, t(0)), (3, 4, t(4)), (4, 4, t(9)), (5, 4, t(20)),
+                                   (6, 5, t(3)), (7, 7, None)],
                                   "order_id long, customer_id long, order_date timestamp")
     as_of = F.lit(t(15))
     half = point_in_time_join(facts, _dim(spark), "customer_id", "order_date", as_of, {"city": "city"})
-    assert sorted((r.order_id, r.city) for r in half.collect()) == [(1, "New York"), (2, "Chicago"), (5, "Boston")]
+    assert sorted((r.order_id, r.city) for r in half.collect()) == [(1, "Lima"), (3, "Quito"), (4, "Quito")]
     closed = point_in_time_join(facts, _dim(spark), "customer_id", "order_date", as_of, {"city": "city"},
                                 bounds="closed")
     assert sorted((r.order_id, r.city) for r in closed.collect()) == [
-        (1, "New York"), (2, "Chicago"), (2, "New York"), (5, "Boston")]
+        (1, "Lima"), (1, "Oslo"), (3, "Quito"), (4, "Quito"), (4, "Turin")]
 
 
 def test_point_in_time_join_plan_has_no_nested_loop(spark):
@@ -111,37 +112,40 @@ def _changes(spark, rows):
                                        "changed_at timestamp")
 
 
-def test_build_history_rules(spark):
-    rows = [(1, 1, "Alice", "", "New York", t(3)), (2, 2, "Bob", "", "Boston", t(4)),
-            (3, 1, "Alice", "", "Chicago", t(6)), (3, 1, "Alice", "", "Chicago", t(6)),  # copy
-            (4, 1, "Alice", "", "Chicago", t(7)),  # repeat of current values: no change
-            (5, 2, "Bob", "", "Calgary", t(9)), (6, 1, "Alice", "", "New York", t(12)),  # return: new version
-            (7, 1, "Alice", "", "Denver", t(12)),  # same instant, later arrival wins
-            (8, 2, "Bob", "", None, t(14)), (9, 2, "Bob", "", None, t(15))]
+def test_build_history_matches_brute_force_on_random_changes(spark):
+    rng = random.Random(11)
+    rows = [(i, rng.randrange(6), rng.choice("pq"), rng.choice(["", None]), rng.choice(["u", "v", None]),
+             t(rng.randrange(40))) for i in range(150)]
+    rows += rng.sample(rows, 9)  # copies
+    expected = []
+    for customer in range(6):
+        winners = {r[5]: r for r in sorted(set(rows), key=lambda r: r[0]) if r[1] == customer}
+        states = [winners[at] for at in sorted(winners)]
+        starts = [r for i, r in enumerate(states) if not i or states[i - 1][2:5] != r[2:5]]
+        expected += [(*r, end[5] if end else None) for r, end in zip(starts, [*starts[1:], None])]
     dim = build_history(_changes(spark, rows), "customer_id", ["name", "email", "city"])
-    got = sorted(((r.customer_id, r.valid_start_date, r.city, r.valid_end_date, r.id) for r in dim.collect()),
-                 key=lambda v: v[:2])
-    assert got == [(1, t(3), "New York", t(6), 1), (1, t(6), "Chicago", t(12), 3), (1, t(12), "Denver", None, 7),
-                   (2, t(4), "Boston", t(9), 2), (2, t(9), "Calgary", t(14), 5), (2, t(14), None, None, 8)]
-    assert open_versions(dim).count() == 2
-    assert sorted(r.city for r in versions_as_of(dim, F.lit(t(8))).collect()) == ["Boston", "Chicago"]
-
-
-def test_apply_changes_matches_build_for_later_changes_and_rejects_contradictions(spark):
-    early = [(1, 1, "Alice", "", "New York", t(3)), (2, 1, "Alice", "", "Chicago", t(6)), (3, 2, "Bob", "", "Boston", t(4))]
-    later = [(4, 1, "Alice", "", "Denver", t(9)), (5, 1, "Alice", "", "Denver", t(10)),
-             (6, 1, "Alice", "", "Chicago", t(7)),  # late but agrees with history: ignored
-             (7, 2, "Bob", "", "Austin", t(2)),  # before Bob's first version: rejected
-             (8, 1, "Alice", "", "Paris", t(5)),  # late and contradicts: rejected
-             (9, 3, "Carol", "", "Rome", t(1))]  # new key
+    assert Counter(map(tuple, dim.collect())) == Counter(expected)
+    assert open_versions(dim).count() == 6
+    assert Counter((r.customer_id, r.city) for r in versions_as_of(dim, F.lit(t(20))).collect()) == Counter(
+        (e[1], e[4]) for e in expected if e[5] <= t(20) and (e[6] is None or e[6] > t(20)))
+
+
+def test_apply_changes_continues_history_and_rejects_contradictions(spark):
+    # Made-up changes: customer 40 has two versions, 41 has one, 42 is new to the dimension.
+    early = [(11, 40, "Ruta", None, "Kaunas", t(10)), (12, 41, "Ilmar", "i@example.com", "Tartu", t(12)),
+             (13, 40, "Ruta", None, "Riga", t(14))]
+    later = [(21, 41, "Ilmar", "i@example.com", "Narva", t(13)), (22, 41, "Ilmar", "i@example.com", "Narva", t(18)),
+             (23, 40, "Ruta", None, "Kaunas", t(11)),  # late but agrees with history: ignored
+             (24, 40, "Ruta", None, "Riga", t(9)),  # before the first version: rejected
+             (25, 40, "Ruta", None, "Liepaja", t(13)),  # late and contradicts: rejected
+             (26, 42, "Maret", "", "Tallinn", t(2))]
     dim = build_history(_changes(spark, early), "customer_id", ["name", "email", "city"])
     update = apply_changes(dim, _changes(spark, later), "customer_id", ["name", "email", "city"])
-    got = sorted(((r.id, r.customer_id, r.city, r.valid_start_date, r.valid_end_date)
-                  for r in update.dimension.collect()), key=lambda v: v[0])
-    assert got == [(1, 1, "New York", t(3), t(6)), (2, 1, "Chicago", t(6), t(9)), (3, 2, "Boston", t(4), None),
-                   (4, 1, "Denver", t(9), None), (9, 3, "Rome", t(1), None)]
+    got = sorted((r.id, r.customer_id, r.city, r.valid_start_date, r.valid_end_date) for r in update.dimension.collect())
+    assert got == [(11, 40, "Kaunas", t(10), t(14)), (12, 41, "Tartu", t(12), t(13)), (13, 40, "Riga", t(14), None),
+                   (21, 41, "Narva", t(13), None), (26, 42, "Tallinn", t(2), None)]
     assert sorted((r.change_id, r.reason) for r in update.rejected.collect()) == [
-        (7, "before_first_version"), (8, "contradicts_history")]
+        (24, "before_first_version"), (25, "contradicts_history")]
 
 
 # ------------------------------------------------------------------ keys
