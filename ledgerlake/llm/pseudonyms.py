@@ -19,9 +19,11 @@ FIRST_DAY = "1900-01-01"
 DAY_FACTORS = (319, 229)
 
 # Patterns start only where the preceding character cannot belong to the value,
-# which also keeps matching linear in very long words.
+# which also keeps matching linear in very long words. A host has at most 127
+# labels of 63 characters, because the regex engine goes one call deeper for
+# each, and the name before it 64 characters.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,63}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?:(?=T\d)|(?![\w-]))|\d{2}\.\d{2}\.\d{4}(?![\w-])"
             r"|(?<!/)\d{1,2}/\d{1,2}/\d{4}(?![\w/-]))",
@@ -38,6 +40,7 @@ _RUN = rf"\d{{4}}(?:{_NEXT}\d{{4}}){{3,}}(?:{_NEXT}\d{{3}})?"
 _OTHER = rf"\d(?:(?:{_NEXT}(?!{_FOURS}|\d{{13}}))?\d){{12,18}}"
 PATTERNS["card"] = rf"(?<![\w-])(?:{_RUN}|{_SIXES}|\d{{6}}[ -]\d{{13}}|\d{{13,19}}|{_OTHER})(?![\w-])"
 ANY = "|".join(PATTERNS.values())
+_WINDOW = 60
 
 
 def _bound(value: Column, use) -> Column:
@@ -117,7 +120,8 @@ def _cards(value: Column, key: str) -> Column:
 
     In a run of four-digit groups a card may start at every group; one of 19
     digits ends in a group of three. A number of 13 digits after one of six
-    may be a card of its own.
+    may be a card of its own. Long runs are read in windows of _WINDOW groups
+    and the three after them, so that the work grows with their length.
     """
     def reading(at: Column, size: Column) -> Column:
         return F.struct(at.cast("int").alias("at"), size.cast("int").alias("size"))
@@ -127,12 +131,31 @@ def _cards(value: Column, key: str) -> Column:
         return _bound(new, lambda card: F.when(card.isNull(), s).otherwise(F.struct(
             F.overlay(s["text"], card, r["at"]).alias("text"), (r["at"] + r["size"] - 1).alias("done"))))
 
-    n = F.length(value)
-    in_run = F.concat(F.transform(F.sequence(F.lit(1), n - 18, F.lit(5)), lambda at: reading(at, F.lit(19))),
-                      F.array(reading(F.when(n % 5 == 3, n - 22).otherwise(0), F.lit(23))))
-    readings = F.when(value.rlike(f"^{_FOURS}"), in_run).otherwise(
-        F.array(reading(F.lit(1), n), reading(F.lit(8), F.lit(13))))
-    return F.aggregate(readings, F.struct(value.alias("text"), F.lit(0).alias("done")), tried, lambda s: s["text"])
+    def read(window: Column) -> Column:
+        n = F.length(window)
+        in_run = F.concat(F.transform(F.sequence(F.lit(1), n - 18, F.lit(5)), lambda at: reading(at, F.lit(19))),
+                          F.array(reading(F.when(n % 5 == 3, n - 22).otherwise(0), F.lit(23))))
+        readings = F.when(window.rlike(f"^{_FOURS}"), in_run).when(
+            n >= 13, F.array(reading(F.lit(1), n), reading(F.lit(8), F.lit(13)))).otherwise(F.array().cast("array<struct<at:int,size:int>>"))
+        return F.aggregate(readings, F.struct(window.alias("text"), F.lit(0).alias("done")), tried)
+
+    def in_windows(groups: Column) -> Column:
+        def moved(s: Column, _: Column) -> Column:
+            last = s["next"] + _WINDOW + 3 > F.size(groups)
+
+            def written(found: Column) -> Column:
+                taken = F.when(last, F.size(groups)).otherwise(F.greatest(F.lit(_WINDOW), F.ceil(found["done"] / 5).cast("int")))
+                return F.struct(F.concat(s["out"], F.when(last, found["text"]).otherwise(F.left(found["text"], taken * 5))).alias("out"),
+                                (s["next"] + taken).alias("next"))
+
+            return F.when(s["next"] > F.size(groups), s).otherwise(
+                _bound(read(F.array_join(F.slice(groups, s["next"], _WINDOW + 3), "")), written))
+
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.size(groups) / _WINDOW)),
+                           F.struct(F.lit("").alias("out"), F.lit(1).alias("next")), moved, lambda s: s["out"])
+
+    return _bound(F.when(value.rlike(f"^{_FOURS}"), F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), F.lit(0))).otherwise(F.array(value)),
+                  in_windows)
 
 
 def _phone(value: Column, key: str) -> Column:

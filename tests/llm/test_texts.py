@@ -206,6 +206,23 @@ def test_written_forms_of_phones_and_dates(spark):
     assert got[-3:] == texts[-3:]
 
 
+def test_endless_hosts_numbers_and_dots_leave_the_job_alive(spark):
+    # Made-up texts that repeat one part of a personal value 100,000 times.
+    n = 100_000
+    texts = ["x@" + "a." * n + "com", "1234 " * n, "1234-" * n, "1." * n, "12 " * n, "a." * n + "@b.com", "2024-01-02 " * 200 + "-" * n,
+             "+1 " * n, "(555) " * n, "x@" + "a-" * n + ".com", "@" * n, "1/" * n]
+    got = [r.text for r in pseudonyms.pseudonymise(frame(spark, texts), "k").orderBy("doc_id").collect()]
+    assert [len(t) for t in got] == [len(t) for t in texts] and got[0] == texts[0] and got[3] == texts[3]
+
+
+def test_cards_in_long_runs_are_found_wherever_they_start(spark):
+    # A made-up card number among groups that form no valid one.
+    card, filling = "4532 0151 1283 0366", "1111 "
+    alone, *got = [r.text for r in pseudonyms.pseudonymise(frame(
+        spark, [card] + [filling * n + card + " 1111" * 70 for n in range(55, 66)]), "k").orderBy("doc_id").collect()]
+    assert alone != card and got == [filling * n + alone + " 1111" * 70 for n in range(55, 66)]
+
+
 def test_permutation_is_one_to_one(spark):
     new = spark.range(319 * 229).select(pseudonyms.permuted(F.col("id"), F.lit(319), F.lit(229), "k", "t").alias("n"))
     assert new.agg(F.countDistinct("n"), F.min("n"), F.max("n")).first()[:] == (73051, 0, 73050)
