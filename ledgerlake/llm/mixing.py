@@ -60,10 +60,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: float
     return capped.select("source", "source_size", F.least("_cap", F.col("_weight") * level).alias("target"))
 
 
-def _order(seed: int) -> tuple[Column, Column]:
-    """Seeded position of a document: a non-negative hash, ties by id."""
-    unit = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    return F.shiftrightunsigned(F.xxhash64(unit, F.lit(seed)), 1).alias("_u"), unit.alias("_id")
+def _units(docs: DataFrame, seed: int) -> DataFrame:
+    """(_doc, source, _size, _u, _id): every row whole in ``_doc``, its words, and its seeded position.
+
+    The position is a non-negative hash, ties by id. Rows without doc_id are
+    documents of their own; they are written with a number each, so that every
+    later reading tells them apart alike.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "source", "text", doc_id.alias("_named"))
+    unnamed = (rows.filter("_named IS NULL").withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    rows = rows.filter("_named IS NOT NULL").withColumn("_row", F.lit(None).cast("long")).unionByName(unnamed)
+    return rows.select("_doc", "source", word_count(F.col("text")).alias("_size"),
+                       F.shiftrightunsigned(F.xxhash64("_named", "_row", F.lit(seed)), 1).alias("_u"),
+                       F.coalesce("_named", "_row").alias("_id"))
 
 
 def _next_cuts(units: DataFrame, gaps: DataFrame) -> DataFrame:
@@ -98,15 +108,14 @@ def _next_cuts(units: DataFrame, gaps: DataFrame) -> DataFrame:
                     (F.col("gap") - F.coalesce("_cut._taken", "_edge._before", "_all")).alias("left")).checkpoint())
 
 
-def _plan(docs: DataFrame, weights: Sequence[float], max_epochs: float, seed: int) -> tuple[DataFrame, DataFrame]:
+def _plan(rows: DataFrame, weights: Sequence[float], max_epochs: float) -> tuple[DataFrame, DataFrame]:
     """One row per source, and the sizes of documents that stand in several rows.
 
     A source has its target, whole repetitions, and the ``cuts`` that decide
     which documents get one more: those that fit into the gap of a cut and are
     not after it in the seeded order.
     """
-    units = (docs.select("source", *_order(seed), word_count(F.col("text")).alias("_size"))
-             .groupBy("source", "_u", "_id").agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
+    units = (rows.groupBy("source", "_u", "_id").agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_rows"))
              .checkpoint())
     targets = source_targets(units.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, max_epochs)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -122,7 +131,8 @@ def _plan(docs: DataFrame, weights: Sequence[float], max_epochs: float, seed: in
     cuts = (reduce(DataFrame.unionByName, found).groupBy(F.col("_source").alias("_c"))
             .agg(F.sort_array(F.collect_list(F.struct("gap", "cut_u", "cut_id")), asc=False).alias("cuts")))
     plan = targets.drop("_extra").join(cuts, F.col("_source").eqNullSafe(F.col("_c")), "left").drop("_c").checkpoint()
-    repeated = units.filter("_rows > 1").select(F.col("source").alias("_s"), F.col("_id").alias("_i"), F.col("_size").alias("_unit"))
+    repeated = units.filter("_rows > 1").select(F.col("source").alias("_s"), F.col("_u").alias("_v"), F.col("_id").alias("_i"),
+                                                F.col("_size").alias("_unit"))
     return plan, repeated
 
 
@@ -135,35 +145,41 @@ def _once_more(unit_size: Column) -> Column:
     return F.coalesce(F.exists(F.when(unit_size > 0, F.col("cuts")).otherwise(F.slice("cuts", 1, 1)), takes), F.lit(False))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3.0,
-                seed: int = 1) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``repeats`` (how often the mix takes the document).
-
-    Columns of ``docs`` with these names are replaced. Documents without words
-    have size 0 and repeat like the others of their source. Rows with equal
-    doc_id share one fate. ``repeats`` is at most ``max_epochs`` rounded up.
-    """
+def _mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float = 3.0, seed: int = 1) -> DataFrame:
+    """(_doc, size, source_size, target, repeats) of every row."""
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.drop("size", "source_size", "target", "repeats")
-    plan, repeated = _plan(docs, weights, max_epochs, seed)
+    rows = _units(docs, seed)
+    plan, repeated = _plan(rows, weights, max_epochs)
     if plan.count() <= _BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    sized = docs.select("*", *_order(seed), word_count(F.col("text")).alias("size"))
-    unit_size, n_repeated = F.col("size"), repeated.count()
+    unit_size, n_repeated = F.col("_size"), repeated.count()
     if n_repeated:
         repeated = F.broadcast(repeated) if n_repeated <= _BROADCAST_REPEATED else repeated
-        sized = sized.join(repeated, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_id") == F.col("_i")), "left")
-        unit_size = F.coalesce("_unit", "size")
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("repeats", F.col("whole") + _once_more(unit_size).cast("long"))
-            .select(*docs.columns, "size", "source_size", "target", "repeats"))
+        rows = rows.join(repeated, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_u") == F.col("_v"))
+                         & (F.col("_id") == F.col("_i")), "left")
+        unit_size = F.coalesce("_unit", "_size")
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .select("_doc", F.col("_size").alias("size"), "source_size", "target",
+                    (F.col("whole") + _once_more(unit_size).cast("long")).alias("repeats")))
+
+
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``repeats`` (how often the mix takes the document).
+
+    Options are ``weights``, ``max_epochs`` and ``seed``. Columns of ``docs``
+    with the names of the new ones are left out. Documents without words have
+    size 0 and repeat like the others of their source. Rows with equal doc_id
+    share one fate; rows without one are documents of their own. ``repeats`` is
+    at most ``max_epochs`` rounded up.
+    """
+    added = ("size", "source_size", "target", "repeats")
+    return _mixed(docs, **options).select(*[F.col(f"_doc.`{c}`") for c in docs.columns if c not in added], *added)
 
 
 def mixed_corpus(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document of ``docs`` as often as :func:`mix_sources` takes it."""
-    taken = mix_sources(docs, **options)
-    return (taken.filter("repeats > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "repeats")))
-            .select(*docs.columns))
+    """The mix itself: every document of ``docs``, all columns as they were, as often as :func:`mix_sources` takes it."""
+    taken = _mixed(docs, **options).filter("repeats > 0").select("_doc", F.explode(F.sequence(F.lit(1), "repeats")))
+    return taken.select([F.col(f"_doc.`{c}`") for c in docs.columns])
 
 
 def source_mix(spark, input_dir: str) -> DataFrame:

@@ -159,6 +159,38 @@ def test_mix_fills_the_gap_before_a_very_long_document(spark):
         assert taken[taken.doc_id == 5].repeats.nunique() == 1
 
 
+def test_mix_takes_documents_without_ids_and_keeps_their_columns(spark):
+    rows = [(None, "one two three four five six seven eight", "a", "s", "t")] * 1000
+    rows += [(i, "w " * 10, "b", "s", "t") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string, target string")
+    docs = docs.withColumn("source_size", F.lit("u")).withColumn("repeats", F.lit("v")).withColumn("_id", F.lit("w"))
+    sizes = mixing.mix_sources(docs, weights=(1, 3)).groupBy("source").agg(
+        F.max("target").alias("target"), F.sum(F.col("size") * F.col("repeats")).alias("taken")).collect()
+    assert all(0 <= r.target - r.taken <= 10 for r in sizes) and {r.target for r in sizes} == {4000.0, 12000.0}
+    mixed = mixing.mixed_corpus(docs, weights=(1, 3))
+    assert mixed.columns == docs.columns
+    assert [tuple(r) for r in mixed.select("size", "target", "source_size", "repeats", "_id").distinct().collect()] == [tuple("stuvw")]
+    assert mixed.filter("source = 'a'").count() == 500
+
+
+def test_water_filling_matches_brute_force(spark):
+    rng = random.Random(2)
+    for weights, cap in (((5, 2, 1), 3.0), ((1, 1), 1.0), ((7, 1, 1, 1), 1.5)):
+        sizes = {f"s{i}": rng.randrange(1, 10_000) for i in range(9)}
+        got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), weights, cap)
+        given = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes))}
+        total, full = sum(sizes.values()), set()
+        while True:
+            left = total - sum(cap * sizes[s] for s in full)
+            free = sum(w for s, w in given.items() if s not in full)
+            more = {s for s, w in given.items() if s not in full and w * left / free > cap * sizes[s]}
+            if not more:
+                break
+            full |= more
+        want = {s: cap * sizes[s] if s in full else w * left / free for s, w in given.items() if s in full or free}
+        assert {r.source: pytest.approx(r.target) for r in got.collect()} == want
+
+
 def test_one_row_stays_of_each_near_duplicate_group(spark):
     rng = random.Random(7)
     a, b, c, d, e = (" ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(200)) for _ in range(5))
