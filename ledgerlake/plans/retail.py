@@ -259,11 +259,11 @@ def unmatched_edits(deliveries: DataFrame, edits: DataFrame) -> DataFrame:
     return edits.dropDuplicates(["edit_id"]).join(deliveries.select("delivery_id"), "delivery_id", "left_anti")
 
 
-def quarantine_unmatched_edits(store: TableStore, edits: DataFrame) -> None:
-    """Quarantine, once each, the edits naming no stored delivery."""
+def quarantine_unmatched_edits(store: TableStore, edits: DataFrame, deliveries: DataFrame | None = None) -> None:
+    """Quarantine, once each, the edits naming no stored delivery (or none of ``deliveries``)."""
     store.create("quarantine")
     seen = store.read("quarantine").filter(F.col("table_name") == "delivery_edits").select("row_id")
-    store.append("quarantine", unmatched_edits(store.read("deliveries"), edits)
+    store.append("quarantine", unmatched_edits(store.read("deliveries") if deliveries is None else deliveries, edits)
                  .select(F.lit("delivery_edits").alias("table_name"), F.col("edit_id").alias("row_id"),
                          F.lit("delivery_id names no loaded delivery").alias("reason"))
                  .join(seen, "row_id", "left_anti"))

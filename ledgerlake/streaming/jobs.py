@@ -9,8 +9,9 @@ Exactly-once output rests on two things:
   replays an unfinished micro-batch after a stop or crash, never a finished
   one;
 * every handler is idempotent under that replay: rows are appended only if
-  their key is not stored yet, and aggregates record the last micro-batch
-  they absorbed and skip a batch they already hold.
+  their key or their micro-batch is not stored yet, aggregates record the last
+  micro-batch they absorbed and skip a batch they already hold, and changes by
+  key are maxima or rebuilds from everything received.
 
 The feeds arrive in their sequence order (feed_seq, change_id, edit_id,
 line_no), so everything a micro-batch needs from earlier rows is in the
@@ -34,11 +35,13 @@ from ..operators.scd2 import build_history
 from ..plans import retail, warehouse
 from ..session import configure, fresh_run_folder
 from ..sources.inputs import read_input
-from ..sources.store import TableStore
+from ..sources.store import TableStore, bucket_of
 from ..specs import CUSTOMERS, DELIVERIES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, INPUTS, ORDERS
 
 BATCH = "load_batch"
 LATE_BY = "7 days"
+# Tables changed by streams are spread over so many buckets of their key.
+BUCKETS = 32
 
 
 # ------------------------------------------------------------ plumbing
@@ -57,17 +60,17 @@ def table_stream(spark: SparkSession, folder: str, name: str, pattern: str | Non
     return reader.parquet(folder)
 
 
-def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str):
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "append"):
     """Start ``handler`` on every micro-batch of ``stream``; drains what has landed, then stops."""
-    return (stream.writeStream.queryName(name)
+    return (stream.writeStream.queryName(name).outputMode(mode)
             .foreachBatch(handler)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
-def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    start(stream, handler, checkpoint, name).awaitTermination()
+def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "append") -> None:
+    start(stream, handler, checkpoint, name, mode).awaitTermination()
 
 
 def last_batch(store: TableStore, table: str) -> int:
@@ -107,35 +110,61 @@ def _stream_store(spark: SparkSession, purpose: str) -> tuple[TableStore, str]:
 
 # ------------------------------------------------------------ facts
 
+def first_purchases(stream: DataFrame, known_c: DataFrame, known_p: DataFrame) -> DataFrame:
+    """Rows of the order feed that no earlier row repeats, each once, as they stream in.
+
+    Spark's state store remembers every purchase seen (product, customer and
+    amount), so no stored fact is read to find repeats. Of several new rows of a
+    purchase the one with the smallest feed_seq counts; a purchase seen in an
+    earlier micro-batch stays that batch's. Rows without an amount never repeat,
+    and nor do those of unknown customers or products, which come with
+    ``unknown`` true; of both, copies count once.
+    """
+    facts = stream.withColumn("order_date", F.coalesce("order_date", utc_instant(warehouse.LOAD_TIME)))
+    # The time of a micro-batch is kept in the checkpoint, so a replayed one finds the same rows new.
+    facts = facts.withColumn("seen", F.current_timestamp())
+    for column, known in (("customer_id", known_c), ("product_id", known_p)):
+        facts = facts.join(known.select(F.col(column).alias(f"_{column}")), F.col(column) == F.col(f"_{column}"), "left")
+    unknown = F.col("_customer_id").isNull() | F.col("_product_id").isNull()
+    single = F.when(unknown | F.col("amount").isNull(), F.col("feed_seq"))
+    first = F.min(F.struct("seen", "feed_seq", "order_date"))
+    return (facts.groupBy("product_id", "customer_id", "amount", unknown.alias("unknown"), single.alias("_single")).agg(first.alias("first"))
+            .filter(F.col("first.seen") == F.current_timestamp())
+            .select("first.feed_seq", "product_id", "customer_id", "first.order_date", "amount", "unknown"))
+
+
 def load_fact_stream(store: TableStore, stream: DataFrame, customer_changes: DataFrame,
                      product_changes: DataFrame, checkpoint: str) -> DataFrame:
     """Append each micro-batch's kept rows to ``fact_orders``; returns the table at the end.
 
-    A batch is loaded exactly as the batch loader loads a feed against the
-    stored table: copies and rows already stored are skipped, stored rows
-    count as earlier purchases, unknown keys are quarantined and order ids
-    continue after the largest stored one.
+    The result equals a batch load of the whole feed: copies and repeats are
+    skipped, unknown keys are quarantined and order ids continue after the
+    largest stored one. Writes carry the number of their micro-batch, so a
+    replayed one adds nothing and no batch reads what earlier ones stored. The
+    table must be the stream's own: purchases that other loads stored are not
+    in its state.
     """
     known_c = customer_changes.select("customer_id").distinct().checkpoint()
     known_p = product_changes.select("product_id").distinct().checkpoint()
+    for name in ("fact_orders", "quarantine"):
+        store.create(name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        warehouse.load_fact_orders(store, batch, known_c, known_p)
-
-    drain(stream, handle, f"{checkpoint}/fact_orders", "fact_orders_stream")
+        label = f"fact_stream.{batch_id}"
+        # The state is saved only if the batch is read, also by a replay that has nothing left to write.
+        rows = batch.checkpoint()
+        if not store.holds("fact_orders", label):
+            start = store.last_key("fact_orders", "order_id") + 1
+            store.append("fact_orders", warehouse.number_facts(rows.filter("NOT unknown"), start=start), label)
+        if not store.holds("quarantine", label):
+            store.append("quarantine", rows.filter("unknown").select(
+                F.lit("fact_order_feed").alias("table_name"), F.col("feed_seq").alias("row_id"),
+                F.lit("customer_id or product_id unknown").alias("reason")), label)
+
+    drain(first_purchases(stream, known_c, known_p), handle, f"{checkpoint}/fact_orders", "fact_orders_stream", "update")
     return store.read("fact_orders")
 
 
-def _stream_facts(store: TableStore, table: str, batch: DataFrame, known_c: DataFrame, known_p: DataFrame,
-                  batch_id: int) -> DataFrame:
-    """Append this batch's newly kept facts (tagged with the batch) and return all rows it tagged."""
-    store.create(table, _with_batch(FACT_ORDERS.schema))
-    fresh = warehouse.fresh_facts(store.read(table), batch, known_c, known_p)
-    store.append(table, fresh.withColumn("order_id", F.lit(None).cast("long"))
-                 .withColumn(BATCH, F.lit(batch_id).cast("long")))
-    return store.read(table).filter(F.col(BATCH) == batch_id)
-
-
 def sales_by_city_stream_job(store: TableStore, stream: DataFrame, customer_changes: DataFrame,
                              product_changes: DataFrame, checkpoint: str,
                              as_of: Column | None = None) -> DataFrame:
@@ -150,16 +179,24 @@ def sales_by_city_stream_job(store: TableStore, stream: DataFrame, customer_chan
     store.create(result, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if last_batch(store, result) >= batch_id:
-            return
-        mine = _stream_facts(store, "sales_stream_facts", batch, known_c, known_p, batch_id)
-        merge_sums(store, result, warehouse.sales_by_city(mine, dim, as_of), ["customer_id", "name", "city"],
-                   ["total_amount"], batch_id)
+        rows = batch.checkpoint()  # also read by a replay, which else would not save the state
+        merge_sums(store, result, warehouse.sales_by_city(rows.filter("NOT unknown"), dim, as_of),
+                   ["customer_id", "name", "city"], ["total_amount"], batch_id)
 
-    drain(stream, handle, f"{checkpoint}/sales_by_city", "sales_by_city_stream")
+    drain(first_purchases(stream, known_c, known_p), handle, f"{checkpoint}/sales_by_city", "sales_by_city_stream", "update")
     return store.read(result).drop(BATCH)
 
 
+def _stream_facts(store: TableStore, table: str, batch: DataFrame, known_c: DataFrame, known_p: DataFrame,
+                  batch_id: int) -> DataFrame:
+    """Append this batch's newly kept facts (tagged with the batch) and return all rows it tagged."""
+    store.create(table, _with_batch(FACT_ORDERS.schema))
+    fresh = warehouse.fresh_facts(store.read(table), batch, known_c, known_p)
+    store.append(table, fresh.withColumn("order_id", F.lit(None).cast("long"))
+                 .withColumn(BATCH, F.lit(batch_id).cast("long")))
+    return store.read(table).filter(F.col(BATCH) == batch_id)
+
+
 def daily_sales_stream_job(store: TableStore, stream: DataFrame, customer_changes: DataFrame,
                            product_changes: DataFrame, checkpoint: str, late_by: str = LATE_BY) -> DataFrame:
     """Daily order counts and sales of kept facts, dropping rows that arrive too far behind.
@@ -205,13 +242,15 @@ def daily_sales_stream_job(store: TableStore, stream: DataFrame, customer_change
 
 # ------------------------------------------------------------ dimensions
 
-def dimension_stream_job(store: TableStore, stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def dimension_stream_job(store: TableStore, stream: DataFrame, table: str, checkpoint: str,
+                         buckets: int = BUCKETS) -> DataFrame:
     """Maintain ``dim_customers`` or ``dim_products`` from its change feed.
 
-    Each micro-batch adds its changes to a stored copy of the feed (copies
-    counted once) and rebuilds the history of the keys it touched from all
-    their changes, so a late change rewrites the history it falls into and
-    the result always equals a build over everything received.
+    A stored copy of the feed and the dimension are spread over ``buckets`` of
+    the key. Each micro-batch reads and rewrites only the buckets that its keys
+    fall into: it adds its changes (copies counted once) and builds the
+    bucket's history from all of them, so a late change rewrites the history it
+    falls into and the result always equals a build over everything received.
     """
     if table == "dim_customers":
         key, attributes, spec = "customer_id", warehouse.CUSTOMER_ATTRIBUTES, DIM_CUSTOMERS
@@ -223,13 +262,11 @@ def dimension_stream_job(store: TableStore, stream: DataFrame, table: str, check
     store.create(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received = store.read(raw)
-        store.append(raw, batch.dropDuplicates(["change_id"]).join(received.select("change_id"), "change_id",
-                                                                   "left_anti"))
-        touched = batch.select(key).distinct()
-        rebuilt = build_history(store.read(raw).join(touched, key, "left_semi"), key, attributes)
-        kept = store.read(table).join(touched, key, "left_anti")
-        store.replace(table, kept.unionByName(rebuilt.select(*spec.columns)))
+        touched = [r[0] for r in batch.select(bucket_of(key, buckets)).distinct().collect()]
+        received = (store.read_buckets(raw, touched).unionByName(batch.select(*feed.columns))
+                    .dropDuplicates(["change_id"]).checkpoint())
+        store.replace_buckets(raw, received, key, buckets)
+        store.replace_buckets(table, build_history(received, key, attributes).select(*spec.columns), key, buckets)
 
     drain(stream, handle, f"{checkpoint}/{table}", f"{table}_stream")
     return store.read(table)
@@ -298,29 +335,31 @@ def retail_stream_job(store: TableStore, streams: dict[str, DataFrame], checkpoi
     return store.spark.createDataFrame(rows, "table_name string, rows long")
 
 
-def delivery_edits_stream_job(store: TableStore, stream: DataFrame, checkpoint: str) -> DataFrame:
+def delivery_edits_stream_job(store: TableStore, stream: DataFrame, checkpoint: str, buckets: int = BUCKETS) -> DataFrame:
     """Apply streamed status edits to the stored deliveries; returns the updated deliveries.
 
-    The latest edit per delivery (latest edited_at, then larger edit_id) is
-    kept in a state table merged with each micro-batch by a maximum, which is
-    idempotent and order-free, so an older edit arriving late never
-    overrides a newer one. Every edit naming no delivery is quarantined with
-    its micro-batch. When the stream has drained, the deliveries table is
-    rewritten once.
+    The deliveries and the latest edit of each (latest edited_at, then larger
+    edit_id) are spread over ``buckets`` of delivery_id, and a micro-batch
+    rewrites only the buckets it edits. The latest edit is a maximum, which is
+    idempotent and order-free, so an older edit arriving late never overrides a
+    newer one. Edits naming no delivery are quarantined.
     """
-    state = "delivery_last_edit"
-    edit_schema = INPUTS["delivery_edits"].schema
-    store.create(state, edit_schema)
+    state, columns = "delivery_last_edit", INPUTS["delivery_edits"].columns
+    store.create(state, INPUTS["delivery_edits"].schema)
+    store.spread("deliveries", "delivery_id", buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        retail.quarantine_unmatched_edits(store, batch)
-        merged = (store.read(state).unionByName(batch.select(*edit_schema.fieldNames()))
+        touched = [r[0] for r in batch.select(bucket_of("delivery_id", buckets)).distinct().collect()]
+        edited = store.read_buckets("deliveries", touched)
+        retail.quarantine_unmatched_edits(store, batch, edited)
+        latest = (store.read_buckets(state, touched).unionByName(batch.select(*columns))
                   .groupBy("delivery_id").agg(F.max(F.struct("edited_at", "edit_id", "status")).alias("_m"))
-                  .select("_m.edit_id", "delivery_id", "_m.status", "_m.edited_at"))
-        store.replace(state, merged)
+                  .select("_m.edit_id", "delivery_id", "_m.status", "_m.edited_at").checkpoint())
+        store.replace_buckets(state, latest, "delivery_id", buckets)
+        store.replace_buckets("deliveries", retail.apply_delivery_edits(edited, latest), "delivery_id", buckets)
 
     drain(stream, handle, f"{checkpoint}/delivery_edits", "delivery_edits_stream")
-    return retail.update_delivery_status(store, store.read(state))
+    return store.read("deliveries")
 
 
 # ------------------------------------------------------------ entry points
