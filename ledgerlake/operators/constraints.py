@@ -7,12 +7,28 @@ before writing and route the offending rows to quarantine with a reason.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def broken_rules(df: DataFrame, rules: Mapping[str, Column], row_id: str, table_name: str) -> DataFrame:
+    """One row (table_name, row_id, reason) for every rule a row breaks; ``rules`` tells per reason when it does.
+
+    All rules are tested in one pass, so a row with two faults is reported with both.
+    """
+    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in rules.items()]))
+    return df.select(F.lit(table_name).alias("table_name"), F.col(row_id).cast("long").alias("row_id"), F.explode(reasons).alias("reason"))
+
+
+def flag_parent(df: DataFrame, column: str, parents: DataFrame, parent_column: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a non-NULL ``column`` names no ``parent_column`` value."""
+    known = parents.select(F.col(parent_column).alias("_parent_key")).distinct()
+    return (df.join(known, F.col(column) == F.col("_parent_key"), "left")
+            .withColumn(flag, F.col(column).isNotNull() & F.col("_parent_key").isNull()).drop("_parent_key"))
+
+
 def missing_required(df: DataFrame, required: Sequence[str], row_id: str, table_name: str) -> DataFrame:
     """One row per (table_name, row_id, column_name) whose required column is NULL.
 

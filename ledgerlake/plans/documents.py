@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.columns import sum_or_zero
 from ..sources.store import TableStore
@@ -61,34 +62,74 @@ def missing_from_documents(facts: DataFrame, dim_customers: DataFrame, documents
 
 # ------------------------------------------------------------- export
 
-def export_documents(documents: DataFrame, path: str) -> int:
-    """Write one JSON document per row as the new export in folder ``path``.
-
-    Every export is a numbered folder of its own, and the newest complete one
-    is what :func:`read_documents` reads, so a stopped export leaves the
-    earlier one in force and no file is ever deleted. NULL fields are written
-    as ``null``; timestamps keep microseconds and the UTC offset; decimals keep
-    their exact digits. The number written is observed during the write itself,
-    without a second pass. An empty input writes an empty export.
-    """
+def _write_documents(documents: DataFrame, folder: str) -> int:
+    """Write JSON Lines; the number written is observed during the write, without a second pass."""
     seen = Observation("documents_written")
     counted = documents.observe(seen, F.count(F.lit(1)).alias("n"))
     (counted.write
      .option("ignoreNullFields", False)
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-     .json(TableStore(documents.sparkSession, path).new_generation(EXPORT)))
+     .json(folder))
     return int(seen.get.get("n", 0))
 
 
+def export_documents(documents: DataFrame, path: str) -> int:
+    """Write one JSON document per row as the new export in folder ``path``; returns how many.
+
+    Every export is a numbered folder of its own, and the newest complete one,
+    with the changes written after it, is what :func:`read_documents` reads. A
+    stopped export so leaves the earlier one in force, and no file is ever
+    deleted. NULL fields are written as ``null``; timestamps keep microseconds
+    and the UTC offset; decimals keep their exact digits. An empty input writes
+    an empty export.
+    """
+    return _write_documents(documents, TableStore(documents.sparkSession, path).new_generation(EXPORT))
+
+
+def _read(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(folders)
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The order documents of the newest export in ``path``, with their declared schema."""
+    """The order documents in ``path`` with their declared schema: the newest export as changed since."""
     newest = TableStore(spark, path).live(EXPORT)
-    if not newest:
-        return spark.createDataFrame([], ORDERS_SUMMARY.schema)
-    return (spark.read.schema(ORDERS_SUMMARY.schema)
-            .option("timestampFormat", TIMESTAMP_FORMAT)
-            .json(newest))
+    exported = _read(spark, ORDERS_SUMMARY.schema, newest[:1])
+    if len(newest) < 2:
+        return exported
+    changed = StructType([*ORDERS_SUMMARY.schema.fields, StructField("change_no", LongType()), StructField("action", StringType())])
+    last = (_read(spark, changed, newest[1:]).groupBy("order_id")
+            .agg(F.max_by(F.struct("action", *[c for c in SUMMARY_COLUMNS if c != "order_id"]), "change_no").alias("_last")))
+    return (exported.join(last.select("order_id"), "order_id", "left_anti").select(*SUMMARY_COLUMNS)
+            .unionByName(last.filter(F.col("_last.action") != "removed").select("order_id", "_last.*").select(*SUMMARY_COLUMNS)))
+
+
+def document_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Documents that differ, by order_id: (order_id, action, fields of the new document, or of the removed one)."""
+    fields = [c for c in SUMMARY_COLUMNS if c != "order_id"]
+    sides = (old.select("order_id", F.struct(*fields).alias("_old"))
+             .join(new.select("order_id", F.struct(*fields).alias("_new")), "order_id", "full_outer"))
+    action = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~F.col("_old").eqNullSafe(F.col("_new")), "replaced"))
+    return (sides.select("order_id", action.alias("action"), F.coalesce("_new", "_old").alias("_document"))
+            .filter(F.col("action").isNotNull()).select("order_id", "action", "_document.*"))
+
+
+def sync_documents(documents: DataFrame, path: str) -> DataFrame:
+    """Bring the export in ``path`` up to ``documents``, writing only those that differ; returns the changes.
+
+    The changes are one further folder beside the export; unchanged documents
+    are neither written nor moved. A second run finds and writes nothing.
+    """
+    spark, store = documents.sparkSession, TableStore(documents.sparkSession, path)
+    changes = document_changes(read_documents(spark, path), documents).checkpoint()
+    if not changes.isEmpty():
+        folder = store.new_generation(EXPORT, "append" if store.exists(EXPORT) else "base")
+        number = int(folder.rsplit("/g", 1)[1].split("-")[0])
+        _write_documents(changes.withColumn("change_no", F.lit(number).cast("long")), folder)
+    return changes
 
 
 def clear_documents(spark: SparkSession, path: str) -> int:

@@ -16,6 +16,7 @@ the same DataFrames to a :class:`~ledgerlake.sources.store.TableStore`.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from ..operators.constraints import having_parent, missing_parent
 from ..operators.dedupe import FirstOccurrence, first_occurrence, insert_if_absent
+from ..sources.inputs import read_csv_lines
 from ..sources.store import TableStore
-from ..specs import CUSTOMERS, DELIVERIES, ORDERS
+from ..specs import CUSTOMERS, DELIVERIES, INPUTS, ORDERS, TABLES, TableSpec, referring_first
 
 DELIVERED = "Delivered"
 
@@ -111,7 +113,7 @@ RETAIL_STEPS = ("customers", "orders", "deliveries")
 
 
 def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFrame, delivery_file: DataFrame,
-                steps: tuple[str, ...] = RETAIL_STEPS, file_no: int = 0) -> DataFrame:
+                steps: tuple[str, ...] = RETAIL_STEPS, file_no: int = 0, absent: Sequence[str] = ()) -> DataFrame:
     """Load the three files into ``store``: customers, then orders, then deliveries.
 
     Each table is one committed write; a row whose key is already stored is
@@ -119,7 +121,8 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
     again, and a finished job run again appends nothing. Parent checks read
     the stored parent table, as a database's foreign key would. ``steps``
     limits the run to some of the tables, in order. Each further set of files
-    needs a ``file_no`` of its own, which keeps its keys apart.
+    needs a ``file_no`` of its own, which keeps its keys apart. Columns that
+    the files do not have are ``absent`` and tell no two lines apart.
 
     Returns the report: per table rows_read, rows_duplicate (repeats, and
     rows already stored), rows_rejected and rows_loaded (appended now).
@@ -136,7 +139,7 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
             continue
         file_df, spec, parent = sources[name]
         batch = keyed(file_df, spec.key, file_no).select(*spec.columns)
-        fresh = insert_if_absent(store.read(name), batch, spec.key, spec.compare)
+        fresh = insert_if_absent(store.read(name), batch, spec.key, [c for c in spec.compare if c not in absent])
         if parent is not None:
             column, parent_table, parent_key = parent
             known = store.read(parent_table).select(F.col(parent_key).alias("_parent"), F.lit(True).alias("_found"))
@@ -156,6 +159,30 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
     return spark.createDataFrame(rows, LOAD_REPORT)
 
 
+def load_csv_files(store: TableStore, folder: str, file_no: int) -> DataFrame:
+    """Load a set of headed CSV files whose rows have no keys and name their parents by row position; the load's report.
+
+    ``folder`` holds customers.csv, orders.csv and deliveries.csv. Positions
+    count from 1 within a set, so every set needs a ``file_no`` of its own.
+    Loading a set again adds nothing.
+    """
+    without = ("payment_id",)
+    files = [read_csv_lines(store.spark, f"{folder}/{name}.csv", table, [c for c in INPUTS[table].columns if c not in ("line_no", *without)])
+             for name, table in zip(RETAIL_STEPS, ("customer_file", "order_file", "delivery_file"))]
+    return load_retail(store, *files, file_no=file_no, absent=without)
+
+
+def orders_by_position(store: TableStore) -> DataFrame:
+    """Stored orders with the file set and row they came from, their customer's name and their number of deliveries."""
+    delivered = store.read("deliveries").groupBy("order_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    names = store.read("customers").select("customer_id", F.col("name").alias("customer_name"))
+    return (store.read("orders").join(names, "customer_id", "left").join(delivered, "order_id", "left")
+            .select(F.floor(F.col("order_id") / F.lit(KEYS_PER_FILE)).cast("int").alias("file_set"),
+                    (F.col("order_id") % F.lit(KEYS_PER_FILE)).alias("position"), "order_id", "customer_id", "customer_name", "order_date",
+                    "total_amount", "product_id", "product_category", "product_name",
+                    F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries")))
+
+
 def count_loaded(table: str, read: DataFrame, staged: DataFrame, accepted: Column) -> tuple:
     """A :data:`LOAD_REPORT` row: ``staged`` holds the lines of ``read`` that repeat nothing."""
     new, loaded = staged.agg(F.count(F.lit(1)), F.count(F.when(accepted, 1))).first()
@@ -163,18 +190,21 @@ def count_loaded(table: str, read: DataFrame, staged: DataFrame, accepted: Colum
     return table, lines, lines - new, new - loaded, loaded
 
 
-def reset_retail(store: TableStore) -> DataFrame:
-    """Empty customers and every table referring to it, children first.
+def reset_tables(store: TableStore, roots: Sequence[str], tables: Mapping[str, TableSpec] = TABLES) -> DataFrame:
+    """Empty ``roots`` and every table that refers to them; rows_removed per table.
 
-    Orders refer to payments (``payment_id``), deliveries to orders, and
-    payments and memberships to customers, so the order is deliveries,
-    orders, memberships, payments, customers. Returns rows_removed per table.
+    The order follows from the declared foreign keys: a table goes before those
+    it refers to, so a stop in between leaves no row without its parent.
     """
-    order = ("deliveries", "orders", "membership_subscribers", "payment_information", "customers")
-    rows = [(name, store.empty(name) if store.exists(name) else 0) for name in order]
+    rows = [(name, store.empty(name) if store.exists(name) else 0) for name in referring_first(roots, tables)]
     return store.spark.createDataFrame(rows, "table_name string, rows_removed long")
 
 
+def reset_retail(store: TableStore) -> DataFrame:
+    """Empty customers and every table referring to it, children first; rows_removed per table."""
+    return reset_tables(store, ["customers"])
+
+
 # --------------------------------------------------------------- reports
 
 def customer_contacts(customers: DataFrame) -> DataFrame:

@@ -181,14 +181,6 @@ def temp_result(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.table(view)
 
 
-def cast_to_schema(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Checkout order fields converted to the orders table's column types (ANSI casts fail on bad values)."""
-    configure(spark)
-    checkouts = read_input(spark, input_dir, "checkouts")
-    fields = [f for f in ORDERS.schema.fields if f.name in checkouts.columns]
-    return checkouts.select("checkout_id", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
-
-
 # ------------------------------------------------------- reshaping rows
 
 def _at_order(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -247,11 +239,3 @@ def array_unwind(spark: SparkSession, input_dir: str) -> DataFrame:
                                     warehouse.product_dimension(pc))
     sets = documents.doc_cities_ordered_from(docs).select("_id", "cities").dropDuplicates(["_id"])
     return sets.select(F.col("_id").alias("customer_id"), F.explode("cities").alias("city"))
-
-
-def normalize_missing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Exported documents read back as text, with missing-time markers turned into NULL timestamps."""
-    folder = _documents_folder(spark, input_dir)
-    raw = spark.read.schema("order_id long, order_date string").json(folder)
-    text = F.nullif(F.nullif(F.trim(F.col("order_date")), F.lit("NaT")), F.lit(""))
-    return raw.select("order_id", F.to_timestamp(text, documents.TIMESTAMP_FORMAT).alias("order_date"))

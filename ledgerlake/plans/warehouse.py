@@ -26,18 +26,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import utc_day, utc_instant
 from ..functions.keys import number_in_order
 from ..operators.asof import END, START, point_in_time_join, validity
 from ..operators.constraints import having_parent, missing_parent
 from ..operators.dedupe import first_occurrence, not_stored, repeats_of_first
+from ..operators.sequence import with_neighbours
 from ..operators.scd2 import apply_changes, build_history, open_versions, rejected_changes, versions_as_of
 from ..sources.store import TableStore
-from ..specs import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS
+from ..specs import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDER_FEED, FACT_ORDERS
+from .retail import reset_tables
 
 CUSTOMER_ATTRIBUTES = ("name", "email", "city")
 PRODUCT_ATTRIBUTES = ("name", "category", "price")
+HISTORY = {"dim_customers": ("customer_id", CUSTOMER_ATTRIBUTES), "dim_products": ("product_id", PRODUCT_ATTRIBUTES)}
 REPEAT_KEY = ("product_id", "customer_id", "amount")
 # With the date in the key, buying the same again at another time is a purchase of its own.
 DATED_REPEAT_KEY = (*REPEAT_KEY, "order_date")
@@ -147,38 +151,91 @@ def fresh_facts(stored: DataFrame, feed: DataFrame, customer_changes: DataFrame,
     return not_stored(plan.kept, stored, "feed_seq", repeat_key)
 
 
+REFUSED_FACTS = "fact_orders_refused"
+SKIPPED_FACTS = "fact_orders_skipped"
+
+
 def load_fact_orders(store: TableStore, feed: DataFrame, customer_changes: DataFrame,
                      product_changes: DataFrame, repeat_key: Sequence[str] = REPEAT_KEY) -> DataFrame:
-    """Append the feed's kept rows to ``fact_orders`` in ``store``.
-
-    Loading the same feed twice adds nothing (see :func:`fresh_facts`).
-    Unknown-key rows are quarantined. New rows are numbered after the largest
-    stored order_id, in feed order. Returns the stored table.
+    """Append the feed's kept rows to ``fact_orders`` in ``store``; returns the stored table.
+
+    Rows of unknown customers or products are quarantined and kept in
+    ``fact_orders_refused``. Every later load tries them again, and those whose
+    customer and product are known by then leave the quarantine. Purchases
+    skipped as repeats are listed in ``fact_orders_skipped``. Loading the same
+    feed twice adds nothing: stored rows count as earlier purchases. New rows
+    are numbered after the largest stored order_id, in feed order.
     """
+    columns = ["feed_seq", "product_id", "customer_id", "order_date", "amount"]
+    schema = T.StructType([FACT_ORDER_FEED.schema[c] for c in columns])
     for name in ("fact_orders", "quarantine"):
         store.create(name)
-    fresh = fresh_facts(store.read("fact_orders"), feed, customer_changes, product_changes,
-                        repeat_key).checkpoint()
-    numbered = number_facts(fresh, start=store.max_key("fact_orders", "order_id") + 1)
-    store.append("fact_orders", numbered)
-    unknown = plan_fact_load(feed, customer_changes, product_changes).unknown
-    quarantined = store.read("quarantine").filter(F.col("table_name") == "fact_order_feed").select("row_id")
-    store.append("quarantine", unknown.select(
+    store.create(REFUSED_FACTS, schema)
+    store.create(SKIPPED_FACTS, T.StructType([schema["feed_seq"]]))
+    rows = (feed.select(*columns).unionByName(store.read(REFUSED_FACTS))
+            .withColumn("order_date", F.coalesce("order_date", utc_instant(LOAD_TIME))))
+    for column, changes in (("customer_id", customer_changes), ("product_id", product_changes)):
+        known = changes.select(F.col(column).alias(f"_{column}")).distinct()
+        rows = rows.join(known, F.col(column) == F.col(f"_{column}"), "left")
+    # Read once, flagged once: the load, the quarantine and the list of skipped rows all start from here.
+    unknown = F.col("_customer_id").isNull() | F.col("_product_id").isNull()
+    checked = rows.select(*columns, unknown.alias("_unknown")).checkpoint()
+    valid = checked.filter("NOT _unknown").select(*columns)
+
+    kept = first_occurrence(valid, repeat_key, "feed_seq").kept
+    fresh = not_stored(kept, store.read("fact_orders"), "feed_seq", repeat_key).checkpoint()
+    store.append("fact_orders", number_facts(fresh, start=store.max_key("fact_orders", "order_id") + 1))
+    listed = store.read("fact_orders").select("feed_seq").unionByName(store.read(SKIPPED_FACTS))
+    store.append(SKIPPED_FACTS, valid.select("feed_seq").distinct().join(listed, "feed_seq", "left_anti"))
+
+    refused = checked.filter("_unknown").select(*columns).dropDuplicates(["feed_seq"]).checkpoint()
+    held = F.col("table_name") == "fact_order_feed"
+    store.replace("quarantine", store.read("quarantine").filter(~held).unionByName(refused.select(
         F.lit("fact_order_feed").alias("table_name"), F.col("feed_seq").alias("row_id"),
-        F.lit("customer_id or product_id unknown").alias("reason"))
-        .join(quarantined, "row_id", "left_anti"))
+        F.lit("customer_id or product_id unknown").alias("reason"))))
+    store.replace(REFUSED_FACTS, refused)
     return store.read("fact_orders")
 
 
+BATCH_REPORT = "table_name string, rows_before long, rows_added long, new_members long, rows_rejected long"
+
+
+def load_warehouse_batch(store: TableStore, customer_changes: DataFrame, product_changes: DataFrame,
+                         feed: DataFrame) -> DataFrame:
+    """Load a further batch into a filled warehouse: both dimensions, then the facts.
+
+    Changes continue the stored history, new customers and products included
+    (:func:`apply_history_batch`). The order rows load with those refused
+    before, whose customer or product may be in this batch. Running a batch
+    again adds nothing. Returns per table the rows held before, the versions or
+    facts added, the business keys that are new, and the rows refused.
+    """
+    report = []
+    for table, key, changes in (("dim_customers", "customer_id", customer_changes), ("dim_products", "product_id", product_changes)):
+        before = store.read(table)
+        held, keys = before.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+        after = apply_history_batch(store, table, changes)
+        rows, keys_after = after.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+        _, attributes = HISTORY[table]
+        refused = rejected_changes(before, changes.dropDuplicates(["change_id"]), key, attributes).count()
+        report.append((table, held, rows - held, keys_after - keys, refused))
+    held = store.count("fact_orders")
+    # Every known customer and product has a version, so the dimensions tell what is known.
+    load_fact_orders(store, feed, store.read("dim_customers"), store.read("dim_products"))
+    report.append(("fact_orders", held, store.count("fact_orders") - held, 0, store.count(REFUSED_FACTS)))
+    return store.spark.createDataFrame(report, BATCH_REPORT)
+
+
 def reset_warehouse(store: TableStore) -> DataFrame:
-    """Empty fact_orders, then both dimensions; rows_removed per table.
+    """Empty both dimensions and the facts that refer to them; rows_removed per table.
 
-    Facts refer to both dimensions, so they go first. Order keys restart at
-    1 because new keys continue from the largest stored one.
+    Order keys restart at 1 because new keys continue from the largest stored
+    one. Facts refused earlier are forgotten as well.
     """
-    rows = [(name, store.empty(name) if store.exists(name) else 0)
-            for name in ("fact_orders", "dim_customers", "dim_products")]
-    return store.spark.createDataFrame(rows, "table_name string, rows_removed long")
+    for name in (REFUSED_FACTS, SKIPPED_FACTS):
+        if store.exists(name):
+            store.empty(name)
+    return reset_tables(store, ["dim_customers", "dim_products"])
 
 
 # ------------------------------------------------------ as-of attachments
@@ -266,29 +323,59 @@ def monthly_category_sales(facts: DataFrame, dim_products: DataFrame, as_of: Col
 def facts_without_version(facts: DataFrame, dim_customers: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Facts no customer version covers, with why: after as_of, or before the first version."""
     as_of = as_of if as_of is not None else utc_instant(AS_OF)
-    v = dim_customers.select(F.col("customer_id").alias("_v_key"), F.col(START).alias("_s"), F.col(END).alias("_e"))
-    cond = (F.col("customer_id") == F.col("_v_key")) & validity(F.col("order_date"), F.col("_s"), F.col("_e"), as_of)
-    return (facts.join(v, cond, "left_anti")
+    matched = point_in_time_join(facts, dim_customers, "customer_id", "order_date", as_of, {START: "_since"}, how="left")
+    return (matched.filter(F.col("_since").isNull())
             .select("order_id", "customer_id", "order_date",
                     F.when(F.col("order_date") > as_of, F.lit("after_as_of"))
                     .otherwise(F.lit("before_first_version")).alias("reason")))
 
 
+PRICE_CHANGE_DAYS = 30
+
+
+def price_change_effect(facts: DataFrame, dim_products: DataFrame, days: int = PRICE_CHANGE_DAYS) -> DataFrame:
+    """Orders and sales of a product in the ``days`` before and after each change of its list price.
+
+    Time is cut into spans of ``days``; a change reaches into three of them at
+    most, so orders meet only the changes near them and not all of their
+    product's. Sums are made per span first, and changes without orders stay.
+    """
+    span = days * 86_400_000_000
+    states = with_neighbours(dim_products.select("product_id", "price", START), "product_id", START, ["price"], following=False)
+    changes = (states.filter(F.col("price") != F.col("_prev_price"))
+               .select("product_id", F.col(START).alias("changed_at"), F.col("_prev_price").alias("old_price"), F.col("price").alias("new_price"),
+                       F.unix_micros(START).alias("_at")).checkpoint())
+    number = lambda micros: F.floor(micros / F.lit(span))
+    near = changes.select("product_id", "changed_at", "_at", F.explode(F.sequence(
+        number(F.col("_at") - span), number(F.col("_at") + span))).alias("_span"))
+    orders = facts.select("product_id", "amount", F.unix_micros("order_date").alias("_time")).withColumn("_span", number(F.col("_time")))
+    met = orders.join(near, ["product_id", "_span"])
+    before = (F.col("_time") >= F.col("_at") - span) & (F.col("_time") < F.col("_at"))
+    after = (F.col("_time") >= F.col("_at")) & (F.col("_time") < F.col("_at") + span)
+    sums = met.groupBy("product_id", "changed_at").agg(
+        F.count_if(before).alias("orders_before"), F.count_if(after).alias("orders_after"),
+        F.sum(F.when(before, F.col("amount"))).alias("amount_before"), F.sum(F.when(after, F.col("amount"))).alias("amount_after"))
+    return (changes.join(sums, ["product_id", "changed_at"], "left")
+            .select("product_id", "changed_at", "old_price", "new_price",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("orders_before", "orders_after")],
+                    *[F.col(c).cast("decimal(28,2)").alias(c) for c in ("amount_before", "amount_after")]))
+
+
 # ------------------------------------------------------ incremental history
 
-def split_at_lower_median(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a change feed at C, the lower median of its distinct change_ids: (<= C, > C).
+def split_at_lower_median(changes: DataFrame, seq: str = "change_id") -> tuple[DataFrame, DataFrame]:
+    """Split a feed at C, the lower median of its distinct ``seq`` values: (<= C, > C).
 
     The median is found by numbering the distinct ids in order (range by
     range, never in one task) and picking position ceil(n / 2).
     """
-    ids = changes.select("change_id").distinct()
+    ids = changes.select(seq).distinct()
     n = ids.count()
     if n == 0:
         return changes, changes.limit(0)
-    ranked = number_in_order(ids, "change_id", "_pos")
-    cut = ranked.filter(F.col("_pos") == (n + 1) // 2).first()["change_id"]
-    return changes.filter(F.col("change_id") <= cut), changes.filter(F.col("change_id") > cut)
+    ranked = number_in_order(ids, seq, "_pos")
+    cut = ranked.filter(F.col("_pos") == (n + 1) // 2).first()[seq]
+    return changes.filter(F.col(seq) <= cut), changes.filter(F.col(seq) > cut)
 
 
 def apply_history_batch(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
@@ -297,8 +384,7 @@ def apply_history_batch(store: TableStore, table: str, batch: DataFrame) -> Data
     Late changes contradicting history are quarantined. Returns the stored
     dimension.
     """
-    key, attributes = (("customer_id", CUSTOMER_ATTRIBUTES) if table == "dim_customers"
-                       else ("product_id", PRODUCT_ATTRIBUTES))
+    key, attributes = HISTORY[table]
     for name in (table, "quarantine"):
         store.create(name)
     update = apply_changes(store.read(table), batch, key, attributes)
@@ -328,6 +414,36 @@ def reject_late_customer_changes(store: TableStore, changes: DataFrame, backfill
     return rejected.select("table_name", "change_id", "customer_id", *CUSTOMER_ATTRIBUTES, "changed_at", "reason")
 
 
+def merge_customer_backfill(store: TableStore, changes: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Write ``dim_customers`` anew from all ``changes`` and a batch of states handed in late; returns it.
+
+    A late state rewrites the versions it falls into, and of two states for one
+    instant the late one counts. The two feeds number their rows apart, so late
+    rows get ids after the largest change_id. Versions that come out as they
+    were stored keep their id, and a rerun changes nothing.
+    """
+    store.create("dim_customers")
+    last = changes.agg(F.max("change_id")).first()[0] or 0
+    late = backfill.withColumn("change_id", F.col("change_id") + F.lit(last))
+    new = customer_dimension(changes.unionByName(late))
+    same = [c for c in DIM_CUSTOMERS.columns if c != "id"]
+    old = store.read("dim_customers").select(F.col("id").alias("_id"), F.struct(*same).alias("_row"))
+    kept = new.join(old, F.struct(*same).eqNullSafe(F.col("_row")), "left")
+    store.replace("dim_customers", kept.withColumn("id", F.coalesce("_id", "id")).select(*DIM_CUSTOMERS.columns).checkpoint())
+    return store.read("dim_customers")
+
+
+def facts_seen_otherwise(facts: DataFrame, old: DataFrame, new: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Facts whose customer has another name or city at order time in ``new`` than in ``old``, or is found in one only."""
+    as_of = as_of if as_of is not None else utc_instant(AS_OF)
+    both = facts.select("order_id", "customer_id", "order_date", "amount")
+    for prefix, history in (("old", old), ("new", new)):
+        both = point_in_time_join(both, history, "customer_id", "order_date", as_of,
+                                  {"name": f"{prefix}_name", "city": f"{prefix}_city"}, how="left")
+    same = F.col("old_name").eqNullSafe(F.col("new_name")) & F.col("old_city").eqNullSafe(F.col("new_city"))
+    return both.filter(~same)
+
+
 # ------------------------------------------------------- reference SQL
 # Plain SQL statements of the fact load, the dimensions and the reports over
 # the incoming feeds registered as views under their table names; tests run
@@ -577,3 +693,42 @@ FROM late l LEFT JOIN versions v
 WHERE v.started IS NULL OR l.name IS DISTINCT FROM v.name OR l.email IS DISTINCT FROM v.email
    OR l.city IS DISTINCT FROM v.city
 """
+
+PRICE_CHANGE_EFFECT_SQL = WAREHOUSE_TABLES_SQL + """,
+price_changes AS (
+  SELECT * FROM (SELECT product_id, valid_start_date AS changed_at, price AS new_price,
+                        lag(price) OVER (PARTITION BY product_id ORDER BY valid_start_date) AS old_price
+                 FROM dim_products) v
+  WHERE new_price <> old_price)
+SELECT c.product_id, c.changed_at, c.old_price, c.new_price,
+       count(f.order_id) FILTER (WHERE f.order_date < c.changed_at) AS orders_before,
+       count(f.order_id) FILTER (WHERE f.order_date >= c.changed_at) AS orders_after,
+       CAST(sum(f.amount) FILTER (WHERE f.order_date < c.changed_at) AS DECIMAL(28,2)) AS amount_before,
+       CAST(sum(f.amount) FILTER (WHERE f.order_date >= c.changed_at) AS DECIMAL(28,2)) AS amount_after
+FROM price_changes c LEFT JOIN fact_orders f
+  ON f.product_id = c.product_id AND f.order_date >= c.changed_at - INTERVAL 720 HOUR
+ AND f.order_date < c.changed_at + INTERVAL 720 HOUR
+GROUP BY c.product_id, c.changed_at, c.old_price, c.new_price
+"""
+
+BACKFILLED_FACTS_SQL = WAREHOUSE_TABLES_SQL + """,
+recorded AS (
+  SELECT DISTINCT 0 AS late, change_id, customer_id, name, email, city, changed_at FROM customer_changes
+  UNION ALL
+  SELECT DISTINCT 1, change_id, customer_id, name, email, city, changed_at FROM customer_backfill),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY late DESC, change_id DESC) AS rn FROM recorded) r
+  WHERE rn = 1),
+merged AS (
+  SELECT customer_id, name, city, changed_at AS started,
+         lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS ended FROM winners),
+found AS (
+  SELECT f.order_id, m.name, m.city FROM fact_orders f JOIN merged m
+    ON m.customer_id = f.customer_id AND f.order_date >= m.started
+   AND (f.order_date < m.ended OR (m.ended IS NULL AND f.order_date <= TIMESTAMPTZ '2026-01-01 00:00:00+00')))
+SELECT f.order_id, f.customer_id, f.order_date, f.amount, o.customer_name AS old_name, o.customer_city AS old_city,
+       n.name AS new_name, n.city AS new_city
+FROM fact_orders f LEFT JOIN facts_with_customer o ON o.order_id = f.order_id LEFT JOIN found n ON n.order_id = f.order_id
+WHERE o.customer_name IS DISTINCT FROM n.name OR o.customer_city IS DISTINCT FROM n.city
+"""

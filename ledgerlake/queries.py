@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.columns import utc_instant
-from .plans import approx, checkouts, documents, identity, payments, quality, retail, warehouse
+from .plans import approx, checkouts, documents, identity, payments, quality, refusals, retail, warehouse
 from .session import configure, fresh_run_folder, output_folder
 from .sources.inputs import read_input
 from .sources.store import TableStore
@@ -214,6 +214,13 @@ def late_product_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.late_changes(_in(spark, input_dir, "product_changes"), "product_id")
 
 
+def quarantine_listing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every row that a load refuses, with all its reasons, as the quarantine holds them."""
+    names = ("customer_file", "order_file", "delivery_file", "payment_file", "membership_file", "delivery_edits", "fact_order_feed",
+             "customer_changes", "product_changes", "customer_backfill")
+    return refusals.quarantine_refused(_store(spark, "refused"), {n: _in(spark, input_dir, n) for n in names})
+
+
 # ------------------------------------------------------------ warehouse
 
 def _warehouse_inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -311,6 +318,46 @@ def scd2_customer_incremental_rejects(spark: SparkSession, input_dir: str) -> Da
     return warehouse.reject_late_customer_changes(store, later, _in(spark, input_dir, "customer_backfill"))
 
 
+def warehouse_batch_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fill a warehouse from the earlier half of every feed, then load the later half as one batch."""
+    store = _store(spark, "warehouse-batch")
+    (feed, new_feed), (customers, new_customers), (products, new_products) = [
+        warehouse.split_at_lower_median(df, seq)
+        for df, seq in zip(_warehouse_inputs(spark, input_dir), ("feed_seq", "change_id", "change_id"))]
+    store.replace("dim_customers", warehouse.customer_dimension(customers))
+    store.replace("dim_products", warehouse.product_dimension(products))
+    warehouse.load_fact_orders(store, feed, customers, products)
+    return warehouse.load_warehouse_batch(store, new_customers, new_products, new_feed)
+
+
+def customer_backfill_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge states handed in late into the customer history; the facts whose name or city at order time changes."""
+    store = _store(spark, "customer-backfill")
+    changes = _in(spark, input_dir, "customer_changes")
+    old = warehouse.customer_dimension(changes).checkpoint()
+    store.replace("dim_customers", old)
+    new = warehouse.merge_customer_backfill(store, changes, _in(spark, input_dir, "customer_backfill"))
+    return warehouse.facts_seen_otherwise(_fact_table(spark, input_dir), old, new)
+
+
+def price_change_effect(spark: SparkSession, input_dir: str) -> DataFrame:
+    return warehouse.price_change_effect(_kept_facts(spark, input_dir), _dim_products(spark, input_dir))
+
+
+def fact_orders_compaction(spark: SparkSession, input_dir: str, writes: int = 32) -> DataFrame:
+    """Store the facts in many small writes, merge these, and describe the table as read back."""
+    store = _store(spark, "fact-compaction")
+    facts = _fact_table(spark, input_dir).checkpoint()
+    for turn in range(writes):
+        store.append("fact_orders", facts.filter(F.col("order_id") % writes == turn))
+    before = store.data_files("fact_orders")
+    store.compact("fact_orders")
+    store.expire("fact_orders")
+    return store.read("fact_orders").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+        F.lit(before).cast("long").alias("files_before"), F.lit(store.data_files("fact_orders")).cast("long").alias("files_after"))
+
+
 def latest_customer_version(spark: SparkSession, input_dir: str) -> DataFrame:
     return warehouse.latest_customer_version(_dim_customers(spark, input_dir))
 
@@ -393,6 +440,17 @@ def orders_summary_export(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.createDataFrame([(written,)], "documents_written long")
 
 
+def orders_summary_sync(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export the order documents as the earlier half of both change feeds gives them, then bring the export up to date."""
+    facts = _fact_table(spark, input_dir).checkpoint()
+    _, customers, products = _warehouse_inputs(spark, input_dir)
+    folder = fresh_run_folder(spark, "synced-export")
+    earlier = [warehouse.split_at_lower_median(changes)[0] for changes in (customers, products)]
+    documents.export_documents(documents.orders_summary(
+        facts, warehouse.customer_dimension(earlier[0]).checkpoint(), warehouse.product_dimension(earlier[1]).checkpoint()), folder)
+    return documents.sync_documents(documents.orders_summary(facts, *_dims(spark, input_dir)), folder)
+
+
 def export_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Export the order documents, read them back and show where they lack facts of the warehouse."""
     dim_customers, dim_products = _dims(spark, input_dir)

@@ -8,6 +8,7 @@ what a duplicate is, and the constraint checks use it to find offending rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -124,7 +125,8 @@ ORDERS = TableSpec(
     key="order_id",
     compare=("customer_id", "order_date", "total_amount", "product_id", "product_category", "product_name",
              "payment_id"),
-    foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),),
+    foreign_keys=(ForeignKey("customer_id", "customers", "customer_id"),
+                  ForeignKey("payment_id", "payment_information", "payment_id")),
 )
 DELIVERIES = TableSpec(
     "deliveries",
@@ -179,6 +181,8 @@ FACT_ORDERS = TableSpec(
     key="order_id",
     compare=("product_id", "customer_id", "amount"),
     required=("product_id", "customer_id", "order_date"),
+    foreign_keys=(ForeignKey("customer_id", "dim_customers", "customer_id"),
+                  ForeignKey("product_id", "dim_products", "product_id")),
 )
 ORDERS_SUMMARY = TableSpec(
     "orders_summary",
@@ -193,3 +197,21 @@ QUARANTINE = TableSpec(
 
 TABLES = {s.name: s for s in (CUSTOMERS, ORDERS, DELIVERIES, PAYMENT_INFORMATION, MEMBERSHIP_SUBSCRIBERS,
                               DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, ORDERS_SUMMARY, QUARANTINE)}
+
+
+def referring_first(roots: Sequence[str], tables: Mapping[str, TableSpec] = TABLES) -> list[str]:
+    """``roots`` and all tables that refer to them, directly or not, every table before those it refers to."""
+    order: list[str] = []
+
+    def visit(name: str, path: tuple[str, ...]) -> None:
+        if name in path:
+            raise ValueError(f"tables refer to each other: {' -> '.join((*path, name))}")
+        if name not in order:
+            for child, spec in tables.items():
+                if any(key.parent == name for key in spec.foreign_keys):
+                    visit(child, (*path, name))
+            order.append(name)
+
+    for root in roots:
+        visit(root, ())
+    return order

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import json
 import os
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake import queries as Q
 from ledgerlake.operators.scd2 import build_history
-from ledgerlake.plans import approx, checkouts, documents, payments, retail, warehouse
+from ledgerlake.plans import approx, checkouts, documents, payments, refusals, retail, text_import, warehouse
 from ledgerlake.sources.inputs import read_csv_lines, read_input
 from ledgerlake.session import output_folder
 from ledgerlake.sources.store import TableStore
+from ledgerlake.specs import DELIVERIES, TABLES, ForeignKey, TableSpec, referring_first
 
-from .conftest import duck_rows, spark_rows
+from .conftest import assert_same_rows, duck_rows, spark_rows
 
 
 def _files(spark, folder, *names):
@@ -348,3 +351,123 @@ def test_a_second_export_takes_the_place_of_the_first(spark, sf_small):
     first, second = (Q.orders_summary_export(spark, sf_small).first()[0] for _ in range(2))
     folder = output_folder(spark, "orders-summary-export")
     assert first == second == documents.read_documents(spark, folder).count()
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_a_batch_completes_the_warehouse_and_loads_once(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    store = TableStore(spark, str(tmp_path / "store"))
+    halves = [warehouse.split_at_lower_median(df, seq) for df, seq in zip(
+        _files(spark, path, "fact_order_feed", "customer_changes", "product_changes"), ("feed_seq", "change_id", "change_id"))]
+    (feed, new_feed), (customers, new_customers), (products, new_products) = halves
+    store.replace("dim_customers", warehouse.customer_dimension(customers))
+    store.replace("dim_products", warehouse.product_dimension(products))
+    before = {r.feed_seq: r.order_id for r in warehouse.load_fact_orders(store, feed, customers, products).collect()}
+    refused = {r.feed_seq for r in store.read(warehouse.REFUSED_FACTS).collect()}
+    batch = new_customers, new_products, new_feed
+    report = {r.table_name: r for r in warehouse.load_warehouse_batch(store, *batch).collect()}
+    facts = {r.feed_seq: r.order_id for r in store.read("fact_orders").collect()}
+    _, whole = duck_rows(path, warehouse.FACT_ORDERS_LOAD_SQL)
+    assert len(facts) == len(whole) == report["fact_orders"].rows_before + report["fact_orders"].rows_added
+    assert before.items() <= facts.items() and len(set(facts.values())) == len(facts)
+    _, unknown = duck_rows(path, warehouse.UNKNOWN_FACT_KEYS_SQL)
+    assert report["fact_orders"].rows_rejected == len({r[0] for r in unknown})
+    assert {r.row_id for r in store.read("quarantine").filter("table_name = 'fact_order_feed'").collect()} == {r[0] for r in unknown}
+    assert refused & facts.keys(), "no refused order loaded after its customer or product arrived"
+    assert report["dim_customers"].new_members > 0 and report["dim_products"].new_members > 0
+    again = warehouse.load_warehouse_batch(store, *batch).collect()
+    assert [(r.rows_added, r.new_members) for r in again] == [(0, 0)] * 3
+
+
+def test_resets_follow_the_declared_references(spark, tmp_path):
+    order = referring_first(["customers"])
+    assert set(order) == {"customers", "orders", "deliveries", "payment_information", "membership_subscribers"}
+    assert order.index("deliveries") < order.index("orders") < order.index("payment_information") < order.index("customers")
+    returns = TableSpec("returns", DELIVERIES.schema, foreign_keys=(ForeignKey("delivery_id", "deliveries", "delivery_id"),))
+    store = TableStore(spark, str(tmp_path / "store"))
+    for name in ("returns", "customers"):
+        store.append(name, spark.createDataFrame([(1,)], "customer_id long" if name == "customers" else "delivery_id long"))
+    removed = {r.table_name: r.rows_removed for r in retail.reset_tables(store, ["customers"], TABLES | {"returns": returns}).collect()}
+    assert removed["returns"] == removed["customers"] == 1 and store.count("returns") == 0
+    with pytest.raises(ValueError):
+        referring_first(["a"], {"a": TableSpec("a", DELIVERIES.schema, foreign_keys=(ForeignKey("x", "a", "x"),))})
+
+
+def test_backfill_keeps_ids_and_changes_nothing_twice(spark, sf_small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    changes, backfill = _files(spark, sf_small, "customer_changes", "customer_backfill")
+    old = {tuple(r)[1:]: r.id for r in warehouse.customer_dimension(changes).collect()}
+    store.replace("dim_customers", warehouse.customer_dimension(changes))
+    first = {tuple(r)[1:]: r.id for r in warehouse.merge_customer_backfill(store, changes, backfill).collect()}
+    assert first != old and len(set(first.values())) == len(first)
+    assert all(first[row] == old[row] for row in first.keys() & old.keys())
+    assert {tuple(r)[1:]: r.id for r in warehouse.merge_customer_backfill(store, changes, backfill).collect()} == first
+
+
+def test_compacted_facts_are_the_same(spark, sf_small):
+    row = Q.fact_orders_compaction(spark, sf_small, writes=6).first()
+    _, facts = duck_rows(sf_small, warehouse.FACT_ORDERS_LOAD_SQL)
+    assert row.rows == len(facts) and row.total_amount == sum(f[4] for f in facts if f[4] is not None)
+    assert row.files_after < row.files_before
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_quarantine_lists_every_reason_once(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    got = Q.quarantine_listing(spark, path)
+    assert_same_rows(got.filter("table_name <> 'product_changes'"), path, refusals.REFUSED_ROWS_SQL)
+    store = TableStore(spark, str(tmp_path / "store"))
+    earlier, later = warehouse.split_at_lower_median(read_input(spark, path, "product_changes"))
+    store.replace("dim_products", warehouse.product_dimension(earlier))
+    warehouse.apply_history_batch(store, "dim_products", later)
+    assert Counter(map(tuple, store.read("quarantine").select("row_id", "reason").collect())) == Counter(
+        map(tuple, got.filter("table_name = 'product_changes'").select("row_id", "reason").collect()))
+
+
+def test_a_row_with_two_faults_gives_two_reasons_and_reruns_add_none(spark, sf_small, tmp_path):
+    names = ("customer_file", "order_file", "delivery_file", "payment_file", "membership_file", "delivery_edits", "fact_order_feed",
+             "customer_changes", "product_changes", "customer_backfill")
+    files = dict(zip(names, _files(spark, sf_small, *names)))
+    # A made-up payment without a method, of a customer nobody knows.
+    files["payment_file"] = spark.createDataFrame([(5, None, "token-x", None, -1)], files["payment_file"].schema)
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = refusals.quarantine_refused(store, files).checkpoint()
+    assert {r.reason for r in first.filter("table_name = 'payment_file'").collect()} == {"missing_value", "unknown_customer"}
+    assert refusals.quarantine_refused(store, files).count() == first.count()
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_sync_writes_only_documents_that_differ(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    new, export = Q.orders_summary(spark, path).checkpoint(), str(tmp_path / "export")
+    old = (new.filter("order_id % 5 <> 0").withColumn("customer_city", F.when(F.col("order_id") % 7 == 0, None).otherwise(F.col("customer_city")))
+           .unionByName(new.limit(3).withColumn("order_id", -F.col("order_id"))))
+    documents.export_documents(old, export)
+    changes = {r.order_id: r for r in documents.sync_documents(new, export).collect()}
+    before, after = ({r.order_id: r for r in df.collect()} for df in (old, new))
+    want = {i: "added" if i not in before else "removed" if i not in after else "replaced"
+            for i in before.keys() | after.keys() if before.get(i) != after.get(i)}
+    assert {i: r.action for i, r in changes.items()} == want and set(want.values()) == {"added", "removed", "replaced"}
+    assert all(tuple(after.get(i) or before[i])[1:] == tuple(r)[2:] for i, r in changes.items())
+    assert len(_exported_lines(export)) == len(changes)
+    assert Counter(spark_rows(documents.read_documents(spark, export))) == Counter(spark_rows(new))
+    assert documents.sync_documents(new, export).count() == 0
+    documents.sync_documents(old, export)
+    assert Counter(spark_rows(documents.read_documents(spark, export))) == Counter(spark_rows(old))
+
+
+def test_texts_convert_exactly_or_are_reported(spark, tmp_path):
+    # Made-up order lines.
+    rows = [("1", "7", "2024-02-29", "12.5", "41", None), ("2", " 8 ", "2023-02-29", "-3", "4.0", "NaT"),
+            ("3", "99999999999999999999", "2024-1-5", "1e3", "", "  "), ("4", "x", "NaT", "12.505", "+5", "6\n")]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("line_no", *text_import.TYPED)))
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        got = {r.line_no: tuple(r)[1:] for r in text_import.import_order_lines(store, lines).collect()}
+    money = lambda text: decimal.Decimal(text).quantize(decimal.Decimal("0.01"))
+    assert got == {1: (7, dt.date(2024, 2, 29), money("12.5"), 41, None, []),
+                   2: (8, None, money("-3"), None, None, ["order_date", "product_id"]),
+                   3: (None, None, None, None, None, ["customer_id", "order_date", "total_amount"]),
+                   4: (None, None, None, 5, None, ["customer_id", "payment_id", "total_amount"])}
+    assert store.count("quarantine") == 3 and store.count(text_import.UNREADABLE) == 8
+    assert ("order_file", 4, "total_amount", "12.505") in set(map(tuple, store.read(text_import.UNREADABLE).collect()))

@@ -69,6 +69,8 @@ CASES = {
     "scd2_customer_incremental_rejects": (Q.scd2_customer_incremental_rejects,
                                           warehouse.REJECTED_CUSTOMER_CHANGES_SQL, False),
     "export_reconciliation": (Q.export_reconciliation, documents.MISSING_FROM_DOCUMENTS_SQL, False),
+    "price_change_effect": (Q.price_change_effect, warehouse.PRICE_CHANGE_EFFECT_SQL, False),
+    "customer_backfill_load": (Q.customer_backfill_load, warehouse.BACKFILLED_FACTS_SQL, False),
     "orders_summary_export": (Q.orders_summary_export, documents.ORDERS_SUMMARY_EXPORT_SQL, False),
 }
 
