@@ -159,15 +159,16 @@ def load_retail(store: TableStore, customer_file: DataFrame, order_file: DataFra
     return spark.createDataFrame(rows, LOAD_REPORT)
 
 
-def load_csv_files(store: TableStore, folder: str, file_no: int) -> DataFrame:
+def load_csv_files(store: TableStore, folder: str, file_no: int, null_value: str = "") -> DataFrame:
     """Load a set of headed CSV files whose rows have no keys and name their parents by row position; the load's report.
 
     ``folder`` holds customers.csv, orders.csv and deliveries.csv. Positions
     count from 1 within a set, so every set needs a ``file_no`` of its own.
-    Loading a set again adds nothing.
+    Loading a set again adds nothing. ``null_value`` is what stands for NULL.
     """
     without = ("payment_id",)
-    files = [read_csv_lines(store.spark, f"{folder}/{name}.csv", table, [c for c in INPUTS[table].columns if c not in ("line_no", *without)])
+    files = [read_csv_lines(store.spark, f"{folder}/{name}.csv", table, [c for c in INPUTS[table].columns if c not in ("line_no", *without)],
+                            null_value)
              for name, table in zip(RETAIL_STEPS, ("customer_file", "order_file", "delivery_file"))]
     return load_retail(store, *files, file_no=file_no, absent=without)
 

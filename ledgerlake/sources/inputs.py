@@ -40,8 +40,8 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, columns: list[str]
 
     ``columns`` names the file's columns when they are a subset of the spec
     (files lack the generated key); the header must match them. An unquoted
-    ``null_value`` field is NULL and a quoted empty field is the empty
-    string. ``multi_line`` allows quoted values spanning lines (such files
+    ``null_value`` field is NULL; an empty field is the empty string if the file
+    has another mark for NULL, and NULL otherwise. ``multi_line`` allows quoted values spanning lines (such files
     are read one task per file).
     """
     from pyspark.sql import types as T
@@ -59,14 +59,14 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, columns: list[str]
             .csv(path))
 
 
-def read_csv_lines(spark: SparkSession, path: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, name: str, columns: list[str] | None = None, null_value: str = "") -> DataFrame:
     """Read a headed CSV file of incoming table ``name`` that has no line_no: a row's position becomes it.
 
     Rows count from 1, as child files refer to them. ``columns`` names the
     file's columns where some of the table's are missing; those are NULL.
     """
     spec = INPUTS[name]
-    rows = read_csv(spark, path, spec, columns or [c for c in spec.columns if c != "line_no"])
+    rows = read_csv(spark, path, spec, columns or [c for c in spec.columns if c != "line_no"], null_value)
     # A task reads its piece of a file front to back, so these three put all rows in file order.
     placed = rows.withColumn("_at", F.struct("_metadata.file_path", "_metadata.file_block_start",
                                              F.monotonically_increasing_id()))
