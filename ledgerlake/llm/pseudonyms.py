@@ -10,6 +10,9 @@ Everything is a Spark SQL expression.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -264,6 +267,11 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", pseudonymised(F.col("text"), key))
 
 
-def document_pseudonyms(spark, input_dir: str, key: str = "replace this key in production") -> DataFrame:
+def secret_key() -> str:
+    """The key in PSEUDONYM_KEY, or a random one that links values within one run only and that nobody can know."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
+def document_pseudonyms(spark, input_dir: str) -> DataFrame:
     """Every document with its personal values replaced: (doc_id, text)."""
-    return pseudonymise(spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "text"), key)
+    return pseudonymise(spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "text"), secret_key())
