@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.bpe import tokenise
 from ledgerlake.llm.mixing import mixed_corpus
-from ledgerlake.llm.pseudonyms import pseudonymise
+from ledgerlake.llm.pseudonyms import pseudonymise, secret_key
 from ledgerlake.llm.quality import fit_quality
 from ledgerlake.llm.simhash import near_duplicate_groups
 from ledgerlake.session import fresh_run_folder
@@ -35,17 +35,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, input_dir: str)
     own, which is written with them to stay the same in every later reading.
     """
     folder = fresh_run_folder(spark, "corpus-rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    row = "_row" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("_row"))
     groups = near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
-    copies = groups.filter(F.col("doc_id._row") != F.col("component_id._row")).select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = groups.filter(F.col("doc_id._row") != F.col("component_id._row")).select(F.col("doc_id._row").alias(row))
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms."""
-    return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "replace this key in production"))
+    return pseudonymise(docs, secret_key())
 
 
 def mix(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
