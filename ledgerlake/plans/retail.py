@@ -83,6 +83,12 @@ def _quarantine(rows: DataFrame, table: str, key: str, reason: str) -> DataFrame
     return rows.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.lit(reason).alias("reason"))
 
 
+def loaded_deliveries(delivery_file: DataFrame, orders: DataFrame) -> DataFrame:
+    """Deliveries as a fresh load of the file beside loaded ``orders`` stores them."""
+    lines = first_occurrence(keyed(delivery_file, "delivery_id"), DELIVERIES.compare, "delivery_id").kept
+    return having_parent(lines, "order_id", orders, "order_id").select(*DELIVERIES.columns)
+
+
 def plan_retail_load(customer_file: DataFrame, order_file: DataFrame, delivery_file: DataFrame) -> RetailLoad:
     """Customers, orders and deliveries as a fresh load of the three files would store them."""
     cust = first_occurrence(keyed(customer_file, "customer_id"), CUSTOMERS.compare, "customer_id")

@@ -22,8 +22,8 @@ from ..session import configure, fresh_run_folder
 from ..sources.inputs import read_input
 from ..sources.store import TableStore
 from ..specs import CUSTOMERS, ORDERS, TABLES
-from . import documents, warehouse
-from .retail import plan_retail_load
+from . import documents, payments, warehouse
+from .retail import load_retail, plan_retail_load
 
 # --------------------------------------------------------------- sources
 
@@ -127,14 +127,23 @@ def assign_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 # ------------------------------------------------------------ schemas
 
 def create_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Create the eight store tables if missing; a second pass creates none."""
+    """Create the eight store tables if missing, fill them from the incoming files, and report the rows each holds.
+
+    A second pass finds every table and creates none.
+    """
     store = _store(spark, "create-table")
     names = ("customers", "orders", "deliveries", "payment_information", "membership_subscribers",
              "dim_customers", "dim_products", "fact_orders")
     first = [(n, store.create(n)) for n in names]
-    second = {n: store.create(n) for n in names}
-    return spark.createDataFrame([(n, created, second[n], len(store.schema(n).fields)) for n, created in first],
-                                 "table_name string, created boolean, created_again boolean, columns int")
+    load_retail(store, *_retail_files(spark, input_dir))
+    feed, cc, pc, payment_file, membership_file = (read_input(spark, input_dir, n) for n in (
+        "fact_order_feed", "customer_changes", "product_changes", "payment_file", "membership_file"))
+    payments.load_payments_and_memberships(store, payment_file, membership_file)
+    store.replace("dim_customers", warehouse.customer_dimension(cc))
+    store.replace("dim_products", warehouse.product_dimension(pc))
+    warehouse.load_fact_orders(store, feed, cc, pc)
+    return spark.createDataFrame([(n, created, store.create(n), len(store.schema(n).fields), store.count(n)) for n, created in first],
+                                 "table_name string, created boolean, created_again boolean, columns int, rows long")
 
 
 def add_column(spark: SparkSession, input_dir: str) -> DataFrame:

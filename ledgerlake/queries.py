@@ -147,15 +147,19 @@ def orders_by_customer_name(spark: SparkSession, input_dir: str) -> DataFrame:
     return retail.orders_by_customer_name(plan.customers, plan.orders, names)
 
 
+def _orders_and_deliveries(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Loaded orders, computed once for the report and for the check of the deliveries' parents, and deliveries."""
+    orders = orders_loaded(spark, input_dir).checkpoint()
+    return orders, retail.loaded_deliveries(_in(spark, input_dir, "delivery_file"), orders)
+
+
 def undelivered_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    plan = retail_plan(spark, input_dir)
-    return retail.undelivered_orders(plan.orders, plan.deliveries)
+    return retail.undelivered_orders(*_orders_and_deliveries(spark, input_dir))
 
 
 def undelivered_after_edits(spark: SparkSession, input_dir: str) -> DataFrame:
-    plan = retail_plan(spark, input_dir)
-    edited = retail.apply_delivery_edits(plan.deliveries, _in(spark, input_dir, "delivery_edits"))
-    return retail.undelivered_orders(plan.orders, edited)
+    orders, deliveries = _orders_and_deliveries(spark, input_dir)
+    return retail.undelivered_orders(orders, retail.apply_delivery_edits(deliveries, _in(spark, input_dir, "delivery_edits")))
 
 
 def spend_per_customer(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import queries as Q
 from ledgerlake.operators.scd2 import build_history
-from ledgerlake.plans import approx, checkouts, documents, payments, refusals, retail, text_import, warehouse
+from ledgerlake.plans import approx, checkouts, documents, payments, refusals, retail, steps, text_import, warehouse
 from ledgerlake.sources.inputs import read_csv_lines, read_input
 from ledgerlake.session import output_folder
 from ledgerlake.sources.store import TableStore
@@ -471,3 +471,25 @@ def test_texts_convert_exactly_or_are_reported(spark, tmp_path):
                    4: (None, None, None, 5, None, ["customer_id", "payment_id", "total_amount"])}
     assert store.count("quarantine") == 3 and store.count(text_import.UNREADABLE) == 8
     assert ("order_file", 4, "total_amount", "12.505") in set(map(tuple, store.read(text_import.UNREADABLE).collect()))
+
+
+def test_single_steps_give_the_expected_values(spark, sf_small):
+    rows = {name: len(duck_rows(sf_small, sql)[1]) for name, sql in {
+        "customers": retail.CUSTOMERS_LOADED_SQL, "orders": retail.ORDERS_LOADED_SQL, "fact_orders": warehouse.FACT_ORDERS_LOAD_SQL,
+        "dim_customers": warehouse.SCD2_CUSTOMER_BUILD_SQL, "dim_products": warehouse.SCD2_PRODUCT_BUILD_SQL}.items()}
+    created = {r.table_name: r for r in steps.create_table(spark, sf_small).collect()}
+    assert all(r.created and not r.created_again for r in created.values()) and len(created) == 8
+    assert {name: created[name].rows for name in rows} == rows
+    _, customers = duck_rows(sf_small, retail.CUSTOMERS_LOADED_SQL)
+    assert sorted(r[0] for r in steps.insert_returning(spark, sf_small).collect()) == sorted(c[0] for c in customers)
+    widened = steps.add_column(spark, sf_small)
+    assert widened.columns[-1] == "coupon_id" and widened.filter("coupon_id IS NULL").count() == rows["orders"]
+    _, at_order = duck_rows(sf_small, warehouse.CUSTOMER_CITY_AT_ORDER_SQL)
+    renamed = steps.rename_column(spark, sf_small)
+    assert "customer_name" not in renamed.columns
+    assert Counter(spark_rows(renamed.select("order_id", "customer_full_name"))) == Counter((r[0], r[4]) for r in at_order)
+    assert steps.temp_result(spark, sf_small).count() == sum(r[1] == 1000000001 for r in at_order)
+    cities = {(r[0], c) for r in duck_rows(sf_small, documents.DOC_CITIES_ORDERED_FROM_SQL)[1] for c in r[2]}
+    assert Counter(spark_rows(steps.array_unwind(spark, sf_small))) == Counter(cities)
+    cleared = steps.document_clear(spark, sf_small).first()
+    assert cleared.documents_removed == len(duck_rows(sf_small, documents.ORDERS_SUMMARY_SQL)[1]) and cleared.documents_left == 0
