@@ -159,6 +159,24 @@ def test_number_in_order_is_dense_and_ordered(spark):
     assert [k for _, k in got] == list(range(11, 11 + len(values)))
 
 
+def test_more_rows_get_more_tasks(spark):
+    """Tasks of a numbering and of a skip of repeats follow the data's size, not the number of shuffle partitions."""
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    old = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        rows = spark.range(200_000).select(F.col("id").alias("seq"), F.xxhash64("id").alias("k"))
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert first_occurrence(rows, ["k"], "seq").kept.checkpoint().rdd.getNumPartitions() > 2 * most
+        numbered = number_in_order(rows, "seq", "key").checkpoint()
+        assert numbered.rdd.getNumPartitions() > 2 * most
+        assert numbered.filter(F.col("key") != F.col("seq") + 1).isEmpty() and numbered.count() == 200_000
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
 def test_max_before_matches_running_max(spark):
     rng = random.Random(5)
     rows = [(i * 3, rng.randint(0, 1000) if i % 10 else None) for i in range(2000)]
