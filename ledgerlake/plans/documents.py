@@ -145,9 +145,11 @@ def doc_cities_ordered_from(documents: DataFrame) -> DataFrame:
     """Per customer and each of its names, the sorted set of cities its orders came from.
 
     NULL counts as a city: sets are built over one-field structs, which a set
-    keeps even when the field is NULL, and sorted with NULL first. Sets merge
-    map-side, so a customer with many orders ships one small set per task.
+    keeps even when the field is NULL, and sorted with NULL first. Documents are
+    first reduced, once, to the distinct names and cities of each customer, which
+    both the sets and the names come from.
     """
+    documents = documents.select("customer_id", "customer_name", "customer_city").distinct().checkpoint()
     cities = (documents.groupBy("customer_id")
               .agg(F.array_sort(F.collect_set(F.struct(F.col("customer_city").alias("c")))).alias("_cities"))
               .select("customer_id", F.transform("_cities", lambda s: s["c"]).alias("cities")))
