@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import queries as Q
+from ledgerlake.plans.warehouse import customer_at_order, plan_fact_load
 
 REPORTS = ["sales_by_city_at_order", "sales_by_city_closed_bounds", "discount_per_product", "orders_summary",
            "spend_per_customer", "undelivered_after_edits", "doc_cities_ordered_from", "late_customer_changes",
@@ -29,3 +31,28 @@ def test_fact_scan_reads_only_needed_columns(spark, sf_small):
     assert fact_scans
     for line in fact_scans:
         assert "received_at" not in line
+
+
+def test_join_of_a_busy_customer_is_split(spark, sf_small):
+    """A customer with most of the orders is checked and matched by several tasks."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+              "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k"}
+    old = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        orders = spark.range(0, 60_000, numPartitions=8).select(
+            F.col("id").alias("feed_seq"), (F.col("id") % 50).alias("product_id"),
+            F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id") % 997).cast("long").alias("customer_id"),
+            F.lit(None).cast("timestamp").alias("order_date"), F.col("id").cast("decimal(18,2)").alias("amount"))
+        customers = spark.range(997).repartition(3).select(
+            F.col("id").alias("customer_id"), F.lit("n").alias("name"), F.lit("c").alias("city"),
+            F.lit("2020-01-01").cast("timestamp").alias("valid_start_date"), F.lit(None).cast("timestamp").alias("valid_end_date"))
+        kept = plan_fact_load(orders, customers, spark.range(50).toDF("product_id")).kept
+        matched = customer_at_order(kept, customers.checkpoint())
+        assert len(matched.collect()) == 60_000
+        assert "SortMergeJoin(skew=true)" in matched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
