@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cached_property
 from itertools import chain
 
@@ -28,6 +29,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts of ASCII characters only, which the plainer engine splits faster.
+ASCII_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 # Bounds of the text encoded at a time (a longer text goes alone), of the words a task remembers, and of the rows of one
 # recursive query, which keeps those of all its rounds.
 _BYTES_TOGETHER = 4_000_000
@@ -86,7 +89,7 @@ FROM part JOIN (SELECT word, max(round) AS round FROM part GROUP BY word) USING
 """
 
 ENCODE = """
-SELECT text, flatten(list(tokens ORDER BY place)) AS ids FROM piece JOIN word USING (word) GROUP BY text ORDER BY text
+SELECT place, tokens FROM piece JOIN word USING (word)
 """
 
 # The bytes of all tokens in rank order are one list; those of a text's ids are aggregated in the order of the ids.
@@ -169,24 +172,30 @@ class RankVocabulary:
 
     def encode_and_decode(self, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
         """Token ids of whole texts and the bytes they decode to; none of either for NULL or empty texts."""
-        split = [_SPLIT.findall(text or "") for text in texts]
+        split = [split_words(text or "") for text in texts]
         if len(self._words) >= _KNOWN_WORDS:
             del self._words
         known = self._words
         self._learn([word for word in dict.fromkeys(chain.from_iterable(split)) if word not in known])
         sizes = [len(words) for words in split]
-        piece = pa.table({"text": np.repeat(np.arange(len(texts), dtype="i4"), sizes),
-                          "place": np.arange(sum(sizes), dtype="i4"),
+        piece = pa.table({"place": np.arange(sum(sizes), dtype="i4"),
                           "word": np.fromiter(map(known.__getitem__, chain.from_iterable(split)), "i4", sum(sizes))})
-        encoded = self._database.sql(ENCODE).to_arrow_table()
+        found = self._database.sql(ENCODE).to_arrow_table()
+        tokens = found["tokens"].combine_chunks().take(pa.array(np.argsort(found["place"].to_numpy(), kind="stable")))
+        # All tokens lie in the order of the texts, so a text's ids are those from its first word to the next text's.
+        first_words = np.cumsum([0, *sizes], dtype="i4")
+        ids = pa.ListArray.from_arrays(tokens.offsets.take(pa.array(first_words)), tokens.flatten())
+        encoded = pa.table({"text": np.arange(len(texts), dtype="i4"), "ids": ids})
         decoded = self._database.sql(DECODE).to_arrow_table()
-        # Texts without words are in neither result.
-        row = pa.array(np.cumsum(np.array(sizes, bool)) - 1, mask=np.array(sizes) == 0)
-        ids = encoded["ids"].combine_chunks().take(row).fill_null([])
-        return ids, decoded["decoded"].combine_chunks().take(row).fill_null(b"")
+        return ids, decoded["decoded"].combine_chunks().fill_null(b"")
 
 
-_SPLIT = regex.compile(SPLIT)
+_SPLIT, _ASCII_SPLIT = regex.compile(SPLIT), re.compile(ASCII_SPLIT)
+
+
+def split_words(text: str) -> list[str]:
+    """The matches of SPLIT in ``text``."""
+    return (_ASCII_SPLIT if text.isascii() else _SPLIT).findall(text)
 
 
 def tokenise_by_ranks(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+import regex
 import tiktoken
 
 from ledgerlake.llm import rank_bpe
@@ -34,6 +35,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, rank_file, library)
         (str(i), library.encode_ordinary(text or ""), (text or "").encode()) for i, text, _ in rows)
 
 
+def test_ascii_texts_split_like_all_others():
+    characters = [chr(c) for c in range(128)]
+    rng = random.Random(3)
+    texts = [*characters, *(a + b for a in characters for b in characters)]
+    texts += ["".join(rng.choice("'strevmld A9_.\t\n\x1c\x1f") for _ in range(40)) for _ in range(3000)]
+    assert [rank_bpe.split_words(t) for t in texts] == [regex.findall(rank_bpe.SPLIT, t) for t in texts]
+
+
 def test_words_keep_their_tokens_when_memory_is_cleared(rank_file, library, monkeypatch):
     monkeypatch.setattr(rank_bpe, "_KNOWN_WORDS", 3)
     monkeypatch.setattr(rank_bpe, "_ROWS_TOGETHER", 64)
