@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import queries as Q
+from ledgerlake import session
+from ledgerlake.plans import steps
 from ledgerlake.plans.warehouse import customer_at_order, plan_fact_load
 
 REPORTS = ["sales_by_city_at_order", "sales_by_city_closed_bounds", "discount_per_product", "orders_summary",
@@ -56,3 +58,35 @@ def test_join_of_a_busy_customer_is_split(spark, sf_small):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def _most_tasks(spark, job, folder) -> int:
+    """Tasks of the widest stage that ``job`` runs."""
+    sc = spark.sparkContext
+    sc.setJobGroup(f"widest-{job.__name__}", "count the tasks of each stage")
+    try:
+        job(spark, folder).write.format("noop").mode("overwrite").save()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(f"widest-{job.__name__}") for s in tracker.getJobInfo(j).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+# Jobs over all orders: with a fixed number of tasks, the memory of each would follow the size of the order feed.
+OVER_ALL_ORDERS = [
+    Q.doc_cities_ordered_from,
+]
+
+
+@pytest.mark.parametrize("job", OVER_ALL_ORDERS, ids=lambda job: job.__name__)
+def test_number_of_tasks_follows_the_orders(spark, sf_small, monkeypatch, job):
+    """Orders of many times the wanted size of a task are cut into more tasks than a shuffle has by default."""
+    monkeypatch.setitem(session.RUNTIME_CONF, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    try:
+        assert _most_tasks(spark, job, sf_small) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+        monkeypatch.undo()
+        session.configure(spark)
