@@ -76,6 +76,7 @@ def _most_tasks(spark, job, folder) -> int:
 # Jobs over all orders: with a fixed number of tasks, the memory of each would follow the size of the order feed.
 OVER_ALL_ORDERS = [
     Q.doc_cities_ordered_from,
+    Q.approx_discount_quantiles,
 ]
 
 
