@@ -77,6 +77,7 @@ def _most_tasks(spark, job, folder) -> int:
 OVER_ALL_ORDERS = [
     Q.doc_cities_ordered_from,
     Q.approx_discount_quantiles,
+    Q.approx_customers_per_city,
 ]
 
 
