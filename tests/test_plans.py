@@ -78,6 +78,7 @@ OVER_ALL_ORDERS = [
     Q.doc_cities_ordered_from,
     Q.approx_discount_quantiles,
     Q.approx_customers_per_city,
+    Q.doc_discount_per_product,
 ]
 
 
