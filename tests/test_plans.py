@@ -80,6 +80,7 @@ OVER_ALL_ORDERS = [
     Q.approx_customers_per_city,
     Q.doc_discount_per_product,
     Q.doc_sales_by_city,
+    steps.assign_keys,
 ]
 
 
