@@ -81,6 +81,7 @@ OVER_ALL_ORDERS = [
     Q.doc_discount_per_product,
     Q.doc_sales_by_city,
     steps.assign_keys,
+    steps.current_time_stamp,
 ]
 
 
