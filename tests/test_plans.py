@@ -82,6 +82,7 @@ OVER_ALL_ORDERS = [
     Q.doc_sales_by_city,
     steps.assign_keys,
     steps.current_time_stamp,
+    Q.fact_orders_compaction,
 ]
 
 
