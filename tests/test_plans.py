@@ -83,6 +83,7 @@ OVER_ALL_ORDERS = [
     steps.assign_keys,
     steps.current_time_stamp,
     Q.fact_orders_compaction,
+    Q.warehouse_listing,
 ]
 
 
