@@ -84,6 +84,7 @@ OVER_ALL_ORDERS = [
     steps.current_time_stamp,
     Q.fact_orders_compaction,
     Q.warehouse_listing,
+    Q.discount_detail,
 ]
 
 
