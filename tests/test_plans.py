@@ -85,6 +85,7 @@ OVER_ALL_ORDERS = [
     Q.fact_orders_compaction,
     Q.warehouse_listing,
     Q.discount_detail,
+    Q.product_price_at_order,
 ]
 
 
