@@ -86,6 +86,7 @@ OVER_ALL_ORDERS = [
     Q.warehouse_listing,
     Q.discount_detail,
     Q.product_price_at_order,
+    Q.customer_city_at_order,
 ]
 
 
