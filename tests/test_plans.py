@@ -87,6 +87,7 @@ OVER_ALL_ORDERS = [
     Q.discount_detail,
     Q.product_price_at_order,
     Q.customer_city_at_order,
+    Q.customer_order_history,
 ]
 
 
